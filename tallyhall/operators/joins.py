@@ -1,0 +1,32 @@
+"""Join helpers that broadcast only a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup broadcast to every task. A two-column key map of this many
+# rows is a few tens of megabytes; anything larger goes through a shuffle join,
+# where adaptive execution splits skewed keys.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most
+    ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(
+    df: DataFrame,
+    lookup: DataFrame,
+    on: Column | str | list[str],
+    how: str = "left",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Joins ``df`` to a lookup table, broadcasting the lookup only when it is
+    proven to hold at most ``max_broadcast_rows`` rows; otherwise a shuffle join
+    is left to the planner and adaptive skew handling."""
+    if has_at_most(lookup, max_broadcast_rows):
+        lookup = F.broadcast(lookup)
+    return df.join(lookup, on, how)
