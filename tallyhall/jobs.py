@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.plans import analytics as A
 from tallyhall.plans import gold as G
+from tallyhall.plans import quality as Q
 from tallyhall.plans import reports as R
 from tallyhall.plans import silver as S
 from tallyhall.session import tune
@@ -238,3 +239,89 @@ def product_revenue_segments(
 
 def customer_report_by_segment(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
     return R.customer_report_by_segment(report_customers(spark, source_dir, as_of))
+
+
+# --- Data quality ----------------------------------------------------------------
+
+
+def _bronze(spark: SparkSession, source_dir: str):
+    tune(spark)
+    return read_bronze(spark, source_dir)
+
+
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_primary_keys(_bronze(spark, source_dir))
+
+
+def check_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_whitespace(_bronze(spark, source_dir))
+
+
+def profile_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.profile_domains(silver_layer(spark, source_dir))
+
+
+def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_product_cost(_bronze(spark, source_dir))
+
+
+def check_product_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    bronze = _bronze(spark, source_dir)
+    return Q.check_product_validity(bronze, S.build_silver(bronze, REPORT_DATE))
+
+
+def check_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_int_dates(_bronze(spark, source_dir))
+
+
+def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_date_order(silver_layer(spark, source_dir))
+
+
+def check_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_sales_consistency(silver_layer(spark, source_dir))
+
+
+def check_birthdate_range(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    return Q.check_birthdate_range(silver_layer(spark, source_dir, as_of), as_of)
+
+
+def check_sales_customer_fk(spark: SparkSession, source_dir: str) -> DataFrame:
+    bronze = _bronze(spark, source_dir)
+    return Q.check_sales_customer_fk(bronze, S.build_silver(bronze, REPORT_DATE))
+
+
+def check_unique_keys_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_unique_keys_gold(star(spark, source_dir))
+
+
+def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_star_integrity(star(spark, source_dir))
+
+
+def preview_standardization(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.preview_standardization(_bronze(spark, source_dir))
+
+
+def preview_sales_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.preview_sales_repair(_bronze(spark, source_dir))
+
+
+def preview_validity(spark: SparkSession, source_dir: str, keys=Q.PREVIEW_KEYS) -> DataFrame:
+    return Q.preview_validity(_bronze(spark, source_dir), keys)
+
+
+def source_match_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.source_match_summary(silver_layer(spark, source_dir))
+
+
+def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL profile of the customer dimension."""
+    return Q.column_null_profile(dim_customers(spark, source_dir))
+
+
+def quality_suite(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Runs every check over the layers derived from the raw tables."""
+    bronze = _bronze(spark, source_dir)
+    silver = S.build_silver(bronze, as_of)
+    return Q.quality_suite(spark, bronze, silver, G.build_gold(silver), as_of)
