@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.plans import analytics as A
 from tallyhall.plans import gold as G
+from tallyhall.plans import pipeline as P
 from tallyhall.plans import quality as Q
 from tallyhall.plans import reports as R
 from tallyhall.plans import silver as S
-from tallyhall.session import tune
+from tallyhall.session import scratch_path, tune
 from tallyhall.sources.tables import read_bronze
+from tallyhall.sources.warehouse import Warehouse
 
 REPORT_DATE = dt.date(2025, 1, 1)
 
@@ -325,3 +327,31 @@ def quality_suite(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> Da
     bronze = _bronze(spark, source_dir)
     silver = S.build_silver(bronze, as_of)
     return Q.quality_suite(spark, bronze, silver, G.build_gold(silver), as_of)
+
+
+# --- Layer loads -------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    """The warehouse at ``root``, or a new one under the checkpoint folder."""
+    return Warehouse(spark, root or scratch_path(spark, "warehouse"))
+
+
+def load_silver(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
+    """Publishes the six silver tables cleaned from the raw tables."""
+    return P.load_silver(spark, _warehouse(spark, warehouse_root), as_of, bronze=_bronze(spark, source_dir))
+
+
+def load_gold(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
+    """Publishes dimensions, fact and customer report built from the raw tables."""
+    return P.load_gold(spark, _warehouse(spark, warehouse_root), as_of, silver=silver_layer(spark, source_dir, as_of))
+
+
+def table_profile(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
+    """Loads all three layers from the raw tables and lists every table with
+    its layer and row count."""
+    wh = _warehouse(spark, warehouse_root)
+    P.load_bronze_tables(spark, _bronze(spark, source_dir), wh)
+    P.load_silver(spark, wh, as_of)
+    P.load_gold(spark, wh, as_of)
+    return P.table_profile(wh)
