@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhall.plans import analytics as A
+from tallyhall.plans import clusters as K
 from tallyhall.plans import gold as G
 from tallyhall.plans import pipeline as P
 from tallyhall.plans import quality as Q
@@ -22,6 +23,7 @@ from tallyhall.plans import silver as S
 from tallyhall.session import scratch_path, tune
 from tallyhall.sources.tables import read_bronze
 from tallyhall.sources.warehouse import Warehouse
+from tallyhall.streaming import sales as ST
 
 REPORT_DATE = dt.date(2025, 1, 1)
 
@@ -206,6 +208,14 @@ def fewest_orders_customers(spark: SparkSession, source_dir: str, n: int = 3) ->
     return A.fewest_orders_customers(g.fact_sales, g.dim_customers, n)
 
 
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_distinct_customers_by_month(fact_sales(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_order_value_quantiles(fact_sales(spark, source_dir))
+
+
 # --- Reports -------------------------------------------------------------------
 
 
@@ -243,6 +253,10 @@ def customer_report_by_segment(spark: SparkSession, source_dir: str, as_of=REPOR
     return R.customer_report_by_segment(report_customers(spark, source_dir, as_of))
 
 
+def customer_rfm_clusters(spark: SparkSession, source_dir: str, k: int = 4, as_of=REPORT_DATE) -> DataFrame:
+    return K.customer_rfm_clusters(report_customers(spark, source_dir, as_of), k)
+
+
 # --- Data quality ----------------------------------------------------------------
 
 
@@ -355,3 +369,27 @@ def table_profile(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, wareh
     P.load_silver(spark, wh, as_of)
     P.load_gold(spark, wh, as_of)
     return P.table_profile(wh)
+
+
+# --- Streams -------------------------------------------------------------------------
+
+
+def stream_sales_to_silver(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Streams the sales-line files under ``source_dir`` into a silver sales
+    table until no file is left, then returns the table. Rerunning with the
+    same target resumes from the checkpoint beside it."""
+    tune(spark)
+    target = target or scratch_path(spark, "silver-sales-stream")
+    lines = ST.sales_stream(spark, source_dir, file_glob="crm_sales_details*.parquet")
+    ST.start_sales_to_silver(lines, f"{target}/table", f"{target}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{target}/table")
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Streams the sales-line files under ``source_dir`` into monthly totals
+    until no file is left, then returns the newest totals."""
+    tune(spark)
+    target = target or scratch_path(spark, "monthly-sales-stream")
+    lines = ST.sales_stream(spark, source_dir, file_glob="crm_sales_details*.parquet")
+    ST.start_monthly_sales(lines, f"{target}/totals", f"{target}/_checkpoint").awaitTermination()
+    return ST.latest_monthly_totals(spark, f"{target}/totals")

@@ -356,3 +356,43 @@ def fewest_orders_customers(f: DataFrame, c: DataFrame, n: int = 3) -> DataFrame
     g = _customer_groups(per_key, c).select("customer_key", "first_name", "last_name", "total_orders")
     order = [_asc("total_orders"), _asc("customer_key"), _asc("first_name"), _asc("last_name")]
     return g.orderBy(*order).limit(n)
+
+
+# --- Approximate dashboards ----------------------------------------------------
+
+
+def approx_distinct_customers_by_month(f: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct buying customers per month of dated lines, from
+    HyperLogLog++ sketches merged across tasks (memory per month is fixed by
+    ``rsd``, not by the number of customers)."""
+    return (
+        _dated(f)
+        .groupBy(F.trunc("order_date", "month").alias("order_month"))
+        .agg(F.approx_count_distinct("customer_key", rsd).alias("approx_customers"))
+        .orderBy("order_month")
+    )
+
+
+def approx_order_value_quantiles(f: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per year of each order's first dated line: the exact number of orders and
+    approximate 50th, 90th and 99th percentiles of order value (rank error at
+    most ``1 / accuracy`` of the orders). Lines without an order number are
+    left out before grouping, so they never form one oversized group."""
+    orders = (
+        _dated(f)
+        .filter(F.col("order_num").isNotNull())
+        .groupBy("order_num")
+        .agg(F.sum("sales_amount").alias("value"), F.min("order_date").alias("first_date"))
+        .filter(F.col("value").isNotNull())
+    )
+    q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
+    per_year = orders.groupBy(F.year("first_date").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("orders"), q.alias("q")
+    )
+    return per_year.select(
+        F.col("order_year").cast("int").alias("order_year"),
+        "orders",
+        F.col("q")[0].cast("long").alias("p50"),
+        F.col("q")[1].cast("long").alias("p90"),
+        F.col("q")[2].cast("long").alias("p99"),
+    ).orderBy("order_year")
