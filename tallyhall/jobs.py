@@ -33,9 +33,33 @@ def silver_layer(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> S.S
     return S.build_silver(read_bronze(spark, source_dir), as_of)
 
 
-def star(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> G.Gold:
-    """The gold star schema derived from the raw tables."""
-    return G.build_gold(silver_layer(spark, source_dir, as_of))
+_STARS: dict[tuple[str, str, str], G.Gold] = {}
+
+
+def star(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, refresh: bool = False) -> G.Gold:
+    """The gold star schema derived from the raw tables.
+
+    The star is published once per session, source folder and reporting date
+    as Parquet gold tables in a warehouse under the checkpoint folder (the same
+    load :func:`load_gold` runs), and every job reads those tables, with column
+    pruning and filter pushdown, instead of re-deriving silver and the keyed
+    dimensions. A source folder is read as an immutable extract: pass
+    ``refresh=True`` after replacing its files.
+    """
+    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), str(as_of))
+    if refresh or key not in _STARS:
+        wh = Warehouse(spark, scratch_path(spark, "star"), register=False)
+        silver = silver_layer(spark, source_dir, as_of)
+        wh.publish(
+            "gold",
+            {
+                "dim_customers": G.dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101),
+                "dim_products": G.dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2),
+                "fact_sales": lambda w: G.fact_sales(silver.crm_sales_details, w["dim_products"], w["dim_customers"]),
+            },
+        )
+        _STARS[key] = G.Gold(*(wh.read("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")))
+    return _STARS[key]
 
 
 # --- Silver ------------------------------------------------------------------
@@ -69,13 +93,11 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_layer(spark, source_dir)
-    return G.dim_customers(s.crm_cust_info, s.erp_cust_az12, s.erp_loc_a101)
+    return star(spark, source_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    s = silver_layer(spark, source_dir)
-    return G.dim_products(s.crm_prd_info, s.erp_px_cat_g1v2)
+    return star(spark, source_dir).dim_products
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -340,7 +362,7 @@ def quality_suite(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> Da
     """Runs every check over the layers derived from the raw tables."""
     bronze = _bronze(spark, source_dir)
     silver = S.build_silver(bronze, as_of)
-    return Q.quality_suite(spark, bronze, silver, G.build_gold(silver), as_of)
+    return Q.quality_suite(spark, bronze, silver, star(spark, source_dir, as_of), as_of)
 
 
 # --- Layer loads -------------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+# Row bounds already proven, per DataFrame object: a dimension shared by many
+# queries is counted once.
+_PROVEN: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has at most ``max_rows`` rows; reads at most
-    ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    ``max_rows + 1`` of them, once per DataFrame object."""
+    known = _PROVEN.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def lookup_join(
@@ -23,10 +33,13 @@ def lookup_join(
     on: Column | str | list[str],
     how: str = "left",
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Joins ``df`` to a lookup table, broadcasting the lookup only when it is
     proven to hold at most ``max_broadcast_rows`` rows; otherwise a shuffle join
-    is left to the planner and adaptive skew handling."""
-    if has_at_most(lookup, max_broadcast_rows):
+    is left to the planner and adaptive skew handling. When the lookup is a
+    projection of a larger-lived table, pass that table as ``source`` so its
+    size is proven once and reused."""
+    if has_at_most(source if source is not None else lookup, max_broadcast_rows):
         lookup = F.broadcast(lookup)
     return df.join(lookup, on, how)

@@ -13,9 +13,10 @@ scale:
 3. cut the lineage with a reliable checkpoint, so that the counting pass and
    the numbering pass see the same partition of every row even if executors
    are lost and tasks rerun;
-4. count rows per partition (one small row per partition), turn the counts into
-   starting offsets, and add them to the positions with a broadcast join whose
-   size is bounded by the number of partitions.
+4. count rows per partition (one small row per partition, so the driver
+   receives at most one number per partition), turn the counts into starting
+   offsets, and add them to the positions with a literal lookup: the keyed
+   table is a narrow projection over the checkpoint, with no join.
 
 Rows that tie on every ordering column are interchangeable copies, so their
 relative numbering does not change the result.
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tallyhall.session import checkpoint_dir
 
-_TIE, _PART, _POS, _SIZE, _OFFSET = "__key_tie", "__key_part", "__key_pos", "__key_size", "__key_offset"
+_TIE, _PART, _POS, _SIZE = "__key_tie", "__key_part", "__key_pos", "__key_size"
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
@@ -60,12 +61,14 @@ def dense_key(
         .drop(_TIE)
         .checkpoint(eager=True)
     )
-    sizes = staged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))
-    keyed = staged.join(F.broadcast(offsets), _PART)
-    key = (F.col(_OFFSET) + F.col(_POS) + F.lit(1)).cast("long").alias(name)
-    return keyed.select(key, *[F.col(c) for c in df.columns])
+    sizes = dict(staged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE)).collect())
+    offsets, total = [], 0
+    for part in range(n):
+        offsets.append(total)
+        total += sizes.get(part, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
+    key = (offset + F.col(_POS) + F.lit(1)).cast("long").alias(name)
+    return staged.select(key, *[F.col(c) for c in df.columns])
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:

@@ -43,13 +43,13 @@ def revenue_per_product(f: DataFrame) -> DataFrame:
 def with_products(per_key: DataFrame, p: DataFrame, cols: list[str]) -> DataFrame:
     """Left-joins a per-product-key aggregate to product attributes."""
     attrs = p.select(F.col("product_key").alias("_pk"), *cols)
-    return lookup_join(per_key, attrs, F.col("product_key") == F.col("_pk")).drop("_pk")
+    return lookup_join(per_key, attrs, F.col("product_key") == F.col("_pk"), source=p).drop("_pk")
 
 
 def with_customers(per_key: DataFrame, c: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
     """Joins a per-customer-key aggregate to customer attributes."""
     attrs = c.select(F.col("customer_key").alias("_ck"), *cols)
-    return lookup_join(per_key, attrs, F.col("customer_key") == F.col("_ck"), how=how).drop("_ck")
+    return lookup_join(per_key, attrs, F.col("customer_key") == F.col("_ck"), how=how, source=c).drop("_ck")
 
 
 # --- Exploration -----------------------------------------------------------

@@ -95,8 +95,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     and an unmatched line once with a NULL key."""
     product_map = products.select(F.col("product_number").alias("_pn"), "product_key")
     customer_map = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    keyed = lookup_join(sales, product_map, F.col("sls_prd_key") == F.col("_pn"))
-    keyed = lookup_join(keyed, customer_map, F.col("sls_cust_id") == F.col("_cid"))
+    keyed = lookup_join(sales, product_map, F.col("sls_prd_key") == F.col("_pn"), source=products)
+    keyed = lookup_join(keyed, customer_map, F.col("sls_cust_id") == F.col("_cid"), source=customers)
     return keyed.select(
         F.col("sls_ord_num").alias("order_num"),
         "product_key",
