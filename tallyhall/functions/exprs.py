@@ -69,28 +69,21 @@ def decode(c: ColumnOrName, mapping: Mapping[str, str], default: str = "n/a") ->
     return F.lit(default) if out is None else out.otherwise(F.lit(default))
 
 
-def days_in_month(year: Column, month: Column) -> Column:
-    """Number of days of a month in the proleptic Gregorian calendar."""
-    leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
-    return (
-        F.when(month == 2, F.when(leap, F.lit(29)).otherwise(F.lit(28)))
-        .when(month.isin(4, 6, 9, 11), F.lit(30))
-        .otherwise(F.lit(31))
-    )
-
-
 def parse_yyyymmdd(c: ColumnOrName) -> Column:
     """An integer ``yyyyMMdd`` date as a DATE; NULL unless it has exactly eight
     digits and names a real calendar day (so 0, 5489 and 20190231 become NULL).
 
-    Computed with integer arithmetic rather than a text pattern, which keeps
-    the three date columns of every sales line inside generated code."""
+    Computed with integer arithmetic rather than a text pattern, and kept
+    compact: the optimizer may inline it several times into one filter."""
     v = _col(c)
-    year = F.floor(v / 10000).cast("int")
-    month = (F.floor(v / 100) % 100).cast("int")
+    year = F.call_function("div", v, F.lit(10000)).cast("int")
+    month = (F.call_function("div", v, F.lit(100)) % 100).cast("int")
     day = (v % 100).cast("int")
-    valid = v.between(10000000, 99999999) & month.between(1, 12) & (day >= 1) & (day <= days_in_month(year, month))
-    return F.when(valid, F.make_date(year, month, day))
+    first = F.make_date(year, month, F.lit(1))
+    return F.when(
+        v.between(10000000, 99999999) & month.between(1, 12) & (day >= 1),
+        F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1)),
+    )
 
 
 def concat_names(first: ColumnOrName, last: ColumnOrName) -> Column:

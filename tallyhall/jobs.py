@@ -358,11 +358,17 @@ def column_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.column_null_profile(dim_customers(spark, source_dir))
 
 
-def quality_suite(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
-    """Runs every check over the layers derived from the raw tables."""
+def quality_suite(
+    spark: SparkSession, source_dir: str, as_of=REPORT_DATE, findings_path: str | None = None
+) -> DataFrame:
+    """Runs every check over the layers derived from the raw tables, appends
+    the results to the findings table at ``findings_path`` (by default a new
+    one under the checkpoint folder) and returns them."""
     bronze = _bronze(spark, source_dir)
     silver = S.build_silver(bronze, as_of)
-    return Q.quality_suite(spark, bronze, silver, star(spark, source_dir, as_of), as_of)
+    findings = Q.quality_suite(spark, bronze, silver, star(spark, source_dir, as_of), as_of)
+    Q.write_findings(findings, findings_path or scratch_path(spark, "quality-findings"))
+    return findings
 
 
 # --- Layer loads -------------------------------------------------------------------

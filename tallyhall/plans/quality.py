@@ -243,10 +243,26 @@ CHECKS: Mapping[str, Callable[[Bronze, Silver, Gold, object], DataFrame]] = {
 def quality_suite(spark: SparkSession, bronze: Bronze, silver: Silver, gold: Gold, as_of=None) -> DataFrame:
     """Runs every check and returns ``(check_name, rows_found, passed)``.
 
-    Each check is counted by Spark; only one number per check reaches the
-    driver. A check that fails to run raises rather than passing.
+    All checks are counted in one Spark job, so their independent stages run
+    side by side; only one number per check reaches the driver. A check that
+    fails to run fails the job rather than passing.
     """
-    found = [(name, int(run(bronze, silver, gold, as_of).count())) for name, run in CHECKS.items()]
+    counts = _union(
+        [
+            run(bronze, silver, gold, as_of).agg(F.count(F.lit(1)).alias("rows_found")).select(
+                F.lit(name).alias("check_name"), "rows_found"
+            )
+            for name, run in CHECKS.items()
+        ]
+    )
+    found = {r.check_name: int(r.rows_found) for r in counts.collect()}
     return spark.createDataFrame(
-        [(name, n, n == 0) for name, n in found], "check_name string, rows_found bigint, passed boolean"
+        [(name, found[name], found[name] == 0) for name in CHECKS], "check_name string, rows_found bigint, passed boolean"
     )
+
+
+def write_findings(findings: DataFrame, path: str) -> None:
+    """Appends a suite run to a findings table, stamped with the run time."""
+    findings.withColumn("checked_at", F.current_timestamp().cast("timestamp_ntz")).coalesce(1).write.mode(
+        "append"
+    ).parquet(path)

@@ -20,11 +20,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables large enough that a scan arriving as very few splits is worth spreading.
+LARGE_TABLES = ("crm_sales_details",)
+
+
+def spread_if_unsplit(df: DataFrame) -> DataFrame:
+    """Spreads a scan over the session's cores when the source arrives as far
+    fewer splits (a large file written as a single row group reads as one
+    task, and every operator fused with the scan, and every file written from
+    it, would stay single-threaded). Rows are hash-partitioned on their
+    position in the input, which is stable for a file scan and needs no sort
+    before the shuffle. A source of many files or row groups already has
+    enough splits and is left untouched, so at scale this adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    return df.repartition(cores, F.monotonically_increasing_id())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One bronze table, projected and cast to its declared schema."""
     schema = BRONZE[name]
     df = spark.read.parquet(table_path(root, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread_if_unsplit(df) if name in LARGE_TABLES else df
 
 
 @dataclass(frozen=True)

@@ -70,12 +70,11 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
 
-    def _point(self, layer: str, table: str, path: str) -> None:
+    def _point(self, layer: str, table: str, path: str, schema) -> None:
         if not self.register:
             return
-        self.create_namespaces()
         self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.sql(f"CREATE TABLE {layer}.{table} USING parquet LOCATION '{path}'")
+        self.spark.catalog.createTable(f"{layer}.{table}", path=path, source="parquet", schema=schema)
 
     # --- reading ---------------------------------------------------------
 
@@ -155,6 +154,8 @@ class Warehouse:
             [(layer, name, run_id, now) for name, _, _ in results], COMMIT_SCHEMA
         ).coalesce(1).write.mode("append").parquet(self.commits_path)
         self._log([(run_id, layer, name, rows, secs, "ok", None, now) for name, rows, secs in results])
+        if self.register:
+            self.create_namespaces()
         for name, _, _ in results:
-            self._point(layer, name, self.version_path(layer, name, run_id))
+            self._point(layer, name, self.version_path(layer, name, run_id), written[name].schema)
         return results

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhall.functions.exprs import days_in_month, months, parse_yyyymmdd, years
+from tallyhall.functions.exprs import months, parse_yyyymmdd, years
 from tallyhall.operators.keys import dense_key, global_row_number
 from tallyhall.plans import silver as S
 from tallyhall.schemas import BRONZE
@@ -45,8 +45,9 @@ def test_calendar_boundaries(spark):
     df = spark.createDataFrame([(dt.date(2020, 1, 31), dt.date(2020, 2, 1)), (dt.date(2020, 12, 31), dt.date(2021, 1, 1))], "a date, b date")
     got = df.select(months("a", "b").alias("m"), years("a", "b").alias("y")).collect()
     assert [(r.m, r.y) for r in got] == [(1, 0), (1, 1)]
-    feb = spark.createDataFrame([(1900, 2), (2000, 2), (2024, 2), (2023, 4)], "y int, m int")
-    assert [r.d for r in feb.select(days_in_month(F.col("y"), F.col("m")).alias("d")).collect()] == [28, 29, 29, 30]
+    ends = spark.createDataFrame([(19000229,), (20000229,), (20240229,), (20230431,), (20231231,)], "v int")
+    got = [r.d for r in ends.select(parse_yyyymmdd("v").alias("d")).collect()]
+    assert got == [None, dt.date(2000, 2, 29), dt.date(2024, 2, 29), None, dt.date(2023, 12, 31)]
 
 
 @pytest.mark.parametrize(
