@@ -10,6 +10,7 @@ report at another date.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,45 +22,56 @@ from tallyhall.plans import quality as Q
 from tallyhall.plans import reports as R
 from tallyhall.plans import silver as S
 from tallyhall.session import scratch_path, tune
-from tallyhall.sources.tables import read_bronze
+from tallyhall.sources.tables import Bronze, read_bronze
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming import sales as ST
 
 REPORT_DATE = dt.date(2025, 1, 1)
 
 
-def silver_layer(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> S.Silver:
-    tune(spark)
-    return S.build_silver(read_bronze(spark, source_dir), as_of)
+@dataclass(frozen=True)
+class Layers:
+    """The three layers of one source folder: raw bronze, and silver and gold
+    as published Parquet tables."""
 
+    bronze: Bronze
+    silver: S.Silver
+    gold: G.Gold
 
-_STARS: dict[tuple[str, str, str], G.Gold] = {}
 
+_LAYERS: dict[tuple[str, str, str], Layers] = {}
 
-def star(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, refresh: bool = False) -> G.Gold:
-    """The gold star schema derived from the raw tables.
 
-    The star is published once per session, source folder and reporting date
-    as Parquet gold tables in a warehouse under the checkpoint folder (the same
-    load :func:`load_gold` runs), and every job reads those tables, with column
-    pruning and filter pushdown, instead of re-deriving silver and the keyed
-    dimensions. A source folder is read as an immutable extract: pass
-    ``refresh=True`` after replacing its files.
+def layers(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, refresh: bool = False) -> Layers:
+    """Silver and the gold star derived from the raw tables under ``source_dir``.
+
+    They are published once per session, source folder and reporting date as
+    Parquet tables in a warehouse under the checkpoint folder (the same loads
+    :func:`load_silver` and :func:`load_gold` run), and every job reads those
+    tables, with column pruning and filter pushdown, instead of re-deriving
+    the cleaning rules and the keyed dimensions. A source folder is read as an
+    immutable extract: pass ``refresh=True`` after replacing its files.
     """
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), str(as_of))
-    if refresh or key not in _STARS:
-        wh = Warehouse(spark, scratch_path(spark, "star"), register=False)
-        silver = silver_layer(spark, source_dir, as_of)
-        wh.publish(
-            "gold",
-            {
-                "dim_customers": G.dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101),
-                "dim_products": G.dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2),
-                "fact_sales": lambda w: G.fact_sales(silver.crm_sales_details, w["dim_products"], w["dim_customers"]),
-            },
-        )
-        _STARS[key] = G.Gold(*(wh.read("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")))
-    return _STARS[key]
+    if refresh or key not in _LAYERS:
+        tune(spark)
+        wh = Warehouse(spark, scratch_path(spark, "session-warehouse"), register=False)
+        bronze = read_bronze(spark, source_dir)
+        P.load_silver(spark, wh, as_of, bronze=bronze)
+        silver = P.current_silver(wh)
+        P.load_gold(spark, wh, as_of, silver=silver, with_report=False)
+        gold = G.Gold(*(wh.read("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")))
+        _LAYERS[key] = Layers(bronze, silver, gold)
+    return _LAYERS[key]
+
+
+def silver_layer(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> S.Silver:
+    return layers(spark, source_dir, as_of).silver
+
+
+def star(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> G.Gold:
+    """The gold star schema derived from the raw tables."""
+    return layers(spark, source_dir, as_of).gold
 
 
 # --- Silver ------------------------------------------------------------------
@@ -304,8 +316,8 @@ def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_product_validity(spark: SparkSession, source_dir: str) -> DataFrame:
-    bronze = _bronze(spark, source_dir)
-    return Q.check_product_validity(bronze, S.build_silver(bronze, REPORT_DATE))
+    lay = layers(spark, source_dir)
+    return Q.check_product_validity(lay.bronze, lay.silver)
 
 
 def check_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -325,8 +337,8 @@ def check_birthdate_range(spark: SparkSession, source_dir: str, as_of=REPORT_DAT
 
 
 def check_sales_customer_fk(spark: SparkSession, source_dir: str) -> DataFrame:
-    bronze = _bronze(spark, source_dir)
-    return Q.check_sales_customer_fk(bronze, S.build_silver(bronze, REPORT_DATE))
+    lay = layers(spark, source_dir)
+    return Q.check_sales_customer_fk(lay.bronze, lay.silver)
 
 
 def check_unique_keys_gold(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,9 +376,8 @@ def quality_suite(
     """Runs every check over the layers derived from the raw tables, appends
     the results to the findings table at ``findings_path`` (by default a new
     one under the checkpoint folder) and returns them."""
-    bronze = _bronze(spark, source_dir)
-    silver = S.build_silver(bronze, as_of)
-    findings = Q.quality_suite(spark, bronze, silver, star(spark, source_dir, as_of), as_of)
+    lay = layers(spark, source_dir, as_of)
+    findings = Q.quality_suite(spark, lay.bronze, lay.silver, lay.gold, as_of)
     Q.write_findings(findings, findings_path or scratch_path(spark, "quality-findings"))
     return findings
 
@@ -386,7 +397,8 @@ def load_silver(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehou
 
 def load_gold(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
     """Publishes dimensions, fact and customer report built from the raw tables."""
-    return P.load_gold(spark, _warehouse(spark, warehouse_root), as_of, silver=silver_layer(spark, source_dir, as_of))
+    silver = S.build_silver(_bronze(spark, source_dir), as_of)
+    return P.load_gold(spark, _warehouse(spark, warehouse_root), as_of, silver=silver)
 
 
 def table_profile(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:

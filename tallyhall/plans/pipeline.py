@@ -81,19 +81,26 @@ def load_silver(
     return _result(spark, warehouse.publish("silver", dict(silver.items())))
 
 
-def load_gold(spark: SparkSession, warehouse: Warehouse, as_of=None, silver: S.Silver | None = None) -> DataFrame:
-    """Publishes the dimensions, the fact and the customer report in one
-    commit. The fact is built over the dimensions as written, and the report
-    over the fact and customer dimension as written, so nothing is computed
-    twice."""
+def load_gold(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    as_of=None,
+    silver: S.Silver | None = None,
+    with_report: bool = True,
+) -> DataFrame:
+    """Publishes the dimensions, the fact and (unless ``with_report`` is
+    false) the customer report in one commit. The fact is built over the
+    dimensions as written, and the report over the fact and customer dimension
+    as written, so nothing is computed twice."""
     tune(spark)
     silver = silver or current_silver(warehouse)
     tables = {
         "dim_customers": G.dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101),
         "dim_products": G.dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2),
         "fact_sales": lambda w: G.fact_sales(silver.crm_sales_details, w["dim_products"], w["dim_customers"]),
-        "report_customers": lambda w: R.report_customers(w["fact_sales"], w["dim_customers"], as_of),
     }
+    if with_report:
+        tables["report_customers"] = lambda w: R.report_customers(w["fact_sales"], w["dim_customers"], as_of)
     return _result(spark, warehouse.publish("gold", tables))
 
 
