@@ -49,7 +49,7 @@ def load_bronze(spark: SparkSession, feed_root: str, warehouse: Warehouse) -> Da
         checks[name] = lambda obs=obs, path=path, schema=schema, name=name: raise_if_malformed(
             spark, obs, path, schema, name
         )
-    return _result(spark, warehouse.publish("bronze", tables, checks))
+    return _result(spark, warehouse.publish("bronze", tables, checks=checks))
 
 
 def load_bronze_tables(spark: SparkSession, bronze: Bronze, warehouse: Warehouse) -> DataFrame:
@@ -94,14 +94,14 @@ def load_gold(
     as written, so nothing is computed twice."""
     tune(spark)
     silver = silver or current_silver(warehouse)
-    tables = {
-        "dim_customers": G.dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101),
-        "dim_products": G.dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2),
-        "fact_sales": lambda w: G.fact_sales(silver.crm_sales_details, w["dim_products"], w["dim_customers"]),
+    dims = {
+        "dim_customers": lambda: G.dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101),
+        "dim_products": lambda: G.dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2),
     }
+    then = {"fact_sales": lambda w: G.fact_sales(silver.crm_sales_details, w["dim_products"], w["dim_customers"])}
     if with_report:
-        tables["report_customers"] = lambda w: R.report_customers(w["fact_sales"], w["dim_customers"], as_of)
-    return _result(spark, warehouse.publish("gold", tables))
+        then["report_customers"] = lambda w: R.report_customers(w["fact_sales"], w["dim_customers"], as_of)
+    return _result(spark, warehouse.publish("gold", dims, then))
 
 
 def warehouse_refresh(spark: SparkSession, feed_root: str, warehouse: Warehouse, as_of=None) -> DataFrame:

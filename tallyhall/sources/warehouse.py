@@ -6,8 +6,9 @@ Layout under the warehouse root::
     _commits/                        one row per (layer, table, run_id) that is live
     _audit/                          one row per table load: rows, seconds, status, error
 
-A load writes every table of the load into new ``run=`` folders, and only when
-all of them are written appends their commit rows in a single write. Readers
+A load writes every table of the load into new ``run=`` folders (independent
+tables concurrently), and only when all of them are written appends their
+commit rows in a single write. Readers
 take, per table, the latest committed run. So a failed or interrupted load
 leaves the previous versions current, a rerun simply writes a newer version,
 and tables committed together (the dimensions and the fact) switch together.
@@ -23,6 +24,7 @@ import datetime as dt
 import time
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,9 +38,6 @@ AUDIT_SCHEMA = (
     "status string, error string, logged_at timestamp_ntz"
 )
 
-TableSource = DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]
-
-
 def new_run_id() -> str:
     """Sortable, unique id of one load: UTC time then a random suffix."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
@@ -112,50 +111,69 @@ class Warehouse:
     def _log(self, rows: list[tuple]) -> None:
         self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.audit_path)
 
+    def _write(self, layer: str, name: str, run_id: str, df: DataFrame) -> tuple[str, int, float]:
+        start = time.monotonic()
+        obs = Observation(f"{layer}.{name}.{run_id}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+            self.version_path(layer, name, run_id)
+        )
+        return name, int(obs.get["rows"]), time.monotonic() - start
+
     def publish(
         self,
         layer: str,
-        tables: Mapping[str, TableSource],
+        tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+        then: Mapping[str, Callable[[Mapping[str, DataFrame]], DataFrame]] | None = None,
         checks: Mapping[str, Callable[[], None]] | None = None,
     ) -> list[tuple[str, int, float]]:
-        """Writes ``tables`` as new versions of ``layer`` and commits them
-        together. A value may be a DataFrame or a function of the tables
-        already written in this load (read back from storage). Rows are
-        counted while writing. ``checks`` may validate a table after its write
-        (for instance from observations taken during it) and raise to abort
-        the load.
+        """Writes new versions of a layer's tables and commits them together.
+
+        ``tables`` are independent of each other and are written concurrently
+        (a value may be a DataFrame or a function building one). ``then``
+        entries are written afterwards, in order, each from the tables already
+        written in this load (read back from storage). Rows are counted while
+        writing. ``checks`` may validate a table after its write (for instance
+        from observations taken during it) and raise to abort the load.
 
         Returns ``(table_name, row_count, seconds)`` per table. On failure the
         error is logged to the audit table, nothing is committed, and the
         exception propagates.
         """
         run_id = new_run_id()
+        results: dict[str, tuple[str, int, float]] = {}
         written: dict[str, DataFrame] = {}
-        results: list[tuple[str, int, float]] = []
-        for name, source in tables.items():
-            start = time.monotonic()
-            obs = Observation(f"{layer}.{name}.{run_id}")
-            path = self.version_path(layer, name, run_id)
+
+        def one(name: str, build) -> tuple[str, int, float]:
+            started = time.monotonic()
             try:
-                df = source(written) if callable(source) else source
-                df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+                out = self._write(layer, name, run_id, build())
                 if checks and name in checks:
                     checks[name]()
-                rows = int(obs.get["rows"])
+                return out
             except Exception as exc:
-                seconds = time.monotonic() - start
-                self._log([(run_id, layer, name, None, seconds, "failed", str(exc)[:2000], dt.datetime.now())])
+                self._log(
+                    [(run_id, layer, name, None, time.monotonic() - started, "failed", str(exc)[:2000], dt.datetime.now())]
+                )
                 raise
-            seconds = time.monotonic() - start
-            results.append((name, rows, seconds))
-            written[name] = self.spark.read.parquet(path)
+
+        builders = {n: (v if callable(v) else (lambda v=v: v)) for n, v in tables.items()}
+        with ThreadPoolExecutor(max_workers=max(1, min(len(builders), 8))) as pool:
+            futures = {n: pool.submit(one, n, b) for n, b in builders.items()}
+            for n, fut in futures.items():
+                results[n] = fut.result()
+        for n in tables:
+            written[n] = self.spark.read.parquet(self.version_path(layer, n, run_id))
+        for n, make in (then or {}).items():
+            results[n] = one(n, lambda make=make: make(written))
+            written[n] = self.spark.read.parquet(self.version_path(layer, n, run_id))
+        ordered = [results[n] for n in list(tables) + list(then or {})]
         now = dt.datetime.now()
         self.spark.createDataFrame(
-            [(layer, name, run_id, now) for name, _, _ in results], COMMIT_SCHEMA
+            [(layer, name, run_id, now) for name, _, _ in ordered], COMMIT_SCHEMA
         ).coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._log([(run_id, layer, name, rows, secs, "ok", None, now) for name, rows, secs in results])
+        self._log([(run_id, layer, name, rows, secs, "ok", None, now) for name, rows, secs in ordered])
         if self.register:
             self.create_namespaces()
-        for name, _, _ in results:
+        for name, _, _ in ordered:
             self._point(layer, name, self.version_path(layer, name, run_id), written[name].schema)
-        return results
+        return ordered

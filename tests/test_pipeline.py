@@ -78,7 +78,7 @@ def test_failed_load_keeps_previous_version_and_is_audited(spark, loaded):
         raise RuntimeError("made-up failure for the test")
 
     with pytest.raises(RuntimeError):
-        wh.publish("gold", {"dim_customers": spark.range(3).toDF("customer_key"), "fact_sales": broken})
+        wh.publish("gold", {"dim_customers": spark.range(3).toDF("customer_key")}, then={"fact_sales": broken})
     assert wh.current_runs("gold") == before
     failed = wh.audit().filter(F.col("status") == "failed").collect()
     assert any(r.table_name == "fact_sales" and "made-up failure" in r.error for r in failed)
