@@ -43,7 +43,7 @@ def months(a: ColumnOrName, b: ColumnOrName) -> Column:
 
 
 def as_date(value: str | dt.date | None) -> Column:
-    """A reference date as a literal; ``None`` means today's date."""
+    """A reporting date as a literal; ``None`` means today's date."""
     if value is None:
         return F.current_date()
     if isinstance(value, str):

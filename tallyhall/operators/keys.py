@@ -72,7 +72,7 @@ def dense_key(
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Reference numbering with a single-partition window, for small inputs and
+    """Plain numbering with a single-partition window, for small inputs and
     tests only: it sends every row to one task."""
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     return df.select(F.row_number().over(w).cast("long").alias(name), *df.columns)

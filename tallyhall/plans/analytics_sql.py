@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics queries, written over the
+"""Independent DuckDB statements of the analytics queries, written over the
 star schema of :mod:`tallyhall.plans.gold_sql`. Ties in top-k queries are
 broken as the Spark plans break them (group keys ascending, NULLs first)."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star schema.
+"""Independent DuckDB statements of the star schema.
 
 ``STAR_CTES`` extends the silver rules with the two dimensions (numbered by a
 plain global ``row_number``) and the fact, so every analytic statement can be

@@ -19,7 +19,7 @@ from tallyhall.plans import reports as R
 from tallyhall.plans import silver as S
 from tallyhall.schemas import BRONZE, FEED_FILE, FEED_SYSTEM, SILVER
 from tallyhall.session import tune
-from tallyhall.sources.feeds import checked_feed, raise_if_malformed
+from tallyhall.sources.feeds import checked_feed, raise_if_malformed, read_feed
 from tallyhall.sources.tables import Bronze
 from tallyhall.sources.warehouse import Warehouse
 
@@ -36,6 +36,11 @@ def _result(spark: SparkSession, rows: list[tuple[str, int, float]]) -> DataFram
     return spark.createDataFrame([(name, n) for name, n, _ in rows], RESULT_SCHEMA)
 
 
+def bronze_table(spark: SparkSession, feed_root: str, table: str) -> DataFrame:
+    """One feed read and validated with its declared bronze schema."""
+    return read_feed(spark, feed_path(feed_root, table), BRONZE[table], table)
+
+
 def load_bronze(spark: SparkSession, feed_root: str, warehouse: Warehouse) -> DataFrame:
     """Ingests the six feeds into new bronze versions, CRM then ERP, validating
     every line while writing."""

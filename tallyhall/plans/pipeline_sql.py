@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the row counts the layer loads report,
+"""Independent DuckDB statements of the row counts the layer loads report,
 over the raw tables registered as views under their own names."""
 
 from tallyhall.plans.gold_sql import over_star

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks, previews and
+"""Independent DuckDB statements of the data-quality checks, previews and
 profiles, over the raw tables registered as views under their own names;
 reporting date 2025-01-01."""
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for segmentation and the KPI reports, over
+"""Independent DuckDB statements of segmentation and the KPI reports, over
 the star schema of :mod:`tallyhall.plans.gold_sql`; reporting date 2025-01-01."""
 
 from tallyhall.plans.gold_sql import over_star

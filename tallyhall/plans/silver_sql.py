@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver cleaning rules.
+"""Independent DuckDB statements of the silver cleaning rules.
 
 Used by the test suite to check the Spark plans against an independent
 statement of the same rules, over the raw tables registered as views under

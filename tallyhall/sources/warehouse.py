@@ -94,11 +94,14 @@ class Warehouse:
     def tables(self, layer: str | None = None) -> list[tuple[str, str]]:
         return sorted(self.current_runs(layer))
 
-    def read(self, layer: str, table: str) -> DataFrame:
+    def read(self, layer: str, table: str, columns: list[str] | None = None) -> DataFrame:
+        """The current version of a table, optionally projected to ``columns``
+        (the projection reaches the Parquet scan)."""
         run = self.current_runs(layer).get((layer, table))
         if run is None:
             raise KeyError(f"{layer}.{table} has no committed version under {self.root}")
-        return self.spark.read.parquet(self.version_path(layer, table, run))
+        df = self.spark.read.parquet(self.version_path(layer, table, run))
+        return df.select(*columns) if columns else df
 
     def audit(self) -> DataFrame:
         try:

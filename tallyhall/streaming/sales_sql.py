@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final result of the monthly-sales
+"""Independent DuckDB statements of the final result of the monthly-sales
 stream: the same totals computed in one batch over all lines."""
 
 from tallyhall.plans.silver_sql import SILVER_CTES

@@ -75,6 +75,7 @@ def test_sales_repair_reads_raw_values(spark, raw, clean):
 
 def test_customer_cleaning_rules(spark):
     d = dt.date
+    # made-up customers for the test
     rows = [
         (1, "CX1", " Ann ", "Lee ", "M", "F", d(2020, 1, 1)),
         (1, "CX1", "Ann", "Old", "S", "F", d(2019, 1, 1)),
@@ -91,6 +92,7 @@ def test_customer_cleaning_rules(spark):
 
 
 def test_erp_cleaning_rules(spark):
+    # made-up ERP rows for the test
     az = spark.createDataFrame(
         [("NASCX1", dt.date(1980, 1, 1), " female"), ("nasCX2", dt.date(2050, 1, 1), "x"), ("CX3", None, None)],
         BRONZE["erp_cust_az12"],

@@ -158,6 +158,7 @@ def test_malformed_feed_stops_bronze_load_and_keeps_previous(spark):
 def test_upsert_keeps_newest_row_per_customer(spark):
     schema = BRONZE["crm_cust_info"]
     d = dt.date
+    # made-up customers for the test
     first = spark.createDataFrame(
         [(1, "CX1", "Ann", "Lee", "S", "F", d(2020, 1, 1)), (2, "CX2", "Bo", "Ng", "M", "M", d(2020, 1, 1))], schema
     )

@@ -1,4 +1,4 @@
-"""Quality checks, previews and profiles against their reference SQL, on the
+"""Quality checks, previews and profiles against independent DuckDB statements, on the
 small scale and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Every silver, gold, analytic and report plan against its reference SQL, on
+"""Every silver, gold, analytic and report plan against an independent DuckDB statement, on
 the small scale and on the copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def _report_customers(g):
     return R.report_customers(g.fact_sales, g.dim_customers, AS_OF)
 
 
-# (plan over the gold star, reference SQL, whether the order is total)
+# (plan over the gold star, DuckDB statement, whether the order is total)
 CASES = {
     "dim_customers": (lambda g: g.dim_customers, GQ.DIM_CUSTOMERS_SQL, False),
     "dim_products": (lambda g: g.dim_products, GQ.DIM_PRODUCTS_SQL, False),
