@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.operators.cleanse import keep_latest
+from tallyhall.operators.joins import lookup_join
 from tallyhall.plans import gold as G
 from tallyhall.plans import reports as R
 from tallyhall.plans import silver as S
@@ -154,8 +155,8 @@ def upsert_customers(current: DataFrame, batch: DataFrame, loaded_at: dt.datetim
     """
     cleaned = S.silver_crm_cust_info(batch, loaded_at)
     ids = cleaned.select(F.col("cst_id").alias("_id")).distinct()
-    untouched = current.join(ids, F.col("cst_id") == F.col("_id"), "left_anti")
-    touched = current.join(ids, F.col("cst_id") == F.col("_id"), "left_semi")
+    untouched = lookup_join(current, ids, F.col("cst_id") == F.col("_id"), how="left_anti")
+    touched = lookup_join(current, ids, F.col("cst_id") == F.col("_id"), how="left_semi")
     contenders = touched.withColumn("_from_batch", F.lit(1)).unionByName(cleaned.withColumn("_from_batch", F.lit(0)))
     newest = keep_latest(contenders, ["cst_id"], "cst_create_date", tiebreak=["_from_batch"]).drop("_from_batch")
     return untouched.unionByName(newest)

@@ -200,23 +200,37 @@ def preview_validity(bronze: Bronze, keys: Sequence[str] = PREVIEW_KEYS) -> Data
 
 
 def source_match_summary(silver: Silver) -> DataFrame:
-    """How CRM customers match each ERP feed after key cleaning: one full outer
-    join of customer numbers to per-id row counts, and one aggregation."""
+    """How CRM customers match each ERP feed after key cleaning.
+
+    Customers with a non-NULL number are full-outer-joined to per-id row
+    counts of the feed and counted in one aggregation. Customers without a
+    number can never match, so they are counted apart instead of being sent,
+    all with the same NULL key, to one task of the join."""
     customers = silver.crm_cust_info.select(F.lit(True).alias("_crm"), "cst_key")
+    keyed = customers.filter(F.col("cst_key").isNotNull())
+    unkeyed = customers.filter(F.col("cst_key").isNull()).agg(F.count(F.lit(1)).alias("n"))
     crm = F.col("_crm").isNotNull()
+    names = ["crm_customers", "matched", "missing", "multiple", "orphans"]
     frames = []
     for source, df in [("erp_cust_az12", silver.erp_cust_az12), ("erp_loc_a101", silver.erp_loc_a101)]:
         per_cid = df.filter(F.col("cid").isNotNull()).groupBy("cid").agg(F.count(F.lit(1)).alias("n"))
-        j = customers.join(per_cid, F.col("cst_key") == F.col("cid"), "full")
-        frames.append(
-            j.agg(
-                F.count_if(crm).alias("crm_customers"),
-                F.count_if(crm & F.col("n").isNotNull()).alias("matched"),
-                F.count_if(crm & F.col("n").isNull()).alias("missing"),
-                F.count_if(crm & (F.col("n") >= 2)).alias("multiple"),
-                F.count_if(~crm).alias("orphans"),
-            ).select(F.lit(source).alias("source"), "*")
+        j = keyed.join(per_cid, F.col("cst_key") == F.col("cid"), "full")
+        matched = j.agg(
+            F.count_if(crm).alias("crm_customers"),
+            F.count_if(crm & F.col("n").isNotNull()).alias("matched"),
+            F.count_if(crm & F.col("n").isNull()).alias("missing"),
+            F.count_if(crm & (F.col("n") >= 2)).alias("multiple"),
+            F.count_if(~crm).alias("orphans"),
+        )
+        never = unkeyed.select(
+            F.col("n").alias("crm_customers"),
+            F.lit(0).cast("long").alias("matched"),
+            F.col("n").alias("missing"),
+            F.lit(0).cast("long").alias("multiple"),
+            F.lit(0).cast("long").alias("orphans"),
         )
+        both = matched.unionByName(never).agg(*[F.sum(c).cast("long").alias(c) for c in names])
+        frames.append(both.select(F.lit(source).alias("source"), *names))
     return _union(frames)
 
 

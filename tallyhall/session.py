@@ -13,19 +13,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a warehouse job wants; applied by :func:`tune` where the cluster has
-# not chosen otherwise.
+# Settings the jobs rely on: adaptive execution re-plans joins from actual
+# sizes, coalesces small shuffle partitions and splits skewed join keys (one
+# product carries a tenth of all sales lines; unmatched lines share a NULL key).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
 def tune(spark: SparkSession) -> None:
-    """Turn on adaptive execution and skew-join splitting, and pin the session
-    time zone to UTC, unless already set explicitly."""
+    """Applies :data:`RECOMMENDED_CONF` where the session has no value."""
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

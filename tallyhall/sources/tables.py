@@ -25,15 +25,15 @@ LARGE_TABLES = ("crm_sales_details",)
 
 
 def spread_if_unsplit(df: DataFrame) -> DataFrame:
-    """Spreads a scan over the session's cores when the source arrives as far
-    fewer splits (a large file written as a single row group reads as one
-    task, and every operator fused with the scan, and every file written from
-    it, would stay single-threaded). Rows are hash-partitioned on their
-    position in the input, which is stable for a file scan and needs no sort
-    before the shuffle. A source of many files or row groups already has
-    enough splits and is left untouched, so at scale this adds no shuffle."""
+    """Spreads a scan over the session's cores when the source arrives as a
+    single split (a file written as one row group reads as one task, and every
+    operator fused with the scan, and every file written from it, would stay
+    single-threaded). Rows are hash-partitioned on their position in the
+    input, which is stable for a file scan and needs no sort before the
+    shuffle. A source of several files or row groups is left untouched, so a
+    large table never pays an extra shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > cores:
+    if cores < 2 or df.rdd.getNumPartitions() > 1:
         return df
     return df.repartition(cores, F.monotonically_increasing_id())
 
