@@ -25,15 +25,16 @@ LARGE_TABLES = ("crm_sales_details",)
 
 
 def spread_if_unsplit(df: DataFrame) -> DataFrame:
-    """Spreads a scan over the session's cores when the source arrives as a
-    single split (a file written as one row group reads as one task, and every
-    operator fused with the scan, and every file written from it, would stay
-    single-threaded). Rows are hash-partitioned on their position in the
-    input, which is stable for a file scan and needs no sort before the
-    shuffle. A source of several files or row groups is left untouched, so a
-    large table never pays an extra shuffle."""
+    """Spreads a scan over the session's cores when the source is a single file
+    read as fewer splits than half the cores. Such a file is often one row
+    group, which reads as one task however it is split, and every operator
+    fused with the scan, and every file written from it, would stay
+    single-threaded. Rows are hash-partitioned on their position in the input,
+    which is stable for a file scan and needs no sort before the shuffle. A
+    table stored as many files is left untouched, so a large table never pays
+    an extra shuffle."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if cores < 2 or df.rdd.getNumPartitions() > 1:
+    if len(df.inputFiles()) != 1 or df.rdd.getNumPartitions() * 2 > cores:
         return df
     return df.repartition(cores, F.monotonically_increasing_id())
 
