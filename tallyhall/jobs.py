@@ -56,8 +56,8 @@ def layers(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, refresh: boo
     if refresh or key not in _LAYERS:
         tune(spark)
         wh = Warehouse(spark, scratch_path(spark, "session-warehouse"), register=False)
-        bronze = read_bronze(spark, source_dir)
-        P.load_silver(spark, wh, as_of, bronze=bronze)
+        P.load_silver(spark, wh, as_of, bronze=read_bronze(spark, source_dir))
+        bronze = read_bronze(spark, source_dir, spread=False)
         silver = P.current_silver(wh)
         P.load_gold(spark, wh, as_of, silver=silver, with_report=False)
         gold = G.Gold(*(wh.read("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")))
@@ -294,9 +294,9 @@ def customer_rfm_clusters(spark: SparkSession, source_dir: str, k: int = 4, as_o
 # --- Data quality ----------------------------------------------------------------
 
 
-def _bronze(spark: SparkSession, source_dir: str):
+def _bronze(spark: SparkSession, source_dir: str, spread: bool = False):
     tune(spark)
-    return read_bronze(spark, source_dir)
+    return read_bronze(spark, source_dir, spread)
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,12 +392,12 @@ def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
 
 def load_silver(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
     """Publishes the six silver tables cleaned from the raw tables."""
-    return P.load_silver(spark, _warehouse(spark, warehouse_root), as_of, bronze=_bronze(spark, source_dir))
+    return P.load_silver(spark, _warehouse(spark, warehouse_root), as_of, bronze=_bronze(spark, source_dir, spread=True))
 
 
 def load_gold(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
     """Publishes dimensions, fact and customer report built from the raw tables."""
-    silver = S.build_silver(_bronze(spark, source_dir), as_of)
+    silver = S.build_silver(_bronze(spark, source_dir, spread=True), as_of)
     return P.load_gold(spark, _warehouse(spark, warehouse_root), as_of, silver=silver)
 
 
@@ -405,7 +405,7 @@ def table_profile(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, wareh
     """Loads all three layers from the raw tables and lists every table with
     its layer and row count."""
     wh = _warehouse(spark, warehouse_root)
-    P.load_bronze_tables(spark, _bronze(spark, source_dir), wh)
+    P.load_bronze_tables(spark, _bronze(spark, source_dir, spread=True), wh)
     P.load_silver(spark, wh, as_of)
     P.load_gold(spark, wh, as_of)
     return P.table_profile(wh)

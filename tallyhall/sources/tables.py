@@ -39,12 +39,15 @@ def spread_if_unsplit(df: DataFrame) -> DataFrame:
     return df.repartition(cores, F.monotonically_increasing_id())
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One bronze table, projected and cast to its declared schema."""
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """One bronze table, projected and cast to its declared schema. With
+    ``spread``, a large table stored as a single file is spread over the
+    cores (see :func:`spread_if_unsplit`); light scans such as checks do
+    without."""
     schema = BRONZE[name]
     df = spark.read.parquet(table_path(root, name))
     df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spread_if_unsplit(df) if name in LARGE_TABLES else df
+    return spread_if_unsplit(df) if spread and name in LARGE_TABLES else df
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,6 @@ class Bronze:
         return [(name, getattr(self, name)) for name in BRONZE]
 
 
-def read_bronze(spark: SparkSession, root: str) -> Bronze:
+def read_bronze(spark: SparkSession, root: str, spread: bool = True) -> Bronze:
     """All six bronze tables under ``root``."""
-    return Bronze(**{name: read_table(spark, root, name) for name in BRONZE})
+    return Bronze(**{name: read_table(spark, root, name, spread) for name in BRONZE})
