@@ -43,15 +43,18 @@ def dense_key(
 ) -> DataFrame:
     """Adds ``name``, numbering rows 1..N in ascending ``order_by`` (NULLs
     first), as the first column. Keys are dense and unique under any
-    partitioning of the input.
+    partitioning of the input. ``partitions`` fixes the number of ranges;
+    by default it follows the session's shuffle settings.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in order_by] + [F.col(_TIE).asc()]
+    tied = df.withColumn(_TIE, F.monotonically_increasing_id())
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # from their actual sizes; merged ranges stay in order.
+    ranged = tied.repartitionByRange(partitions, *ordering) if partitions else tied.repartitionByRange(*ordering)
     staged = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(n, *ordering)
+        ranged
         .sortWithinPartitions(*ordering)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(
@@ -63,7 +66,7 @@ def dense_key(
     )
     sizes = dict(staged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE)).collect())
     offsets, total = [], 0
-    for part in range(n):
+    for part in range(max(sizes, default=-1) + 1):
         offsets.append(total)
         total += sizes.get(part, 0)
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(_PART) + 1)
