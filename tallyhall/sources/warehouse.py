@@ -70,10 +70,18 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
 
     def _point(self, layer: str, table: str, path: str, schema) -> None:
+        """Points the catalog table at a new version. Only an external table
+        (whose drop leaves its files alone) is replaced; a managed table of the
+        same name is never dropped."""
         if not self.register:
             return
-        self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
-        self.spark.catalog.createTable(f"{layer}.{table}", path=path, source="parquet", schema=schema)
+        name = f"{layer}.{table}"
+        if self.spark.catalog.tableExists(name):
+            kind = self.spark.catalog.getTable(name).tableType
+            if kind != "EXTERNAL":
+                raise RuntimeError(f"{name} exists as a {kind} table; refusing to replace it")
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
     # --- reading ---------------------------------------------------------
 

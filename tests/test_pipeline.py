@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,17 @@ def test_layers_are_queryable_by_name(spark, loaded):
     wh, _, _ = loaded
     n = spark.sql("SELECT count(*) FROM gold.fact_sales").collect()[0][0]
     assert n == wh.read("gold", "fact_sales").count()
+    assert spark.catalog.getTable("gold.fact_sales").tableType == "EXTERNAL"
+
+
+def test_a_managed_table_of_the_same_name_is_never_replaced(spark):
+    db = f"scratch_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{_fresh_root()}/{db}'")
+    spark.range(3).write.saveAsTable(f"{db}.kept")
+    wh = Warehouse(spark, _fresh_root() + "/wh")
+    with pytest.raises(RuntimeError):
+        wh._point(db, "kept", _fresh_root(), spark.range(1).schema)
+    assert spark.table(f"{db}.kept").count() == 3
 
 
 def test_failed_load_keeps_previous_version_and_is_audited(spark, loaded):
@@ -99,6 +111,7 @@ def _write_text(path: str, lines: list[str]) -> None:
 
 
 def test_feed_keeps_spaces_reads_blank_as_null_and_quotes_as_text(spark):
+    # made-up feed lines for the test
     folder = _fresh_root() + "/erp"
     _write_text(f"{folder}/part-1.csv", ["cid,cntry", "CX-1, de ", 'CX-2,"US"', "CX-3,"])
     _write_text(f"{folder}/part-2.csv", ["cid,cntry", "CX-4,España"])
@@ -106,6 +119,7 @@ def test_feed_keeps_spaces_reads_blank_as_null_and_quotes_as_text(spark):
     assert [tuple(r) for r in rows] == [("CX-1", " de "), ("CX-2", '"US"'), ("CX-3", None), ("CX-4", "España")]
 
 
+# made-up, deliberately malformed feed lines for the test
 @pytest.mark.parametrize(
     "bad_line",
     [
@@ -149,6 +163,7 @@ def test_malformed_feed_stops_bronze_load_and_keeps_previous(spark):
     wh = Warehouse(spark, root + "/wh", register=False)
     P.load_bronze(spark, root, wh)
     before = wh.current_runs("bronze")
+    # a made-up malformed file arriving late
     _write_text(P.feed_path(root, "erp_loc_a101") + "/zz-late.csv", ["cid,cntry", "CX-9,DE,extra"])
     with pytest.raises(MalformedFeedError):
         P.load_bronze(spark, root, wh)
