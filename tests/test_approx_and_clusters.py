@@ -75,6 +75,10 @@ def test_rfm_clusters_recover_separated_groups(spark):
     # cluster ids rise with spend: the highest spenders are cluster 2
     assert by_group[0] == {2} and by_group[2] == {0}
     assert len(clusters) == 180
+    profile = K.cluster_profile(spark.createDataFrame(clusters)).collect()
+    assert [r.customers for r in profile] == [60, 60, 60]
+    assert [r.cluster for r in profile] == [0, 1, 2]
+    assert profile[0].avg_monetary < profile[1].avg_monetary < profile[2].avg_monetary
 
 
 def test_rfm_clusters_cover_every_buying_customer(spark):
