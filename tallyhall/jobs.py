@@ -66,6 +66,7 @@ def layers(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, refresh: boo
 
 
 def silver_layer(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> S.Silver:
+    """The six silver tables derived from the raw tables."""
     return layers(spark, source_dir, as_of).silver
 
 
@@ -78,26 +79,32 @@ def star(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> G.Gold:
 
 
 def silver_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean CRM customers: newest row per id, trimmed names, decoded status and gender."""
     return silver_layer(spark, source_dir).crm_cust_info
 
 
 def silver_crm_prd_info(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean product versions: split key, default cost, decoded line, derived end dates."""
     return silver_layer(spark, source_dir).crm_prd_info
 
 
 def silver_crm_sales_details(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sales lines: parsed dates, repaired amounts and prices; no line dropped."""
     return silver_layer(spark, source_dir).crm_sales_details
 
 
 def silver_erp_cust_az12(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Clean ERP customers: prefix stripped, future birthdates nulled, gender standardised."""
     return silver_layer(spark, source_dir, as_of).erp_cust_az12
 
 
 def silver_erp_loc_a101(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean ERP locations: hyphens removed from ids, countries standardised."""
     return silver_layer(spark, source_dir).erp_loc_a101
 
 
 def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP product categories copied unchanged with the load time."""
     return silver_layer(spark, source_dir).erp_px_cat_g1v2
 
 
@@ -105,18 +112,22 @@ def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with dense surrogate keys."""
     return star(spark, source_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension (current versions) with dense surrogate keys."""
     return star(spark, source_dir).dim_products
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact at line grain with surrogate keys."""
     return star(spark, source_dir).fact_sales
 
 
 def sales_in_category(spark: SparkSession, source_dir: str, category: str = "Parts") -> DataFrame:
+    """Fact rows whose product belongs to ``category``."""
     g = star(spark, source_dir)
     return G.sales_in_category(g.fact_sales, g.dim_products, category)
 
@@ -125,128 +136,157 @@ def sales_in_category(spark: SparkSession, source_dir: str, category: str = "Par
 
 
 def distinct_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customer countries."""
     return A.distinct_countries(dim_customers(spark, source_dir))
 
 
 def product_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct category, subcategory and product name of current products."""
     return A.product_hierarchy(dim_products(spark, source_dir))
 
 
 def order_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order date and the year boundaries between them."""
     return A.order_date_range(fact_sales(spark, source_dir))
 
 
 def customer_age_bounds(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Oldest and youngest birthdates with their ages at ``as_of``."""
     return A.customer_age_bounds(dim_customers(spark, source_dir), as_of)
 
 
 def key_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six headline measures as name and value rows."""
     g = star(spark, source_dir)
     return A.key_metrics(g.fact_sales, g.dim_products, g.dim_customers)
 
 
 def fact_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of fact totals."""
     return A.fact_measures(fact_sales(spark, source_dir))
 
 
 def customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows per country, largest first."""
     return A.customers_by_country(dim_customers(spark, source_dir))
 
 
 def customers_by_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer rows per gender, largest first."""
     return A.customers_by_gender(dim_customers(spark, source_dir))
 
 
 def products_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per category, largest first."""
     return A.products_by_category(dim_products(spark, source_dir))
 
 
 def avg_cost_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integer mean product cost per category, highest first."""
     return A.avg_cost_by_category(dim_products(spark, source_dir))
 
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per category, unmatched lines under NULL, highest first."""
     g = star(spark, source_dir)
     return A.revenue_by_category(g.fact_sales, g.dim_products)
 
 
 def revenue_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per customer key, highest first."""
     return A.revenue_by_customer(fact_sales(spark, source_dir))
 
 
 def items_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold per customer country, matched lines only."""
     g = star(spark, source_dir)
     return A.items_by_country(g.fact_sales, g.dim_customers)
 
 
 def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales, distinct customers and quantity."""
     return A.sales_by_year(fact_sales(spark, source_dir))
 
 
 def sales_by_month_of_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, customers and quantity per calendar month over all years."""
     return A.sales_by_month_of_year(fact_sales(spark, source_dir))
 
 
 def sales_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, customers and quantity per year and month."""
     return A.sales_by_year_month(fact_sales(spark, source_dir))
 
 
 def sales_by_month_start(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, customers and quantity keyed by the month's first day."""
     return A.sales_by_month_start(fact_sales(spark, source_dir))
 
 
 def sales_by_month_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, customers and quantity keyed by a text month label."""
     return A.sales_by_month_label(fact_sales(spark, source_dir))
 
 
 def running_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with a running total."""
     return A.running_monthly_sales(fact_sales(spark, source_dir))
 
 
 def running_sales_and_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales and mean price with running and cumulative averages."""
     return A.running_sales_and_price(fact_sales(spark, source_dir))
 
 
 def product_yearly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales per product name against its average and previous year."""
     g = star(spark, source_dir)
     return A.product_yearly_performance(g.fact_sales, g.dim_products)
 
 
 def category_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each category's sales and percentage of all sales."""
     g = star(spark, source_dir)
     return A.category_share(g.fact_sales, g.dim_products)
 
 
 def top_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` product id and name pairs with the highest revenue."""
     g = star(spark, source_dir)
     return A.top_products(g.fact_sales, g.dim_products, n)
 
 
 def bottom_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` product id and name pairs with the lowest revenue."""
     g = star(spark, source_dir)
     return A.bottom_products(g.fact_sales, g.dim_products, n)
 
 
 def ranked_products(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` product names with the highest revenue, ranked."""
     g = star(spark, source_dir)
     return A.ranked_products(g.fact_sales, g.dim_products, n)
 
 
 def top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` customers with the highest revenue."""
     g = star(spark, source_dir)
     return A.top_customers(g.fact_sales, g.dim_customers, n)
 
 
 def fewest_orders_customers(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
+    """The ``n`` customers with the fewest distinct orders."""
     g = star(spark, source_dir)
     return A.fewest_orders_customers(g.fact_sales, g.dim_customers, n)
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per month."""
     return A.approx_distinct_customers_by_month(fact_sales(spark, source_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per year."""
     return A.approx_order_value_quantiles(fact_sales(spark, source_dir))
 
 
@@ -254,23 +294,28 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def product_cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current products per cost band."""
     return R.product_cost_segments(dim_products(spark, source_dir))
 
 
 def customer_type_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers per VIP / Regular / New type, unmatched lines as one."""
     return R.customer_type_counts(fact_sales(spark, source_dir))
 
 
 def customer_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known customers per VIP / Regular / New segment."""
     return R.customer_segment_counts(fact_sales(spark, source_dir))
 
 
 def report_customers(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """One KPI row per buying customer, from dated lines."""
     g = star(spark, source_dir, as_of)
     return R.report_customers(g.fact_sales, g.dim_customers, as_of)
 
 
 def report_products(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """One KPI row per sold product, from all lines."""
     g = star(spark, source_dir, as_of)
     return R.report_products(g.fact_sales, g.dim_products, as_of)
 
@@ -278,16 +323,19 @@ def report_products(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) ->
 def product_revenue_segments(
     spark: SparkSession, source_dir: str, high: int = 50000, mid: int = 10000, as_of=REPORT_DATE
 ) -> DataFrame:
+    """Product report rows with cost and a performer label."""
     g = star(spark, source_dir, as_of)
     report = R.report_products(g.fact_sales, g.dim_products, as_of)
     return R.product_revenue_segments(report, g.dim_products, high, mid)
 
 
 def customer_report_by_segment(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Customer report rolled up by segment and age group."""
     return R.customer_report_by_segment(report_customers(spark, source_dir, as_of))
 
 
 def customer_rfm_clusters(spark: SparkSession, source_dir: str, k: int = 4, as_of=REPORT_DATE) -> DataFrame:
+    """Buying customers grouped by k-means on recency, frequency and spend."""
     return K.customer_rfm_clusters(report_customers(spark, source_dir, as_of), k)
 
 
@@ -300,68 +348,84 @@ def _bronze(spark: SparkSession, source_dir: str, spread: bool = False):
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated or NULL ids in the raw customer and product feeds."""
     return Q.check_primary_keys(_bronze(spark, source_dir))
 
 
 def check_whitespace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw key, name and category values with surrounding spaces."""
     return Q.check_whitespace(_bronze(spark, source_dir))
 
 
 def profile_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct values of the coded silver columns."""
     return Q.profile_domains(silver_layer(spark, source_dir))
 
 
 def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product versions with a missing or negative cost."""
     return Q.check_product_cost(_bronze(spark, source_dir))
 
 
 def check_product_validity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions ending before they start, raw and derived."""
     lay = layers(spark, source_dir)
     return Q.check_product_validity(lay.bronze, lay.silver)
 
 
 def check_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw integer sales dates that cannot be dates."""
     return Q.check_int_dates(_bronze(spark, source_dir))
 
 
 def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines ordered after they shipped or fell due."""
     return Q.check_date_order(silver_layer(spark, source_dir))
 
 
 def check_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean sales, quantity and price combinations still inconsistent."""
     return Q.check_sales_consistency(silver_layer(spark, source_dir))
 
 
 def check_birthdate_range(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Clean birthdates before 1924 or after ``as_of``."""
     return Q.check_birthdate_range(silver_layer(spark, source_dir, as_of), as_of)
 
 
 def check_sales_customer_fk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines whose customer is missing from clean customers."""
     lay = layers(spark, source_dir)
     return Q.check_sales_customer_fk(lay.bronze, lay.silver)
 
 
 def check_unique_keys_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated surrogate and business keys in the dimensions."""
     return Q.check_unique_keys_gold(star(spark, source_dir))
 
 
 def check_star_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows matching no customer or no product."""
     return Q.check_star_integrity(star(spark, source_dir))
 
 
 def preview_standardization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw gender and country values beside their standardised form."""
     return Q.preview_standardization(_bronze(spark, source_dir))
 
 
 def preview_sales_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inconsistent raw sales lines beside their repaired values."""
     return Q.preview_sales_repair(_bronze(spark, source_dir))
 
 
 def preview_validity(spark: SparkSession, source_dir: str, keys=Q.PREVIEW_KEYS) -> DataFrame:
+    """Source end dates beside derived end dates for chosen products."""
     return Q.preview_validity(_bronze(spark, source_dir), keys)
 
 
 def source_match_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How CRM customers match each ERP feed after key cleaning."""
     return Q.source_match_summary(silver_layer(spark, source_dir))
 
 
