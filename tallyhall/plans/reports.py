@@ -41,6 +41,18 @@ def customer_segment(lifespan: Column, total: Column, min_months: int = SEGMENT_
     )
 
 
+def report_segment(lifespan: Column, total: Column, min_months: int = SEGMENT_MONTHS, spend: int = SEGMENT_SPEND) -> Column:
+    """Segment as the customer report states it: VIP with enough months and
+    more than ``spend``; Regular with enough months otherwise (a NULL total
+    included); else New."""
+    long_enough = lifespan >= min_months
+    return (
+        F.when(long_enough & (total > spend), F.lit("VIP"))
+        .when(long_enough, F.lit("Regular"))
+        .otherwise(F.lit("New"))
+    )
+
+
 def age_group(age: Column) -> Column:
     """Age band; a NULL age lands in the top band."""
     return (
@@ -113,7 +125,7 @@ def report_customers(f: DataFrame, c: DataFrame, as_of: str | dt.date | None = N
         concat_names("first_name", "last_name").alias("customer_name"),
         age.alias("age"),
         age_group(age).alias("age_group"),
-        customer_segment(lifespan, F.col("total_sales")).alias("customer_segment"),
+        report_segment(lifespan, F.col("total_sales")).alias("customer_segment"),
         months("last_order", ref).cast("int").alias("recency"),
         "total_orders",
         "total_sales",

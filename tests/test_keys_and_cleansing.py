@@ -118,3 +118,30 @@ def test_product_versions_end_the_day_before_the_next(spark):
     assert (out[1].cat_id, out[1].prd_key, out[1].prd_cost, out[1].prd_line) == ("XY_ZW", "AB-1234", 0, "Mountain")
     assert out[1].prd_end_dt == dt.date(2012, 6, 30) and out[2].prd_end_dt is None
     assert (out[2].prd_cost, out[3].prd_cost, out[3].prd_line) == (10, -5, "n/a")
+
+
+def test_segment_rules_differ_only_for_missing_sales(spark):
+    from tallyhall.plans import reports as R
+
+    # made-up fact lines for the test: customer 1 spans 13 months with no known amount
+    f = spark.createDataFrame(
+        [
+            ("SO1", 1, 1, dt.date(2020, 1, 1), None, None, None, 1, None),
+            ("SO2", 1, 1, dt.date(2021, 2, 1), None, None, None, 1, None),
+            ("SO3", 1, 2, dt.date(2020, 1, 31), None, None, 5001, 1, 5001),
+            ("SO4", 1, 2, dt.date(2021, 1, 1), None, None, 0, 1, 0),
+        ],
+        "order_num string, product_key bigint, customer_key bigint, order_date date, shipping_date date, "
+        "due_date date, sales_amount int, quantity int, price int",
+    )
+    c = spark.createDataFrame(
+        [(1, 11, "CX1", "Ada", None, None, None, None, None, None), (2, 12, "CX2", "Bo", "Ng", None, None, None, None, None)],
+        "customer_key bigint, customer_id bigint, customer_number string, first_name string, last_name string, "
+        "country string, marital_status string, gender string, birthdate date, create_date date",
+    )
+    report = {r.customer_key: r for r in R.report_customers(f, c, "2025-01-01").collect()}
+    assert report[1].customer_segment == "Regular" and report[1].customer_name == "Ada "
+    assert report[2].customer_segment == "VIP" and report[2].lifespan == 12
+    assert report[1].age_group == "50 or Above"
+    types = {r.customer_type: r.total_customers for r in R.customer_type_counts(f).collect()}
+    assert types == {"New": 1, "VIP": 1}
