@@ -11,12 +11,53 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.llm import bpe, mixing, near_duplicates, repeated_passages, toxicity
+from tallyhall.llm import (
+    bpe,
+    chat_format,
+    line_quality,
+    mixing,
+    near_duplicates,
+    repeated_passages,
+    topk_search,
+    toxicity,
+    url_filter,
+    web_archive,
+)
 from tallyhall.llm.common import table, word_count
+from tallyhall.session import scratch_path
 
 #: Score from which a document counts as toxic.
 TOXIC_FROM = 0.3
 
+#: Given URL rules; mined ones judge the other pages.
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth one: ``query_id, rank, vec_id, score``.
+
+    Components count in whole 256ths. Vectors that are NULL, or hold a NULL or
+    non-finite component, take no part.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    vectors = table(spark, folder, "embeddings").where(F.forall("embedding", finite))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    rows = vectors.select(F.col("vec_id").alias("id"), topk_search.sparse(whole).alias("vector"))
+    found = topk_search.top_k(rows.where("id % 50 = 0"), rows, 5)
+    return found.select("query_id", "rank", F.col("row_id").alias("vec_id"), "score")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and verdict of every document; see :func:`line_quality.judge`."""
+    docs = table(spark, folder, "documents")
+    return line_quality.judge(docs, line_quality.fit(docs, table(spark, folder, "labels")))
+
 
 def held_out(doc_id: Column) -> Column:
     """Documents whose labels no model may learn from: a quarter, by checksum of the id."""
@@ -61,6 +102,60 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_digests(records: DataFrame) -> DataFrame:
+    """Formats chats (``conv_id, record`` as JSON) and reads them back.
+
+    ``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars,
+    layout``: checksums of all turns, and of the texts under the loss mask.
+    """
+    made = records.select("conv_id", chat_format.format_chats(F.col("record")).alias("made"))
+    back = made.withColumn("back", chat_format.read_chats(F.col("made.text"), F.col("made.learned")))
+    turns = F.array_join(F.transform("back.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return back.select(
+        "conv_id",
+        F.size("back.turns").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length("back.learned").cast("long").alias("loss_chars"),
+        F.sha2("back.learned", 256).alias("loss_sha256"),
+        F.length("made.text").cast("long").alias("formatted_chars"),
+        F.col("made.layout").alias("layout"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives all pages, reads the archives, and returns what they hold of each page.
+
+    ``page_id, payload_bytes, payload_digest, record_type, refers_to``. The
+    archives stay in a new folder under the checkpoint folder.
+    """
+    pages = table(spark, folder, "pages").select(
+        F.concat(F.lit("urn:page:"), F.col("page_id").cast("string")).alias("record_id"),
+        F.col("url").alias("uri"), F.col("page_id").alias("preference"), F.col("html").cast("binary").alias("payload"),
+    )
+    archives = scratch_path(spark, "web-archives")
+    web_archive.write(pages, archives)
+    page = lambda uri: F.substring_index(uri, ":", -1).cast("long")
+    stated = F.substring_index("digest", ":", -1)
+    return web_archive.read(spark, archives).select(
+        page("record_id").alias("page_id"),
+        F.col("length").alias("payload_bytes"),
+        F.when(F.col("type") == "revisit", stated).otherwise(F.sha1("payload")).alias("payload_digest"),
+        F.col("type").alias("record_type"),
+        page("refers_to").alias("refers_to"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's URL: ``page_id, host, path, rule, verdict``.
+
+    Labels of low quality or toxicity teach which URLs are unwanted.
+    """
+    pages = table(spark, folder, "pages")
+    unwanted = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), unwanted.alias("unwanted"))
+    return url_filter.judge(pages, pages.select("page_id", "url").join(labels, "page_id"), URL_RULES)
+
+
 def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Checks the tokenizer's round trip on every document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
