@@ -10,66 +10,97 @@ alone.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm.common import materialise
 
 RUN, SENTENCE_WORDS, LEAST_WORDS = 3, 16, 10
-_ENDS = re.compile(r"(?<=[.!?])[^\S\n]+|\s*\n\s*")
-_CUT = re.compile(r"(?:[^\s]+\s+){%d}" % SENTENCE_WORDS)
-_PLACES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-
-
-def sentences(text: str) -> list[int]:
-    """Where the sentences of a text begin, and its end."""
-    starts = [0, *(m.end() for m in _ENDS.finditer(text)), len(text)]
-    if len(text) > 60:
-        cuts = []
-        for a, b in zip(starts, starts[1:], strict=False):
-            if b - a > 2 * SENTENCE_WORDS:
-                cuts += [m.end() for m in _CUT.finditer(text, a, b) if m.end() < b]
-        starts = sorted({*starts, *cuts})
-    return sorted(set(starts))
-
-
-def runs(text: str, starts: list[int]) -> np.ndarray:
-    """The 64-bit hash of the run that begins at every sentence; 0 for runs that are too short to count."""
-    split = [text[a:b].lower().split() for a, b in zip(starts, starts[1:], strict=False)]
-    n = len(split) - RUN + 1
-    if n < 1:
-        return np.empty(0, np.uint64)
-    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(s)) for s in split], np.uint64)
-    words = np.array([len(s) for s in split])
-    out, long = np.full(n, 1, np.uint64), np.zeros(n, int)
-    for i, factor in enumerate(_PLACES):
-        out += hashes[i : i + n] * np.uint64(factor)
-        long += words[i : i + n]
-    out ^= out >> np.uint64(32)
-    return np.where(long >= LEAST_WORDS, out * np.uint64(_PLACES[0]), np.uint64(0))
-
-
-def without(text: str, repeated: set[int]) -> tuple[str, int, int]:
-    """A text without the sentences of repeated runs, and how many sentences and words that cut.
-
-    ``repeated`` has the runs whose first occurrence is in another document.
+
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
+_END = np.isin(np.arange(256), list(b".!?"))
+# A random value for every byte, A-Z as a-z, and another one where it begins a word.
+_VALUES = np.random.default_rng(11).integers(1, 2**63, (2, 256), dtype=np.uint64)
+_VALUES[:, 65:91] = _VALUES[:, 97:123]
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """base**0 to base**(n-1), modulo 2**64."""
+    out = np.ones(1, np.uint64)
+    while len(out) < n:
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), 2**64))])
+    return out[:n]
+
+
+class Sentences:
+    """Splits texts into sentences and hashes runs of them, with one pass of array operations per text.
+
+    The hash of a run is taken from running sums of byte values times powers of
+    a base, so that its cost doesn't depend on the run's length. Case and the
+    kind of white space don't count.
     """
-    starts = sentences(text)
-    cut, seen = np.zeros(len(starts), bool), set()
-    for i, run in enumerate(runs(text, starts).astype(np.int64).tolist()):
-        if run and (run in repeated or run in seen):
-            cut[i : i + RUN] = True
-        seen.add(run)
-    if not cut.any():
-        return text, 0, 0
-    parts = [(text[a:b], c) for a, b, c in zip(starts, starts[1:], cut, strict=False)]
-    return "".join(p for p, c in parts if not c), int(cut.sum()), sum(len(p.split()) for p, c in parts if c)
+
+    def __init__(self) -> None:
+        self._up = self._down = np.ones(1, np.uint64)
+
+    def split(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The byte at which each sentence begins, and its run's hash: 0 for runs that are too short to count."""
+        data = np.frombuffer(text, np.uint8)
+        space = _SPACE[data]
+        first = ~space
+        first[1:] &= space[:-1]
+        words = np.flatnonzero(first)
+        if not len(words):
+            return words, np.empty(0, np.uint64)
+        # A word begins a sentence after a word with an end sign, or after a line end.
+        last = np.flatnonzero(~space & np.append(space[1:], True))
+        lines = np.cumsum(data == 10)[words]
+        opens = np.append(True, _END[data[last[:-1]]] | (np.diff(lines) > 0))
+        place = np.arange(len(words))
+        place -= np.maximum.accumulate(np.where(opens, place, 0))
+        units = np.flatnonzero(place % SENTENCE_WORDS == 0)
+        starts = words[units]
+        if len(units) < RUN:
+            return starts, np.zeros(len(units), np.uint64)
+
+        kept = ~space
+        values = _VALUES[first[kept].astype(np.intp), data[kept]]
+        if len(values) >= len(self._up):
+            self._up, self._down = (_powers(x, 2 * len(values) + 1) for x in (_BASE, _INVERSE))
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * self._up[: len(values)], dtype=np.uint64)])
+        at = np.append(np.cumsum(kept)[starts] - 1, len(values))
+        word = np.append(units, len(words))
+        hashes = np.zeros(len(units), np.uint64)
+        begin, end = at[:-RUN], at[RUN:]
+        hashes[: len(begin)] = np.where(word[RUN:] - word[:-RUN] >= LEAST_WORDS, (sums[end] - sums[begin]) * self._down[begin], np.uint64(0))
+        return starts, hashes
+
+    def without(self, text: bytes, repeated: np.ndarray) -> tuple[bytes, int, int]:
+        """A text without the sentences of repeated runs, and how many sentences and words that cut.
+
+        ``repeated`` has the runs whose first occurrence is in another document.
+        """
+        starts, hashes = self.split(text)
+        _, firsts = np.unique(hashes, return_index=True)
+        again = np.isin(hashes.astype(np.int64), repeated)
+        again |= ~np.isin(np.arange(len(hashes)), firsts)
+        again &= hashes != 0
+        if not again.any():
+            return text, 0, 0
+        cut = again.copy()
+        for i in range(1, RUN):
+            cut[i:] |= again[:-i]
+        ends = [*starts[1:].tolist(), len(text)]
+        kept, gone = [text[: starts[0]]], []
+        for a, b, c in zip(starts.tolist(), ends, cut.tolist(), strict=True):
+            (gone if c else kept).append(text[a:b])
+        return b"".join(kept), len(gone), len(b"".join(gone).split())
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -83,30 +114,32 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, runs array<long>"
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = Sentences().split
         for batch in batches:
             found = []
             for text in batch.column(1):
-                text = text.as_py() or ""
-                own = np.unique(runs(text, sentences(text)))
+                own = np.unique(split(text.as_py() or b"")[1])
                 found.append(own[own > 0].astype(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "runs"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     spans = materialise(texts.mapInArrow(hashed, schema), "passages-runs").select("doc_id", F.explode("runs").alias("run"))
     often = spans.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).where("n > 1").drop("n")
     later = spans.join(often, "run").where(~F.col("doc_id").eqNullSafe(F.col("first")))
     later = later.groupBy(F.col("doc_id").alias("__in")).agg(F.collect_set("run").alias("__runs"))
 
-    @F.arrow_udf("struct<text:string,sentences:long,words:long>")
-    def cleaned(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        rows = [
-            (None, 0, 0) if not t.is_valid else without(t.as_py(), set(r.as_py() or ()))
-            for t, r in zip(texts, repeated, strict=True)
-        ]
-        kinds = (pa.string(), pa.int64(), pa.int64())
-        return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["text", "sentences", "words"])
+    @F.arrow_udf("struct<text:binary,sentences:long,words:long>")
+    def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        without = Sentences().without
+        for texts, repeated in batches:
+            rows = [
+                without(t.as_py(), r.values.to_numpy() if r.is_valid else np.empty(0, np.int64)) if t.is_valid else (None, 0, 0)
+                for t, r in zip(texts, repeated, strict=True)
+            ]
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.binary(), pa.int64(), pa.int64()))]
+            yield pa.StructArray.from_arrays(columns, ["text", "sentences", "words"])
 
     joined = docs.join(later, F.col("doc_id").cast("long").eqNullSafe(F.col("__in")), "left")
-    new = joined.withColumn("__new", cleaned(F.col("text").cast("string"), "__runs"))
-    changed = {"text": F.col("__new.text"), "removed_sentences": F.col("__new.sentences"), "removed_words": F.col("__new.words")}
+    new = joined.withColumn("__new", cleaned(F.col("text").cast("binary"), "__runs"))
+    changed = {"text": F.col("__new.text").cast("string"), "removed_sentences": F.col("__new.sentences"), "removed_words": F.col("__new.words")}
     return new.withColumns(changed).drop("__in", "__runs", "__new")
