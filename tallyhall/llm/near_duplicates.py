@@ -6,11 +6,10 @@ components of these links.
 
 1. Every set gets 128 minima of universal hash functions, cut into 32 bands of
    4. Documents with equal sets are represented by the smallest id from here on.
-2. Representatives that share a band are candidates. Links are looked for in
-   three passes, each over what the ones before left apart: with the smallest id
-   of each band, with a few others drawn from the band, and at last between all
-   that still are in different groups. The first two are linear in the size of
-   a band, and join nearly all members of large families of copies.
+2. Representatives that share a band are candidates. First, each is compared
+   with the smallest id of its bands, which joins nearly all members of large
+   families of copies. Then those of a band that still are in different groups
+   are compared in blocks of bounded size, which only links leave.
 3. Candidates whose minima agree often enough are checked on the full sets.
 4. Alternating large-star and small-star steps turn links into components.
 
@@ -19,20 +18,22 @@ A pair at exactly 75% shares no band with a probability of 5e-6.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.llm.common import materialise
 
 WIDTH, BANDS, ROWS = 5, 32, 4
 #: Share of equal minima below which a pair is dropped unchecked: at a true
-#: similarity of 0.75, fewer than 0.54 agree in one of ten million pairs.
-AGREEMENT = 0.54
+#: similarity of 0.75, fewer than 0.58 agree in five of a million pairs.
+AGREEMENT = 0.58
+#: Shingles in a block of a band's members, about.
+_BLOCK = 65_536
 #: Links are checked exactly in Spark tasks that know the ids to read. Up to so
 #: many ids (16 MB) are sent to every task; more are joined by a shuffle.
 _IDS_SENT = 1_000_000
@@ -123,30 +124,111 @@ def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _similar_sizes(a: str, b: str) -> Column:
-    """Sets that differ more in size can't be linked."""
-    return 100 * F.least(a, b) >= 75 * F.greatest(a, b)
+def _columns(members: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.StructArray]:
+    """doc_id, component, size of the set and signature of a block's members, and all their fields."""
+    rows = members.values
+    ids, groups, sizes = (rows.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+    return ids, groups, sizes, np.frombuffer(b"".join(rows.field(3).to_pylist()), np.uint16).reshape(len(rows), -1), rows
 
 
-def _links(pairs: DataFrame, sketched: DataFrame, docs: DataFrame, best_only: bool = False) -> DataFrame:
-    """Those of the pairs (``a, b``) that the full sets confirm.
+def _near(left: tuple, right: tuple) -> Iterator[tuple[int, np.ndarray]]:
+    """Each member of the left block, with those of the right one in other groups whose size and minima are close."""
+    ids, groups, sizes, signatures, _ = left
+    _, groups2, sizes2, signatures2, _ = right
+    for i in range(len(ids)):
+        near = (100 * np.minimum(sizes[i], sizes2) >= 75 * np.maximum(sizes[i], sizes2)) & (groups2 != groups[i])
+        near = np.flatnonzero(near)
+        if len(near):
+            yield i, near[(signatures2[near] == signatures[i]).mean(axis=1) >= AGREEMENT]
 
-    ``best_only`` checks just the likeliest pair of each ``b``.
+
+@F.arrow_udf("array<long>")
+def _with_partners(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Members of two blocks that are near one of the other block."""
+    out = []
+    for a, b in zip(left, right, strict=True):
+        these, those = _columns(a), _columns(b)
+        found = [(i, near) for i, near in _near(these, those) if len(near)]
+        partners = np.unique(np.concatenate([near for _, near in found])) if found else []
+        out.append(sorted({*(int(these[0][i]) for i, _ in found), *(int(those[0][j]) for j in partners)}))
+    return pa.array(out, pa.list_(pa.int64()))
+
+
+@F.arrow_udf("array<struct<a:long,b:long>>")
+def _links_between(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Links between members of two blocks that are in different groups; one for each member and group is enough."""
+    out = []
+    for a, b in zip(left, right, strict=True):
+        these, those = _columns(a), _columns(b)
+        sets, sets2 = ([np.frombuffer(x, np.uint64) for x in side[4].field(4).to_pylist()] for side in (these, those))
+        pairs = []
+        for i, near in _near(these, those):
+            own, done = sets[i], set()
+            for j in near:
+                if those[1][j] not in done:
+                    both = np.count_nonzero(own[np.minimum(np.searchsorted(own, sets2[j]), len(own) - 1)] == sets2[j])
+                    if 100 * both >= 75 * (len(own) + len(sets2[j]) - both):
+                        done.add(those[1][j])
+                        pairs.append({"a": int(these[0][i]), "b": int(those[0][j])})
+        out.append(pairs)
+    return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+
+
+def _sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id, items``: the full shingle sets of the documents in ``ids``."""
+    ids = materialise(ids.distinct(), "near-copies-ids")
+    ids = F.broadcast(ids) if ids.count() <= _IDS_SENT else ids
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    return materialise(texts.join(ids, "doc_id", "left_semi").select("doc_id", _full_set("text").alias("items")), "near-copies-sets")
+
+
+def _links_apart(buckets: DataFrame, groups: DataFrame, sketched: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (``a, b``) between documents that share a band and are in different groups.
+
+    In each band, those outside its largest group are compared with everyone.
     """
+    placed = buckets.select("band", "doc_id", "n").join(groups, "doc_id")
+    counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("n"))
+    bands = counts.groupBy("band").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("n").alias("items"), F.max(F.struct("size", "component")).alias("main")
+    )
+    bands = bands.where("groups > 1").select("band", "items", F.col("main.component").alias("main"))
+    mixed = placed.join(bands, "band").select(
+        "band", "doc_id", "component", "n",
+        F.expr(f"pmod(xxhash64(doc_id), items div {_BLOCK} + 1)").alias("block"),
+        (F.col("component") != F.col("main")).alias("aside"),
+    )
+    mixed = materialise(mixed.join(sketched.select("doc_id", "signature"), "doc_id"), "near-copies-apart")
+
+    def compared(rows: DataFrame, fields: list[str], compare: Callable[[str, str], Column]) -> DataFrame:
+        members = F.collect_list(F.struct(*fields))
+        left = rows.where("aside").groupBy("band", "block").agg(members.alias("these")).drop("block")
+        right = rows.groupBy("band", "block").agg(members.alias("those")).drop("block")
+        return left.join(right, "band").select("band", F.explode(compare("these", "those")).alias("found"))
+
+    # The full sets are large: only members with similar minima need theirs.
+    fields = ["doc_id", "component", "n", "signature"]
+    partners = compared(mixed, fields, _with_partners).select("band", F.col("found").alias("doc_id")).distinct()
+    partners = materialise(mixed.join(partners, ["band", "doc_id"], "left_semi"), "near-copies-partners")
+    full = partners.join(_sets(partners.select("doc_id"), docs), "doc_id")
+    return materialise(compared(full, [*fields, "items"], _links_between).select("found.*").distinct(), "near-copies-links")
+
+
+def _with_leaders(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """Of the pairs (``a, b``), the likeliest link of each ``b``."""
     signature = sketched.select("doc_id", "signature")
     close = (
         pairs.join(signature.toDF("a", "sa"), "a").join(signature.toDF("b", "sb"), "b")
         .select("a", "b", _agreement("sa", "sb").alias("agreement"))
         .where(F.col("agreement") >= AGREEMENT)
     )
-    if best_only:
-        close = close.groupBy("b").agg(F.max_by("a", F.struct("agreement", -F.col("a"))).alias("a"))
+    return close.groupBy("b").agg(F.max(F.struct("agreement", (-F.col("a")).alias("a"))).alias("best")).select((-F.col("best.a")).alias("a"), "b")
+
+
+def _confirmed(close: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of the pairs (``a, b``) that are links by their full sets."""
     close = materialise(close.select("a", "b"), "near-copies-close")
-    ids = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    ids = materialise(ids, "near-copies-ids")
-    ids = F.broadcast(ids) if ids.count() <= _IDS_SENT else ids
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    sets = materialise(texts.join(ids, "doc_id", "left_semi").select("doc_id", _full_set("text").alias("items")), "near-copies-sets")
+    sets = _sets(close.select(F.explode(F.array("a", "b")).alias("doc_id")), docs)
     checked = close.join(sets.toDF("a", "ia"), "a").join(sets.toDF("b", "ib"), "b")
     return materialise(checked.where(_linked("ia", "ib")).select("a", "b"), "near-copies-links")
 
@@ -208,21 +290,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = buckets.select("doc_id").distinct()
 
     pairs = buckets.where("doc_id != a").select("a", F.col("doc_id").alias("b")).distinct()
-    groups = _merged(None, _links(pairs, firsts, docs, best_only=True), members)
-
-    for drawn in (8, None):
-        placed = buckets.drop("a").join(groups, "doc_id")
-        apart = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        mixed = materialise(placed.join(apart.select("band"), "band", "left_semi"), "near-copies-apart")
-        others = mixed
-        if drawn:
-            order = Window.partitionBy("band").orderBy(F.xxhash64("doc_id", "band"))
-            others = mixed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= drawn)
-        left = others.select("band", F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("component").alias("ca"))
-        right = mixed.select("band", F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("component").alias("cb"))
-        pairs = left.join(right, "band").where((F.col("ca") != F.col("cb")) & _similar_sizes("na", "nb"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        groups = _merged(groups, _links(pairs, firsts, docs), members)
+    groups = _merged(None, _confirmed(_with_leaders(pairs, firsts), docs), members)
+    groups = _merged(groups, _links_apart(buckets, groups, firsts, docs), members)
 
     found = same.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select(
         "set_key", F.coalesce("component", "first").alias("component")
