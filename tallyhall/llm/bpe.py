@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import struct
 import unicodedata
 from collections.abc import Iterator
 from pathlib import Path
@@ -23,11 +24,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhall.llm.common import per_text
+
 _NO_MERGE = 1 << 40
 #: Pieces with more symbols than this are merged with a heap, whose cost grows
 #: as n log n; scanning is faster on short ones.
 _SCAN_SYMBOLS = 200
-#: Encoded pieces remembered per task before the memory of them is emptied.
+#: Encoded pieces that a task remembers before it lets go of those that it last used longer ago.
 _REMEMBERED = 200_000
 
 
@@ -44,6 +47,7 @@ class WordBPE(dict):
     def __init__(self, spec: str):
         """``spec``: the text of the vocabulary file."""
         super().__init__()
+        self._older: dict[str, bytes] = {}
         parsed = json.loads(spec)
         vocab, end = parsed["model"]["vocab"], parsed["model"]["end_of_word_suffix"]
         symbols = _byte_symbols()
@@ -62,25 +66,30 @@ class WordBPE(dict):
         self._tokens = {i: s for s, i in (vocab | special).items()}
 
     def __missing__(self, piece: str) -> bytes:
+        if (found := self._older.get(piece)) is not None:
+            self[piece] = found
+            return found
         data = piece.encode()
         parts = [self._inner[b] for b in data[:-1]] + [self._final[data[-1]]]
         merge = self._scan if len(parts) <= _SCAN_SYMBOLS else self._heap
-        found = self[piece] = np.array(merge(parts), "<u4").tobytes()
+        ids = merge(parts)
+        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def _rank(self, left: int, right: int) -> int:
         return self._ranks.get(left * self._width + right, _NO_MERGE)
 
     def _scan(self, parts: list[int]) -> list[int]:
-        ranks = [self._rank(a, b) for a, b in zip(parts, parts[1:], strict=False)]
+        rank, merged, width = self._ranks.get, self._merged, self._width
+        ranks = [rank(a * width + b, _NO_MERGE) for a, b in zip(parts, parts[1:], strict=False)]
         while ranks and (lowest := min(ranks)) != _NO_MERGE:
             at = ranks.index(lowest)
-            parts[at] = self._merged[lowest]
+            part = parts[at] = merged[lowest]
             del parts[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = self._rank(parts[at - 1], parts[at])
+                ranks[at - 1] = rank(parts[at - 1] * width + part, _NO_MERGE)
             if at < len(ranks):
-                ranks[at] = self._rank(parts[at], parts[at + 1])
+                ranks[at] = rank(part * width + parts[at + 1], _NO_MERGE)
         return parts
 
     def _heap(self, parts: list[int]) -> list[int]:
@@ -109,6 +118,7 @@ class WordBPE(dict):
     def encode(self, text: str) -> bytes:
         """Packed ids of a text. Special tokens written out in it become their own ids."""
         if len(self) > _REMEMBERED:
+            self._older = dict(self)
             self.clear()
         out = []
         for part in self._specials.split(text) if self._specials else [text]:
@@ -140,8 +150,7 @@ def encode(text: Column, vocabulary: str) -> Column:
     @F.arrow_udf("binary")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = WordBPE(spec)
-        for batch in texts:
-            yield pa.array([bpe.encode(t.as_py() or "") for t in batch], pa.binary())
+        return per_text(texts, lambda t: bpe.encode(t or ""), pa.binary())
 
     return ids(text)
 
@@ -153,7 +162,6 @@ def decode(ids: Column, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def text(packed: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = WordBPE(spec)
-        for batch in packed:
-            yield pa.array([bpe.decode(i.as_py() or b"") for i in batch], pa.string())
+        return per_text(packed, lambda i: bpe.decode(i or b""), pa.string())
 
     return text(ids)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +29,23 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def per_text(batches: Iterator[pa.Array], convert: Callable[[Any], Any], kind: pa.DataType) -> Iterator[pa.Array]:
+    """Converts every value of the batches of an Arrow function, a few hundred at a time.
+
+    A batch can hold ten thousand long texts; only one slice's results are in
+    memory at once.
+    """
+    for batch in batches:
+        for i in range(0, len(batch), 256):
+            yield pa.array([convert(x.as_py()) for x in batch.slice(i, 256)], kind)
+
+
 def word_count(text: Column) -> Column:
     """Words of a text: runs of anything but spaces, tabs and line ends. NULL counts 0."""
 
     @F.arrow_udf("long")
     def count(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # bytes.split() separates at exactly the six ASCII white-space bytes.
-        for batch in texts:
-            yield pa.array([len(t.as_py().split()) if t.is_valid else 0 for t in batch], pa.int64())
+        return per_text(texts, lambda t: len((t or b"").split()), pa.int64())
 
     return count(text.cast("binary"))
