@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents of low and of good quality that the field is fitted on, at most, and the lines of each.
-SAMPLE_DOCS, SAMPLE_LINES = (1_000, 4_000), 64
+SAMPLE_DOCS, SAMPLE_LINES = (500, 2_000), 32
 #: Documents with fewer words, or a larger share of words in repeated three-word windows, are rejected.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
 CONTENT_SHARE = 0.5
