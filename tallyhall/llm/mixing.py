@@ -177,8 +177,10 @@ def mix(
         F.expr(f"least(at + size, (block + 1) * {block})").alias("to"),
         "at",
     )
+    # The slots come from a table of a few rows, which doesn't tell the optimizer how many they are: without
+    # the hint it would broadcast them.
     placed = (
-        _slots(targets, block, shard_slots, seed).join(pieces, ["src", "block"])
+        _slots(targets, block, shard_slots, seed).hint("merge").join(pieces, ["src", "block"])
         .withColumn("words", F.expr(f"least(to, block * {block} + most) - from"))
         .where("words > 0")
         .select("shard", "pass", "doc_id", (F.col("from") - F.col("at")).alias("start"), "words")
