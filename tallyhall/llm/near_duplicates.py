@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyhall.llm.common import materialise
 
@@ -33,7 +34,7 @@ WIDTH, BANDS, ROWS = 5, 32, 4
 #: similarity of 0.75, fewer than 0.58 agree in five of a million pairs.
 AGREEMENT = 0.58
 #: Shingles in a block of a band's members, about.
-_BLOCK = 65_536
+_BLOCK = 16_384
 #: Links are checked exactly in Spark tasks that know the ids to read. Up to so
 #: many ids (16 MB) are sent to every task; more are joined by a shuffle.
 _IDS_SENT = 1_000_000
@@ -101,19 +102,19 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(sketch, schema)
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def _agreement(left: pa.Array, right: pa.Array) -> pa.Array:
     """Share of equal minima in two signatures."""
     a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(len(x), BANDS * ROWS) for x in (left, right))
     return pa.array((a == b).mean(axis=1), pa.float64())
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(T.BinaryType())
 def _full_set(text: pa.Array) -> pa.Array:
     return pa.array([shingles(t.as_py()).tobytes() for t in text], pa.binary())
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(T.BooleanType())
 def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether two full sets share at least 75% of their union."""
     out = []
@@ -142,7 +143,7 @@ def _near(left: tuple, right: tuple) -> Iterator[tuple[int, np.ndarray]]:
             yield i, near[(signatures2[near] == signatures[i]).mean(axis=1) >= AGREEMENT]
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def _with_partners(left: pa.Array, right: pa.Array) -> pa.Array:
     """Members of two blocks that are near one of the other block."""
     out = []
@@ -154,7 +155,7 @@ def _with_partners(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.int64()))
 
 
-@F.arrow_udf("array<struct<a:long,b:long>>")
+@F.arrow_udf(T.ArrayType(T.StructType().add("a", "long").add("b", "long")))
 def _links_between(left: pa.Array, right: pa.Array) -> pa.Array:
     """Links between members of two blocks that are in different groups; one for each member and group is enough."""
     out = []
@@ -190,19 +191,20 @@ def _links_apart(buckets: DataFrame, groups: DataFrame, sketched: DataFrame, doc
     placed = buckets.select("band", "doc_id", "n").join(groups, "doc_id")
     counts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("n"))
     bands = counts.groupBy("band").agg(
-        F.count(F.lit(1)).alias("groups"), F.sum("n").alias("items"), F.max(F.struct("size", "component")).alias("main")
+        F.count(F.lit(1)).alias("groups"), F.sum("n").alias("items"), F.max(F.struct("size", "component", "n")).alias("main")
     )
-    bands = bands.where("groups > 1").select("band", "items", F.col("main.component").alias("main"))
+    bands = bands.where("groups > 1").select("band", "items", "main")
+    block = lambda items: F.expr(f"cast(pmod(xxhash64(doc_id), ({items}) div {_BLOCK} + 1) as int)")
     mixed = placed.join(bands, "band").select(
         "band", "doc_id", "component", "n",
-        F.expr(f"pmod(xxhash64(doc_id), items div {_BLOCK} + 1)").alias("block"),
-        (F.col("component") != F.col("main")).alias("aside"),
+        block("items").alias("block"),
+        F.when(F.col("component") != F.col("main.component"), block("items - main.n")).alias("aside"),
     )
     mixed = materialise(mixed.join(sketched.select("doc_id", "signature"), "doc_id"), "near-copies-apart")
 
     def compared(rows: DataFrame, fields: list[str], compare: Callable[[str, str], Column]) -> DataFrame:
         members = F.collect_list(F.struct(*fields))
-        left = rows.where("aside").groupBy("band", "block").agg(members.alias("these")).drop("block")
+        left = rows.where("aside is not null").groupBy("band", "aside").agg(members.alias("these")).drop("aside")
         right = rows.groupBy("band", "block").agg(members.alias("those")).drop("block")
         return left.join(right, "band").select("band", F.explode(compare("these", "those")).alias("found"))
 

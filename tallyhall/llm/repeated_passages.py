@@ -132,14 +132,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def cleaned(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         without = Sentences().without
         for texts, repeated in batches:
-            rows = [
-                without(t.as_py(), r.values.to_numpy() if r.is_valid else np.empty(0, np.int64)) if t.is_valid else (None, 0, 0)
-                for t, r in zip(texts, repeated, strict=True)
-            ]
-            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.binary(), pa.int64(), pa.int64()))]
-            yield pa.StructArray.from_arrays(columns, ["text", "sentences", "words"])
+            for at in range(0, len(texts), 256):
+                some = zip(texts.slice(at, 256), repeated.slice(at, 256), strict=True)
+                none = np.empty(0, np.int64)
+                rows = [without(t.as_py(), r.values.to_numpy() if r.is_valid else none) if t.is_valid else (None, 0, 0) for t, r in some]
+                columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.binary(), pa.int64(), pa.int64()))]
+                yield pa.StructArray.from_arrays(columns, ["text", "sentences", "words"])
 
     joined = docs.join(later, F.col("doc_id").cast("long").eqNullSafe(F.col("__in")), "left")
+    # Called nondeterministic, the function runs once for a row whatever is done with its results.
+    cleaned = cleaned.asNondeterministic()
     new = joined.withColumn("__new", cleaned(F.col("text").cast("binary"), "__runs"))
     changed = {"text": F.col("__new.text").cast("string"), "removed_sentences": F.col("__new.sentences"), "removed_words": F.col("__new.words")}
     return new.withColumns(changed).drop("__in", "__runs", "__new")

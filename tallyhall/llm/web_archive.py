@@ -186,10 +186,10 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     both = whole.select(*columns, "block").unionByName(joined)
     out = both.withColumn("http", _payload(F.col("block")))
     revisit = F.col("type") == "revisit"
-    payload = F.when(~revisit, F.col("http.payload"))
+    payload = F.when(~revisit & F.col("block").isNotNull(), F.col("http.payload"))
     return out.select(
         *columns,
-        (revisit | (F.col("block").isNotNull() & F.col("http.payload").isNotNull())).alias("complete"),
+        F.coalesce(revisit | payload.isNotNull(), F.lit(False)).alias("complete"),
         payload.alias("payload"),
-        F.when(revisit, F.col("http.length")).otherwise(F.length("http.payload")).cast("long").alias("length"),
+        F.when(revisit, F.col("http.length")).otherwise(F.length(payload)).cast("long").alias("length"),
     )
