@@ -10,7 +10,7 @@ report at another date.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,56 +21,95 @@ from tallyhall.plans import pipeline as P
 from tallyhall.plans import quality as Q
 from tallyhall.plans import reports as R
 from tallyhall.plans import silver as S
-from tallyhall.session import scratch_path, tune
-from tallyhall.sources.tables import Bronze, read_bronze
+from tallyhall.schemas import BRONZE
+from tallyhall.session import lasting_path, scratch_path, tune
+from tallyhall.sources.tables import read_bronze, read_table, table_path
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming import sales as ST
 
 REPORT_DATE = dt.date(2025, 1, 1)
 
 
-@dataclass(frozen=True)
-class Layers:
-    """The three layers of one source folder: raw bronze, and silver and gold
-    as published Parquet tables."""
-
-    bronze: Bronze
-    silver: S.Silver
-    gold: G.Gold
+# The raw tables that each derived table is made from.
+_SOURCES = {name: (name,) for name in BRONZE} | {
+    "dim_customers": ("crm_cust_info", "erp_cust_az12", "erp_loc_a101"),
+    "dim_products": ("crm_prd_info", "erp_px_cat_g1v2"),
+    "fact_sales": tuple(BRONZE),
+    "report_customers": tuple(BRONZE),
+}
+_PUBLISHED: dict[tuple[str, ...], tuple[tuple, DataFrame]] = {}
 
 
-_LAYERS: dict[tuple[str, str, str], Layers] = {}
+def _state(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> tuple:
+    """Files, bytes and time of change of raw tables: differs once a table has been written to."""
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        summary = fs.getContentSummary(path)
+        found.append((summary.getFileCount(), summary.getLength(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(found)
 
 
-def layers(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, refresh: bool = False) -> Layers:
-    """Silver and the gold star derived from the raw tables under ``source_dir``.
-
-    They are published once per session, source folder and reporting date as
-    Parquet tables in a warehouse under the checkpoint folder (the same loads
-    :func:`load_silver` and :func:`load_gold` run), and every job reads those
-    tables, with column pruning and filter pushdown, instead of re-deriving
-    the cleaning rules and the keyed dimensions. A source folder is read as an
-    immutable extract: pass ``refresh=True`` after replacing its files.
-    """
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), str(as_of))
-    if refresh or key not in _LAYERS:
-        tune(spark)
-        wh = Warehouse(spark, scratch_path(spark, "session-warehouse"), register=False)
-        P.load_silver(spark, wh, as_of, bronze=read_bronze(spark, source_dir))
-        bronze = read_bronze(spark, source_dir, spread=False)
-        silver = P.current_silver(wh)
-        P.load_gold(spark, wh, as_of, silver=silver, with_report=False)
-        gold = G.Gold(*(wh.read("gold", t) for t in ("dim_customers", "dim_products", "fact_sales")))
-        _LAYERS[key] = Layers(bronze, silver, gold)
-    return _LAYERS[key]
+class Layers:
+    """The layers of one source folder. A table is derived, and written under
+    the checkpoint folder, when it is first asked for; later calls read what was
+    written, until one of its raw tables changes. Nothing else is derived."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of=REPORT_DATE):
+        self.spark, self.source_dir, self.as_of = spark, source_dir, as_of
+        self.bronze = _Tables(lambda name: read_table(spark, source_dir, name))
+        self.silver = _Tables(lambda name: self._published("silver", name, self._clean))
+        self.gold = _Tables(lambda name: self._published("gold", name, self._build))
+
+    def _clean(self, name: str) -> DataFrame:
+        given = {"as_of": self.as_of} if name == "erp_cust_az12" else {}
+        return getattr(S, f"silver_{name}")(getattr(self.bronze, name), **given)
+
+    def _build(self, name: str) -> DataFrame:
+        silver, gold = self.silver, self.gold
+        if name == "dim_customers":
+            return G.dim_customers(silver.crm_cust_info, silver.erp_cust_az12, silver.erp_loc_a101)
+        if name == "dim_products":
+            return G.dim_products(silver.crm_prd_info, silver.erp_px_cat_g1v2)
+        if name == "fact_sales":
+            return G.fact_sales(silver.crm_sales_details, gold.dim_products, gold.dim_customers)
+        return R.report_customers(gold.fact_sales, gold.dim_customers, self.as_of)
+
+    def _published(self, layer: str, name: str, derive: Callable[[str], DataFrame]) -> DataFrame:
+        key = (self.spark.sparkContext.applicationId, self.source_dir.rstrip("/"), str(self.as_of), layer, name)
+        state = _state(self.spark, self.source_dir, _SOURCES[name])
+        if _PUBLISHED.get(key, (None,))[0] != state:
+            df, path = derive(name), scratch_path(self.spark, f"{layer}-{name}")
+            df.write.parquet(path)
+            _PUBLISHED[key] = (state, self.spark.read.schema(df.schema).parquet(path))
+        return _PUBLISHED[key][1]
+
+
+class _Tables:
+    """Tables as attributes, each read or derived when it is used."""
+
+    def __init__(self, get: Callable[[str], DataFrame]):
+        self._get = get
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in _SOURCES:
+            raise AttributeError(name)
+        return self._get(name)
+
+
+def layers(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> Layers:
+    """The layers derived from the raw tables under ``source_dir``."""
+    tune(spark)
+    return Layers(spark, source_dir, as_of)
 
 
-def silver_layer(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> S.Silver:
+def silver_layer(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> _Tables:
     """The six silver tables derived from the raw tables."""
     return layers(spark, source_dir, as_of).silver
 
 
-def star(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> G.Gold:
+def star(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> _Tables:
     """The gold star schema derived from the raw tables."""
     return layers(spark, source_dir, as_of).gold
 
@@ -290,6 +329,17 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     return A.approx_order_value_quantiles(fact_sales(spark, source_dir))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance."""
+    silver = silver_layer(spark, source_dir)
+    return A.products_bought_together(silver.crm_sales_details, silver.crm_prd_info)
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-order month who buy again in the months after it."""
+    return A.customer_cohort_retention(fact_sales(spark, source_dir))
+
+
 # --- Reports -------------------------------------------------------------------
 
 
@@ -309,9 +359,8 @@ def customer_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def report_customers(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
-    """One KPI row per buying customer, from dated lines."""
-    g = star(spark, source_dir, as_of)
-    return R.report_customers(g.fact_sales, g.dim_customers, as_of)
+    """Publishes the customer report, one KPI row per buying customer from dated lines, and returns it."""
+    return star(spark, source_dir, as_of).report_customers
 
 
 def report_products(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -342,9 +391,9 @@ def customer_rfm_clusters(spark: SparkSession, source_dir: str, k: int = 4, as_o
 # --- Data quality ----------------------------------------------------------------
 
 
-def _bronze(spark: SparkSession, source_dir: str, spread: bool = False):
+def _bronze(spark: SparkSession, source_dir: str):
     tune(spark)
-    return read_bronze(spark, source_dir, spread)
+    return read_bronze(spark, source_dir)
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -446,22 +495,33 @@ def quality_suite(
     return findings
 
 
+def check_silver_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated or missing keys, stray spaces and bad costs that cleaning left in the silver tables."""
+    return Q.check_silver_tables(silver_layer(spark, source_dir))
+
+
+def check_birthdate_rows(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """Raw ERP customer rows born before 1924 or after ``as_of``."""
+    return Q.check_birthdate_rows(layers(spark, source_dir).bronze, as_of)
+
+
 # --- Layer loads -------------------------------------------------------------------
 
 
 def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
-    """The warehouse at ``root``, or a new one under the checkpoint folder."""
-    return Warehouse(spark, root or scratch_path(spark, "warehouse"))
+    """The warehouse at ``root``, or a new one under the checkpoint folder, which
+    leaves the catalog's table names alone."""
+    return Warehouse(spark, root or scratch_path(spark, "warehouse"), register=root is not None)
 
 
 def load_silver(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
     """Publishes the six silver tables cleaned from the raw tables."""
-    return P.load_silver(spark, _warehouse(spark, warehouse_root), as_of, bronze=_bronze(spark, source_dir, spread=True))
+    return P.load_silver(spark, _warehouse(spark, warehouse_root), as_of, bronze=_bronze(spark, source_dir))
 
 
 def load_gold(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
     """Publishes dimensions, fact and customer report built from the raw tables."""
-    silver = S.build_silver(_bronze(spark, source_dir, spread=True), as_of)
+    silver = S.build_silver(_bronze(spark, source_dir), as_of)
     return P.load_gold(spark, _warehouse(spark, warehouse_root), as_of, silver=silver)
 
 
@@ -469,7 +529,7 @@ def table_profile(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, wareh
     """Loads all three layers from the raw tables and lists every table with
     its layer and row count."""
     wh = _warehouse(spark, warehouse_root)
-    P.load_bronze_tables(spark, _bronze(spark, source_dir, spread=True), wh)
+    P.load_bronze_tables(spark, _bronze(spark, source_dir), wh)
     P.load_silver(spark, wh, as_of)
     P.load_gold(spark, wh, as_of)
     return P.table_profile(wh)
@@ -478,13 +538,19 @@ def table_profile(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, wareh
 # --- Streams -------------------------------------------------------------------------
 
 
+def _file_or_folder(path: str) -> str:
+    """``path`` as a pattern that matches it alone: a stream takes a plain path for a folder only."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_sales_to_silver(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Streams the sales-line files under ``source_dir`` into a silver sales
-    table until no file is left, then returns the table. Rerunning with the
-    same target resumes from the checkpoint beside it."""
+    table until no file is left, then returns the table. A rerun adds only the
+    files that arrived since: by default, output and progress stay in one folder
+    for each source."""
     tune(spark)
-    target = target or scratch_path(spark, "silver-sales-stream")
-    lines = ST.sales_stream(spark, source_dir, file_glob="crm_sales_details*.parquet")
+    target = target or lasting_path(spark, "silver-sales-stream", source_dir)
+    lines = ST.sales_stream(spark, _file_or_folder(table_path(source_dir, "crm_sales_details")))
     ST.start_sales_to_silver(lines, f"{target}/table", f"{target}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{target}/table")
 
@@ -493,7 +559,7 @@ def stream_monthly_sales(spark: SparkSession, source_dir: str, target: str | Non
     """Streams the sales-line files under ``source_dir`` into monthly totals
     until no file is left, then returns the newest totals."""
     tune(spark)
-    target = target or scratch_path(spark, "monthly-sales-stream")
-    lines = ST.sales_stream(spark, source_dir, file_glob="crm_sales_details*.parquet")
+    target = target or lasting_path(spark, "monthly-sales-stream", source_dir)
+    lines = ST.sales_stream(spark, _file_or_folder(table_path(source_dir, "crm_sales_details")))
     ST.start_monthly_sales(lines, f"{target}/totals", f"{target}/_checkpoint").awaitTermination()
     return ST.latest_monthly_totals(spark, f"{target}/totals")

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhall.functions.exprs import as_date
-from tallyhall.operators.joins import lookup_join
 
 
 def check_primary_key(df: DataFrame, key: str) -> DataFrame:
@@ -127,7 +126,7 @@ def check_foreign_key(child: DataFrame, key: str, parent: DataFrame, parent_key:
     """Child rows whose non-NULL ``key`` has no parent row; a NULL child key is
     not reported."""
     missing = missing_keys(child.select(key), parent.select(parent_key))
-    return lookup_join(child, missing, F.col(key) == F.col("_k"), how="left_semi")
+    return child.join(missing, F.col(key) == F.col("_k"), "left_semi")
 
 
 def check_star_integrity(
@@ -141,7 +140,7 @@ def check_star_integrity(
         missing = missing_keys(fact.select(key), dim.select(key), null_safe=True)
         flag = f"__missing_{i}"
         missing = missing.select(F.col("_k").alias(f"__key_{i}"), F.lit(True).alias(flag))
-        out = lookup_join(out, missing, F.col(key).eqNullSafe(F.col(f"__key_{i}")))
+        out = out.join(missing, F.col(key).eqNullSafe(F.col(f"__key_{i}")), "left")
         flags.append(flag)
     cond = None
     for flag in flags:

@@ -114,16 +114,17 @@ def parse_int_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 
 def repaired_sales(sales: Column, quantity: Column, price: Column) -> Column:
     """Sales amount made consistent: ``trunc(quantity * |price|)`` when the raw
-    amount is NULL, not positive, or differs from that product."""
+    amount is NULL, not positive, or differs from that product. A product beyond
+    the range of INT can't be an amount, and leaves it NULL."""
     expected = quantity.cast("double") * F.abs(price.cast("double"))
     bad = sales.isNull() | (sales <= 0) | (sales.cast("double") != expected)
-    return F.when(bad, expected.cast("int")).otherwise(sales)
+    return F.when(bad, expected.try_cast("int")).otherwise(sales)
 
 
 def repaired_price(sales: Column, quantity: Column, price: Column) -> Column:
     """Unit price made usable: raw ``sales div quantity`` when the price is NULL
     or not positive, else the price truncated to an integer."""
-    return F.when(price.isNull() | (price <= 0), idiv(sales, quantity).cast("int")).otherwise(price.cast("int"))
+    return F.when(price.isNull() | (price <= 0), idiv(sales, quantity).try_cast("int")).otherwise(price.try_cast("int"))
 
 
 def repair_sales(df: DataFrame, sales: str = "sls_sales", quantity: str = "sls_quantity", price: str = "sls_price") -> DataFrame:

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.functions.exprs import as_date, iavg, idiv, months, years
-from tallyhall.operators.joins import lookup_join
 
 
 def _desc(c: str) -> Column:
@@ -43,13 +42,13 @@ def revenue_per_product(f: DataFrame) -> DataFrame:
 def with_products(per_key: DataFrame, p: DataFrame, cols: list[str]) -> DataFrame:
     """Left-joins a per-product-key aggregate to product attributes."""
     attrs = p.select(F.col("product_key").alias("_pk"), *cols)
-    return lookup_join(per_key, attrs, F.col("product_key") == F.col("_pk"), source=p).drop("_pk")
+    return per_key.join(attrs, F.col("product_key") == F.col("_pk"), "left").drop("_pk")
 
 
 def with_customers(per_key: DataFrame, c: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
     """Joins a per-customer-key aggregate to customer attributes."""
     attrs = c.select(F.col("customer_key").alias("_ck"), *cols)
-    return lookup_join(per_key, attrs, F.col("customer_key") == F.col("_ck"), how=how, source=c).drop("_ck")
+    return per_key.join(attrs, F.col("customer_key") == F.col("_ck"), how).drop("_ck")
 
 
 # --- Exploration -----------------------------------------------------------
@@ -288,8 +287,9 @@ def product_yearly_performance(f: DataFrame, p: DataFrame) -> DataFrame:
 def rounded_percent(part: Column, whole: Column) -> Column:
     """``part / whole * 100`` rounded to two decimals, halves away from zero,
     computed exactly in integers and returned as a double."""
-    num = part.cast("long") * F.lit(10000)
-    q = F.call_function("div", num, F.nullif(whole, F.lit(0)))
+    # DECIMAL holds ten thousand times any total; the quotient is small again.
+    num, whole = part.cast("decimal(20,0)") * F.lit(10000), whole.cast("decimal(20,0)")
+    q = F.call_function("div", num, F.nullif(whole, F.lit(0).cast("decimal(20,0)")))
     r = num - q * whole
     bump = F.when(F.abs(r) * 2 >= F.abs(whole), F.signum(num) * F.signum(whole)).otherwise(F.lit(0))
     return ((q + bump.cast("long")) / F.lit(100.0)).alias("percentage")
@@ -396,3 +396,50 @@ def approx_order_value_quantiles(f: DataFrame, accuracy: int = 10000) -> DataFra
         F.col("q")[1].cast("long").alias("p90"),
         F.col("q")[2].cast("long").alias("p99"),
     ).orderBy("order_year")
+
+
+# --- Customer and basket behaviour ------------------------------------------------
+
+
+def customer_cohort_retention(f: DataFrame) -> DataFrame:
+    """For customers grouped by the month of their first order: how many buy in
+    each month after it, and for how much. NULL amounts count 0."""
+    month = F.trunc("order_date", "month")
+    monthly = (
+        f.where("order_date is not null and customer_key is not null")
+        .groupBy("customer_key", month.alias("month"))
+        .agg(F.sum(F.coalesce("sales_amount", F.lit(0))).cast("long").alias("sales"))
+    )
+    first = monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    rows = first.groupBy("cohort_month", since).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("sales").cast("long").alias("total_sales")
+    )
+    # Every customer of a cohort is active in its first month.
+    members = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month"))
+    return rows.withColumn("cohort_customers", members).select(
+        "cohort_month", "months_since", "cohort_customers", "active_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"), "total_sales",
+    )
+
+
+def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Every pair of known products that share an order, with the lift: how many
+    times as often as if they were bought independently."""
+    known = products.select(F.col("prd_key").alias("sls_prd_key")).distinct()
+    lines = sales.where("sls_ord_num is not null").select("sls_ord_num", "sls_prd_key").join(known, "sls_prd_key", "left_semi")
+    # Orders hold few products, so the pairs of one order are made from its set, without a join.
+    baskets = lines.groupBy("sls_ord_num").agg(F.sort_array(F.collect_set("sls_prd_key")).alias("items"))
+    singles = baskets.select(F.explode("items").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    rest = lambda i: F.slice("items", i + 2, F.size("items"))
+    pairs = F.flatten(F.transform("items", lambda a, i: F.transform(rest(i), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
+    together = baskets.select(F.explode(pairs).alias("p")).groupBy("p.product_a", "p.product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    total = baskets.agg(F.count(F.lit(1)).alias("n"))
+    return (
+        together.join(singles.toDF("product_a", "orders_a"), "product_a").join(singles.toDF("product_b", "orders_b"), "product_b")
+        .join(F.broadcast(total))  # one row
+        .select(
+            "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+            (F.col("orders_together").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
+        )
+    )

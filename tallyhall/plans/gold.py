@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhall.operators.joins import lookup_join
 from tallyhall.operators.keys import dense_key
 from tallyhall.plans.silver import Silver
 
@@ -44,9 +43,12 @@ def customer_rows(cust: DataFrame, erp_cust: DataFrame, erp_loc: DataFrame) -> D
     customer number; a repeated ERP id multiplies rows."""
     details = erp_cust.select(F.col("cid").alias("_az_cid"), "bdate", "gen")
     places = erp_loc.select(F.col("cid").alias("_loc_cid"), "cntry")
-    joined = cust.join(details, F.col("cst_key") == F.col("_az_cid"), "left").join(
+    # Customers without a number match nothing; joined, they would all meet in one task.
+    numbered, others = cust.where("cst_key is not null"), cust.where("cst_key is null")
+    joined = numbered.join(details, F.col("cst_key") == F.col("_az_cid"), "left").join(
         places, F.col("cst_key") == F.col("_loc_cid"), "left"
     )
+    joined = joined.unionByName(others, allowMissingColumns=True)
     return joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -69,7 +71,7 @@ def product_rows(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Current product versions with their category; a repeated category id
     multiplies rows, a missing one leaves the category fields NULL."""
     cats = cat.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
-    joined = lookup_join(current_versions(prd), cats, F.col("cat_id") == F.col("_cat_id"))
+    joined = current_versions(prd).join(cats, F.col("cat_id") == F.col("_cat_id"), "left")
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -95,8 +97,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     and an unmatched line once with a NULL key."""
     product_map = products.select(F.col("product_number").alias("_pn"), "product_key")
     customer_map = customers.select(F.col("customer_id").alias("_cid"), "customer_key")
-    keyed = lookup_join(sales, product_map, F.col("sls_prd_key") == F.col("_pn"), source=products)
-    keyed = lookup_join(keyed, customer_map, F.col("sls_cust_id") == F.col("_cid"), source=customers)
+    keyed = sales.join(product_map, F.col("sls_prd_key") == F.col("_pn"), "left")
+    keyed = keyed.join(customer_map, F.col("sls_cust_id") == F.col("_cid"), "left")
     return keyed.select(
         F.col("sls_ord_num").alias("order_num"),
         "product_key",
@@ -114,7 +116,7 @@ def sales_in_category(f: DataFrame, p: DataFrame, category: str = "Components")
     """Fact rows whose product is in ``category`` (exact match), never
     multiplied by the dimension."""
     keys = p.filter(F.col("category") == F.lit(category)).select(F.col("product_key").alias("_pk")).distinct()
-    return lookup_join(f, keys, F.col("product_key") == F.col("_pk"), how="left_semi")
+    return f.join(keys, F.col("product_key") == F.col("_pk"), "left_semi")
 
 
 @dataclass(frozen=True)

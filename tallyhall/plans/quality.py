@@ -75,6 +75,28 @@ def check_whitespace(bronze: Bronze) -> DataFrame:
     )
 
 
+def check_silver_tables(silver: Silver) -> DataFrame:
+    """Findings left in the cleaned tables: ``(check_name, table_name,
+    column_name, value, row_count)``. Keys are NULL or repeated, text has a space
+    at either end, a product cost is NULL or negative."""
+    found = []
+    for table, key in (("crm_cust_info", "cst_id"), ("crm_prd_info", "prd_id")):
+        bad = C.check_primary_key(getattr(silver, table), key).select(F.col("key_value").cast("string").alias("value"), "row_count")
+        found.append(_tagged(bad, check_name="primary_key", table_name=table, column_name=key))
+    for table, cols in (("crm_cust_info", ["cst_key"]), ("crm_prd_info", ["prd_nm"]), ("erp_px_cat_g1v2", ["cat", "subcat", "maintenance"])):
+        found.append(_tagged(C.check_whitespace(getattr(silver, table), cols), check_name="whitespace", table_name=table))
+    costs = C.profile_domain(C.check_non_negative(silver.crm_prd_info, "prd_cost"), "prd_cost")
+    costs = costs.withColumn("value", F.col("value").cast("string"))
+    found.append(_tagged(costs, check_name="cost", table_name="crm_prd_info", column_name="prd_cost"))
+    return _union(found).select("check_name", "table_name", "column_name", "value", "row_count")
+
+
+def check_birthdate_rows(bronze: Bronze, as_of: dt.date) -> DataFrame:
+    """Raw ERP customer rows whose birthdate is before 1924 or after ``as_of``, unchanged."""
+    outside = (F.col("bdate") < F.lit(OLDEST_BIRTHDATE)) | (F.col("bdate") > F.lit(as_of))
+    return bronze.erp_cust_az12.where(outside).select("cid", "bdate", "gen")
+
+
 def profile_domains(silver: Silver) -> DataFrame:
     """Distinct values of the coded silver columns with their row counts."""
     return _union(

@@ -8,6 +8,7 @@ session without one gets a scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -60,3 +61,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run of a job."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/tallyhall/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_path(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder where a job on ``source`` keeps its output and progress from
+    run to run: always the same under ``spark.checkpoint.dir``, or for the
+    session's duration where that is unset."""
+    base = (spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/")
+    return f"{base}/tallyhall/{purpose}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -147,20 +147,3 @@ def test_single_partition_exchanges_only_above_aggregates_or_limits(star):
                 below = " ".join(_descendants(lines, i))
                 assert "HashAggregate" in below or "Limit" in below or "TakeOrdered" in below, name
     assert seen  # the running totals and the top-k rank do use one
-
-
-def test_lookup_is_broadcast_only_within_its_proven_bound(spark):
-    from tallyhall.operators.joins import lookup_join
-
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k2")
-    # leave the decision to lookup_join alone, not to Spark's size estimates
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        with_bound = plan_of(lookup_join(facts, small, facts.k == small.k2, max_broadcast_rows=10))
-        without = plan_of(lookup_join(facts, small, facts.k == small.k2, max_broadcast_rows=9))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert "BroadcastHashJoin" in with_bound
-    assert "BroadcastHashJoin" not in without
