@@ -12,8 +12,18 @@ from pyspark.sql import functions as F
 from tallyhall.session import scratch_path
 
 
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``folder``."""
+    """The Parquet table ``name`` of ``folder``.
+
+    Batches that go to Python workers are cut to a tenth of Spark's default of
+    10,000 rows, unless the session has another value: rows here hold whole
+    documents, and memory goes with the size of a batch.
+    """
+    if spark.conf.get(_BATCH) == "10000":
+        spark.conf.set(_BATCH, "1000")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
