@@ -131,7 +131,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select(
         F.concat(F.lit("urn:page:"), F.col("page_id").cast("string")).alias("record_id"),
         F.col("url").alias("uri"), F.col("page_id").alias("preference"), F.col("html").cast("binary").alias("payload"),
-    )
+    )
     archives = scratch_path(spark, "web-archives")
     web_archive.write(pages, archives)
     page = lambda uri: F.substring_index(uri, ":", -1).cast("long")

@@ -35,7 +35,7 @@ _KINDS = np.stack([
     np.isin(np.arange(256), range(48, 58)),
     np.isin(np.arange(256), list(b"!?")),
     np.isin(np.arange(256), list(b"/\\{}[]()=_;:\"@")),
-]).astype(np.float64)
+]).astype(np.float64)
 _FEATURES = 2 * len(_KINDS) + 7
 
 

@@ -111,7 +111,7 @@ _FIELDS = {
     "record_id": "WARC-Record-ID", "type": "WARC-Type", "uri": "WARC-Target-URI", "digest": "WARC-Payload-Digest",
     "refers_to": "WARC-Refers-To", "origin": "WARC-Segment-Origin-ID", "segment": "WARC-Segment-Number",
     "total": "WARC-Segment-Total-Length",
-}
+}
 
 
 def parse(archive: bytes) -> Iterator[dict]:

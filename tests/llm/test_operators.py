@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyhall.llm import (
     bpe, chat_format, jobs, line_quality, mixing, near_duplicates, repeated_passages, topk_search, toxicity, url_filter,
     web_archive,
-)
+)
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 DOCS = "doc_id long, text string, source string"
@@ -216,7 +216,7 @@ def test_chats_of_all_layouts_read_back(spark):
         {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": tricky}]},
         {"prompt": "q", "response": tricky}, {"system": "s", "prompt": "q", "response": "a"},
         {"instruction": "do", "input": "this", "output": "done"}, {"messages": []}, {"other": 1},
-    ]
+    ]
     rows = [(i, json.dumps(r)) for i, r in enumerate(records)] + [(7, None), (8, "{broken")]
     made = spark.createDataFrame(rows, "id int, record string").select("id", chat_format.format_chats(F.col("record")).alias("m"))
     got = made.select("id", "m.*", chat_format.read_chats(F.col("m.text"), F.col("m.learned")).alias("back")).orderBy("id").collect()
@@ -261,7 +261,7 @@ def test_url_parts_and_rules(spark):
     assert got[4:] == [
         ("www.example.com", "/en/a", "www.example.com/en/", "allow"), ("x.net", "", None, "allow"), ("a.net", "/es/://b/", "net/es/", "block"),
         ("example.com", "/en/", "example.com/en/", "block"), ("badexample.com", "/en/", "com/", "allow"),
-    ]
+    ]
 
 
 def test_mined_url_rules(spark):
@@ -276,5 +276,5 @@ def test_jobs_run_on_odd_tables(spark):
     for job in (
         jobs.nearest_vectors, jobs.quality_verdicts, jobs.toxicity_scores, jobs.near_duplicate_groups, jobs.unrepeated_documents,
         jobs.mixed_sources, jobs.token_digests, jobs.archived_pages, jobs.url_verdicts,
-    ):
+    ):
         assert job(spark, folder("odd")).count() > 0, job.__name__
