@@ -28,6 +28,7 @@ from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming import sales as ST
 
 REPORT_DATE = dt.date(2025, 1, 1)
+FORECAST_FROM = dt.date(2024, 1, 1)  # the last year on record, so that forecasts can be compared with it
 
 
 # The raw tables that each derived table is made from.
@@ -340,6 +341,18 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return A.customer_cohort_retention(fact_sales(spark, source_dir))
 
 
+def product_margin_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gross margin per product and year at the cost in force on each order date."""
+    silver = silver_layer(spark, source_dir)
+    return A.product_margin_by_year(silver.crm_sales_details, silver.crm_prd_info)
+
+
+def forecast_category_sales(spark: SparkSession, source_dir: str, cutoff=FORECAST_FROM, horizon: int = 12) -> DataFrame:
+    """Monthly sales per category forecast from the history before ``cutoff``, beside what was sold."""
+    g = star(spark, source_dir)
+    return A.forecast_category_sales(g.fact_sales, g.dim_products, cutoff, horizon)
+
+
 # --- Reports -------------------------------------------------------------------
 
 
@@ -505,6 +518,15 @@ def check_birthdate_rows(spark: SparkSession, source_dir: str, as_of=REPORT_DATE
     return Q.check_birthdate_rows(layers(spark, source_dir).bronze, as_of)
 
 
+def quarantine_sales(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Writes accepted and held-back raw sales lines to two tables under ``path``
+    (by default a new folder under the checkpoint folder); returns the lines held
+    back, with their reasons."""
+    lay = layers(spark, source_dir)
+    silver, path = lay.silver, path or scratch_path(spark, "sales-quarantine")
+    return Q.quarantine_sales(lay.bronze.crm_sales_details, silver.crm_cust_info, silver.crm_prd_info, path)[1]
+
+
 # --- Layer loads -------------------------------------------------------------------
 
 
@@ -520,9 +542,8 @@ def load_silver(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehou
 
 
 def load_gold(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
-    """Publishes dimensions, fact and customer report built from the raw tables."""
-    silver = S.build_silver(_bronze(spark, source_dir), as_of)
-    return P.load_gold(spark, _warehouse(spark, warehouse_root), as_of, silver=silver)
+    """Publishes dimensions, fact and customer report built from the silver tables."""
+    return P.load_gold(spark, _warehouse(spark, warehouse_root), as_of, silver=silver_layer(spark, source_dir, as_of))
 
 
 def table_profile(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:

@@ -155,9 +155,9 @@ def null_future_dates(df: DataFrame, col: str, as_of: str | dt.date | None = Non
     return df.withColumn(col, F.when(F.col(col) <= as_date(as_of), F.col(col)))
 
 
-def stamp_load_time(df: DataFrame, loaded_at: dt.datetime, col: str = "dwh_create_date") -> DataFrame:
-    """Adds the load timestamp, the same literal on every row."""
-    return df.withColumn(col, F.lit(loaded_at).cast("timestamp_ntz"))
+def stamp_load_time(df: DataFrame, loaded_at: dt.datetime | None = None, col: str = "dwh_create_date") -> DataFrame:
+    """Adds the load timestamp (by default now), the same literal on every row."""
+    return df.withColumn(col, F.lit(loaded_at or dt.datetime.now()).cast("timestamp_ntz"))
 
 
 def conform(df: DataFrame, schema) -> DataFrame:

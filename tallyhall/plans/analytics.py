@@ -91,15 +91,24 @@ def customer_age_bounds(c: DataFrame, as_of: str | dt.date | None = None) -> Dat
 
 
 def fact_measures(f: DataFrame) -> DataFrame:
-    """One row of fact totals from a single scan of the fact."""
-    return f.agg(
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        iavg("sales_amount").cast("long").alias("avg_selling_price"),
-        F.count("order_num").alias("total_order_lines"),
-        F.count_distinct("order_num").alias("total_orders"),
-        F.count_distinct("customer_key").alias("ordering_customers"),
+    """One row of fact totals. Lines are summed per order first, and customers
+    counted from their own column, so that no line is copied for the two
+    distinct counts."""
+    orders = f.groupBy("order_num").agg(
+        F.sum("sales_amount").alias("sales"),
+        F.count("sales_amount").alias("priced"),
+        F.sum("quantity").alias("items"),
+        F.count("order_num").alias("lines"),
+    )
+    customers = f.select("customer_key").distinct().agg(F.count("customer_key"))
+    totals = orders.agg(
+        F.sum("sales").cast("long").alias("total_sales"),
+        F.sum("items").cast("long").alias("total_quantity"),
+        idiv(F.sum("sales"), F.sum("priced")).cast("long").alias("avg_selling_price"),
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("total_order_lines"),
+        F.count("order_num").alias("total_orders"),
     )
+    return totals.withColumn("ordering_customers", customers.scalar())
 
 
 def key_metrics(f: DataFrame, p: DataFrame, c: DataFrame) -> DataFrame:
@@ -443,3 +452,80 @@ def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame
             (F.col("orders_together").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"),
         )
     )
+
+
+def product_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Gross margin per product and year, each sale valued at the cost of the
+    product version in force on its order date: the latest one begun by then.
+    Lines without such a version, amount or quantity are only counted.
+
+    Lines of one product and day share their cost, so they are added up before
+    they meet the versions, whose periods don't overlap."""
+    periods = (
+        products.where("prd_start_dt is not null")
+        .groupBy("prd_key", F.col("prd_start_dt").alias("since"))
+        .agg(F.max(F.struct("prd_id", "prd_cost"))["prd_cost"].cast("long").alias("cost"))
+        .withColumn("until", F.lead("since").over(Window.partitionBy("prd_key").orderBy("since")))
+    )
+    complete = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    days = sales.where("sls_order_dt is not null").groupBy("sls_prd_key", "sls_order_dt").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(complete, 1)).alias("complete"),
+        F.sum(F.when(complete, F.col("sls_quantity"))).alias("quantity"),
+        F.sum(F.when(complete, F.col("sls_sales"))).alias("sales"),
+    )
+    in_force = (F.col("sls_order_dt") >= F.col("since")) & (F.col("until").isNull() | (F.col("sls_order_dt") < F.col("until")))
+    valued = days.join(periods, (F.col("sls_prd_key") == F.col("prd_key")) & in_force, "left")
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("since").isNotNull(), amount)), F.lit(0)).cast("long")
+
+    out = valued.groupBy(F.year("sls_order_dt").alias("order_year"), F.col("sls_prd_key").alias("product_number")).agg(
+        total(F.col("quantity")).alias("total_quantity"),
+        total(F.col("sales")).alias("total_sales"),
+        total(F.col("quantity") * F.col("cost")).alias("total_cost"),
+        (F.sum("lines") - total(F.col("complete"))).alias("unvalued_lines"),
+    )
+    margin = (F.col("total_sales") - F.col("total_cost")).alias("gross_margin")
+    return out.select("order_year", "product_number", "total_quantity", "total_sales", "total_cost", margin, "unvalued_lines")
+
+
+def forecast_category_sales(f: DataFrame, p: DataFrame, cutoff: dt.date, horizon: int = 12) -> DataFrame:
+    """Monthly sales of every category forecast from the lines before ``cutoff``
+    (the first day of a month), beside what was then sold.
+
+    A category's sales of the last year are spread over the months as all sales
+    were in the last two years, and grow as all sales did between these years.
+    Categories share season and growth because a small one's own are mostly
+    noise."""
+    start = F.lit(cutoff)
+    per_key = _dated(f).groupBy("product_key", F.trunc("order_date", "month").alias("month")).agg(F.sum("sales_amount").alias("sales"))
+    monthly = with_products(per_key, p, ["category"]).groupBy("category", "month").agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"))
+    # Whole years between the month and the cutoff: 0 for the last year, negative from the cutoff on.
+    ahead = F.months_between(start, "month").cast("int")
+    monthly = monthly.withColumn("age", F.floor((ahead - 1) / 12))
+    history = monthly.where(F.col("month") < start)
+
+    def in_year(age: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("age") == age, F.col("sales"))), F.lit(0)).cast("double")
+
+    levels = history.groupBy(F.col("category").alias("_category")).agg(in_year(0).alias("level"))
+    seasons = history.groupBy(F.month("month").alias("_month")).agg(in_year(0).alias("last"), in_year(1).alias("before"))
+    every = Window.partitionBy()  # twelve rows
+    last, before = F.sum("last").over(every), F.sum("before").over(every)
+    growth = F.when((last > 0) & (before > 0), last / before).otherwise(1.0)
+    share = F.try_divide(F.col("last") + F.col("before") * growth, last + before * growth)
+    seasons = seasons.select("_month", (share * growth).alias("factor"))
+    months = F.sequence(start, F.add_months(start, horizon - 1), F.expr("interval 1 month"))
+    wanted = levels.select("_category", "level", F.explode(months).alias("forecast_month"))
+    sold = monthly.where(F.col("month") >= start).select("category", "month", "sales")
+    return (
+        wanted.join(seasons, F.month("forecast_month") == F.col("_month"), "left")
+        .join(sold, F.col("_category").eqNullSafe(F.col("category")) & (F.col("forecast_month") == F.col("month")), "left")
+        .select(
+            F.col("_category").alias("category"),
+            "forecast_month",
+            F.greatest(F.lit(0.0), F.coalesce(F.col("level") * F.col("factor"), F.lit(0.0))).alias("forecast_sales"),
+            F.coalesce("sales", F.lit(0)).cast("long").alias("actual_sales"),
+        )
+    )

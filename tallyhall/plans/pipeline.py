@@ -10,18 +10,19 @@ leaves the previous versions current.
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.operators.cleanse import keep_latest
 from tallyhall.plans import gold as G
 from tallyhall.plans import reports as R
 from tallyhall.plans import silver as S
 from tallyhall.schemas import BRONZE, FEED_FILE, FEED_SYSTEM, SILVER
-from tallyhall.session import tune
+from tallyhall.session import scratch_path, tune
 from tallyhall.sources.feeds import checked_feed, raise_if_malformed, read_feed
 from tallyhall.sources.tables import Bronze
-from tallyhall.sources.warehouse import Warehouse
+from tallyhall.sources.warehouse import LAYERS, Warehouse, new_run_id
 
 RESULT_SCHEMA = "table_name string, row_count bigint"
 
@@ -36,11 +37,6 @@ def _result(spark: SparkSession, rows: list[tuple[str, int, float]]) -> DataFram
     return spark.createDataFrame([(name, n) for name, n, _ in rows], RESULT_SCHEMA)
 
 
-def bronze_table(spark: SparkSession, feed_root: str, table: str) -> DataFrame:
-    """One feed read and validated with its declared bronze schema."""
-    return read_feed(spark, feed_path(feed_root, table), BRONZE[table], table)
-
-
 def load_bronze(spark: SparkSession, feed_root: str, warehouse: Warehouse) -> DataFrame:
     """Ingests the six feeds into new bronze versions, CRM then ERP, validating
     every line while writing."""
@@ -65,11 +61,13 @@ def load_bronze_tables(spark: SparkSession, bronze: Bronze, warehouse: Warehouse
 
 
 def current_bronze(warehouse: Warehouse) -> Bronze:
-    return Bronze(**{name: warehouse.read("bronze", name) for name in BRONZE})
+    tables = warehouse.read_layer("bronze")
+    return Bronze(**{name: tables[name] for name in BRONZE})
 
 
 def current_silver(warehouse: Warehouse) -> S.Silver:
-    return S.Silver(**{name: warehouse.read("silver", name) for name in SILVER})
+    tables = warehouse.read_layer("silver")
+    return S.Silver(**{name: tables[name] for name in SILVER})
 
 
 def load_silver(
@@ -112,15 +110,22 @@ def load_gold(
 def warehouse_refresh(spark: SparkSession, feed_root: str, warehouse: Warehouse, as_of=None) -> DataFrame:
     """Runs the bronze, silver and gold loads in order. Each layer switches to
     its new versions atomically, so a rerun, or a restart after a stop, leaves
-    every layer at a complete version. Returns ``(layer, table_name,
-    row_count)`` for the tables loaded."""
-    frames = []
+    every layer at a complete version. The audit table gets a row for the run
+    beside those of its tables. Returns ``(layer, table_name, row_count)`` for
+    the tables loaded."""
+    run_id, started, frames = new_run_id(), time.monotonic(), []
     for layer, run in [
         ("bronze", lambda: load_bronze(spark, feed_root, warehouse)),
         ("silver", lambda: load_silver(spark, warehouse, as_of)),
         ("gold", lambda: load_gold(spark, warehouse, as_of)),
     ]:
-        frames.append(run().select(F.lit(layer).alias("layer"), "table_name", "row_count"))
+        try:
+            loaded = run()
+        except Exception as exc:
+            warehouse.log_run(run_id, time.monotonic() - started, f"{layer}: {exc}")
+            raise
+        frames.append(loaded.select(F.lit(layer).alias("layer"), "table_name", "row_count"))
+    warehouse.log_run(run_id, time.monotonic() - started)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -132,10 +137,11 @@ def table_profile(warehouse: Warehouse) -> DataFrame:
     by one Spark job over all tables."""
     spark = warehouse.spark
     counts = [
-        warehouse.read(layer, table).agg(F.count(F.lit(1)).alias("row_count")).select(
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count"
         )
-        for layer, table in warehouse.tables()
+        for layer in LAYERS
+        for table, df in sorted(warehouse.read_layer(layer).items())
     ]
     if not counts:
         return spark.createDataFrame([], "layer string, table_name string, row_count bigint")
@@ -145,31 +151,67 @@ def table_profile(warehouse: Warehouse) -> DataFrame:
     return out
 
 
-def upsert_customers(current: DataFrame, batch: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
-    """Applies a batch of raw CRM customer rows to a silver customer table,
-    keeping the newest row per customer id (on equal dates the batch wins).
+# Customers are laid out by ranges of ids, sales lines by months.
+IDS_PER_PART = 1_000_000
 
-    Only ids present in the batch are resolved with a window; every other
-    current row passes through untouched, so the shuffle is batch-sized.
-    """
-    cleaned = S.silver_crm_cust_info(batch, loaded_at)
-    ids = cleaned.select(F.col("cst_id").alias("_id")).distinct()
-    untouched = current.join(ids, F.col("cst_id") == F.col("_id"), "left_anti")
-    touched = current.join(ids, F.col("cst_id") == F.col("_id"), "left_semi")
-    contenders = touched.withColumn("_from_batch", F.lit(1)).unionByName(cleaned.withColumn("_from_batch", F.lit(0)))
-    newest = keep_latest(contenders, ["cst_id"], "cst_create_date", tiebreak=["_from_batch"]).drop("_from_batch")
-    return untouched.unionByName(newest)
 
+def customer_part(ids_per_part: int = IDS_PER_PART) -> Column:
+    return F.concat(F.lit("id"), F.floor(F.col("cst_id") / ids_per_part).cast("string"))
 
-def upsert_silver_customers(
-    spark: SparkSession, warehouse: Warehouse, batch: DataFrame, loaded_at: dt.datetime | None = None
-) -> DataFrame:
-    """Applies a batch to the silver customer table and publishes the result
-    as its new version."""
-    merged = upsert_customers(warehouse.read("silver", "crm_cust_info"), batch, loaded_at)
-    return _result(spark, warehouse.publish("silver", {"crm_cust_info": merged}))
+
+def sales_part() -> Column:
+    return F.concat(F.lit("m"), F.coalesce(F.date_format("sls_order_dt", "yyyy-MM"), F.lit("none")))
 
 
-def published(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
-    """The current versions of a layer's tables by name."""
-    return {table: warehouse.read(layer, table) for _, table in warehouse.tables(layer)}
+def upsert_silver_customers(
+    spark: SparkSession,
+    warehouse: Warehouse,
+    batch: DataFrame,
+    loaded_at: dt.datetime | None = None,
+    ids_per_part: int = IDS_PER_PART,
+) -> int:
+    """Applies a batch of raw CRM customer rows to the silver customer table and
+    returns how many customers changed.
+
+    The kept row of a customer is chosen among all raw rows seen so far, by the
+    rule of a full clean, so the batch's new rows are also added to the bronze
+    table. Only id ranges with a changed customer are written again; a customer
+    whose kept row stays the same keeps its load time, and a batch that was
+    applied before changes nothing. Rows without an id are ignored."""
+    batch = batch.select(*BRONZE["crm_cust_info"].names).where("cst_id is not null")
+    seen = warehouse.read("bronze", "crm_cust_info").join(batch.select("cst_id").distinct(), "cst_id", "left_semi")
+    path = scratch_path(spark, "customer-batch")
+    batch.exceptAll(seen.select(*batch.columns)).write.parquet(f"{path}/new")
+    new = spark.read.schema(batch.schema).parquet(f"{path}/new")
+    kept = S.silver_crm_cust_info(seen.unionByName(new), loaded_at)
+    now = warehouse.read("silver", "crm_cust_info").alias("now")
+    same = [F.col(f"kept.{c}").eqNullSafe(F.col(f"now.{c}")) for c in kept.columns if c not in ("cst_id", "dwh_create_date")]
+    kept.alias("kept").join(now, [F.col("kept.cst_id") == F.col("now.cst_id"), *same], "left_anti").write.parquet(f"{path}/changed")
+    changed = spark.read.schema(kept.schema).parquet(f"{path}/changed")
+
+    if not new.isEmpty():
+        warehouse.append("bronze", "crm_cust_info", new)
+    part = customer_part(ids_per_part)
+    parts = [r["part"] for r in changed.select(part.alias("part")).distinct().collect()]  # one short text per id range
+    if parts:
+        warehouse.replace_parts(
+            "silver", "crm_cust_info", part, parts,
+            lambda old: old.join(changed, "cst_id", "left_anti").unionByName(changed),
+        )
+    return changed.count()
+
+
+def replace_sales_month(
+    warehouse: Warehouse, month: dt.date, correction: DataFrame, loaded_at: dt.datetime | None = None
+) -> None:
+    """Replaces the silver sales lines ordered in ``month`` (any day of it) by a
+    corrected delivery of raw lines; other months and undated lines stay as
+    they are. A correction with a line outside the month is refused."""
+    lines = S.silver_crm_sales_details(correction, loaded_at)
+    inside = F.coalesce(F.trunc("sls_order_dt", "month") == F.lit(month.replace(day=1)), F.lit(False))
+    if not lines.where(~inside).isEmpty():
+        raise ValueError(f"The correction for {month:%Y-%m} has lines that were not ordered in that month")
+    warehouse.replace_parts(
+        "silver", "crm_sales_details", sales_part(), [f"m{month:%Y-%m}"],
+        lambda old: old.where(~inside).unionByName(lines),
+    )

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyhall.functions.exprs import decode
 from tallyhall.operators import checks as C
-from tallyhall.operators.cleanse import country_name, next_start_minus_one, repaired_price, repaired_sales
+from tallyhall.operators.cleanse import (
+    country_name,
+    next_start_minus_one,
+    parse_int_dates,
+    repair_sales,
+    repaired_price,
+    repaired_sales,
+)
 from tallyhall.plans.gold import Gold
 from tallyhall.plans.silver import ERP_GENDER, Silver
 from tallyhall.sources.tables import Bronze
@@ -302,3 +309,39 @@ def write_findings(findings: DataFrame, path: str) -> None:
     findings.withColumn("checked_at", F.current_timestamp().cast("timestamp_ntz")).coalesce(1).write.mode(
         "append"
     ).parquet(path)
+
+
+def judged_sales(raw: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Raw sales lines with the ``reasons`` to hold them back, none for a good
+    line. A line is judged by its cleaned values: it needs an order date, not
+    after the other dates; positive amounts that agree; and a customer and a
+    current product that exist."""
+    known_customers = customers.select(F.col("cst_id").alias("_customer")).distinct()
+    known_products = products.where("prd_end_dt is null").select(F.col("prd_key").alias("_product")).distinct()
+    whole = raw.withColumn("raw", F.struct(*raw.columns))
+    cleaned = repair_sales(parse_int_dates(whole, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]))
+    lines = cleaned.join(known_customers, F.col("sls_cust_id") == F.col("_customer"), "left").join(
+        known_products, F.col("sls_prd_key") == F.col("_product"), "left"
+    )
+    amounts = [F.col(c).cast("long") for c in ("sls_sales", "sls_quantity", "sls_price")]
+    sound = (F.least(*amounts) > 0) & (amounts[0] == amounts[1] * amounts[2])
+    for amount in amounts:
+        sound = sound & amount.isNotNull()
+    reasons = {
+        "order_date": F.col("sls_order_dt").isNull(),
+        "date_order": (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt")),
+        "amounts": ~F.coalesce(sound, F.lit(False)),
+        "customer": F.col("_customer").isNull(),
+        "product": F.col("_product").isNull(),
+    }
+    found = F.array_compact(F.array(*[F.when(wrong, F.lit(reason)) for reason, wrong in reasons.items()]))
+    return lines.select("raw.*", found.alias("reasons"))
+
+
+def quarantine_sales(raw: DataFrame, customers: DataFrame, products: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Splits raw sales lines into two tables under ``path``, ``held=false`` and
+    ``held=true``, in one pass, and returns the accepted and the held lines."""
+    judged = judged_sales(raw, customers, products)
+    judged.withColumn("held", F.size("reasons") > 0).write.partitionBy("held").parquet(path)
+    written = raw.sparkSession.read.schema(judged.withColumn("held", F.lit(True)).schema).parquet(path)
+    return written.where("not held").select(*raw.columns), written.where("held").drop("held")

@@ -41,18 +41,6 @@ def customer_segment(lifespan: Column, total: Column, min_months: int = SEGMENT_
     )
 
 
-def report_segment(lifespan: Column, total: Column, min_months: int = SEGMENT_MONTHS, spend: int = SEGMENT_SPEND) -> Column:
-    """Segment as the customer report states it: VIP with enough months and
-    more than ``spend``; Regular with enough months otherwise (a NULL total
-    included); else New."""
-    long_enough = lifespan >= min_months
-    return (
-        F.when(long_enough & (total > spend), F.lit("VIP"))
-        .when(long_enough, F.lit("Regular"))
-        .otherwise(F.lit("New"))
-    )
-
-
 def age_group(age: Column) -> Column:
     """Age band; a NULL age lands in the top band."""
     return (
@@ -100,22 +88,32 @@ def customer_segment_counts(f: DataFrame, min_months: int = SEGMENT_MONTHS, spen
     ).agg(F.count("customer_key").alias("total_customers"))
 
 
+def _sales_per(f: DataFrame, key: str, other: str, others: str) -> DataFrame:
+    """Totals, first and last date, distinct orders and distinct ``other`` keys
+    per ``key``. Each distinct count has its own narrow aggregate: two in one
+    would copy every line once for each of them before the shuffle."""
+    orders = f.groupBy(key, "order_num").agg(
+        F.sum("sales_amount").alias("sales"),
+        F.sum("quantity").alias("items"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+    )
+    totals = orders.groupBy(key).agg(
+        F.count("order_num").alias("total_orders"),
+        F.sum("sales").cast("long").alias("total_sales"),
+        F.sum("items").cast("long").alias("total_quantity"),
+        F.min("first_date").alias("first_order"),
+        F.max("last_date").alias("last_order"),
+    )
+    counts = f.select(F.col(key).alias("_key"), other).distinct().groupBy("_key").agg(F.count(other).alias(others))
+    return totals.join(counts, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+
+
 def report_customers(f: DataFrame, c: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """One KPI row per buying customer, from dated lines; unmatched lines form
     one row with a NULL key."""
     ref = as_date(as_of)
-    per_key = (
-        f.filter(F.col("order_date").isNotNull())
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_num").alias("total_orders"),
-            F.sum("sales_amount").cast("long").alias("total_sales"),
-            F.sum("quantity").cast("long").alias("total_quantity"),
-            F.count_distinct("product_key").alias("total_products"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-        )
-    )
+    per_key = _sales_per(f.filter(F.col("order_date").isNotNull()), "customer_key", "product_key", "total_products")
     r = with_customers(per_key, c, ["customer_number", "first_name", "last_name", "birthdate"])
     age = years("birthdate", ref).cast("int")
     lifespan = months("first_order", "last_order").cast("int")
@@ -125,7 +123,7 @@ def report_customers(f: DataFrame, c: DataFrame, as_of: str | dt.date | None = N
         concat_names("first_name", "last_name").alias("customer_name"),
         age.alias("age"),
         age_group(age).alias("age_group"),
-        report_segment(lifespan, F.col("total_sales")).alias("customer_segment"),
+        customer_segment(lifespan, F.col("total_sales")).alias("customer_segment"),
         months("last_order", ref).cast("int").alias("recency"),
         "total_orders",
         "total_sales",
@@ -146,14 +144,7 @@ def report_products(f: DataFrame, p: DataFrame, as_of: str | dt.date | None = No
     """One KPI row per sold product key, from all lines; unmatched lines form
     one all-NULL row."""
     ref = as_date(as_of)
-    per_key = f.groupBy("product_key").agg(
-        F.sum("sales_amount").cast("long").alias("total_sales"),
-        F.count_distinct("order_num").alias("total_orders"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        F.count_distinct("customer_key").alias("total_customers"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-    )
+    per_key = _sales_per(f, "product_key", "customer_key", "total_customers")
     r = with_products(per_key, p, ["product_id", "product_name", "category", "subcategory"])
     lifespan = months("first_order", "last_order").cast("int")
     return r.select(

@@ -41,7 +41,7 @@ report_customers AS (
                 WHEN age BETWEEN 30 AND 39 THEN '30-39' WHEN age BETWEEN 40 AND 49 THEN '40-49'
                 ELSE '50 or Above' END AS age_group,
            CASE WHEN lifespan >= 12 AND total_sales > 5000 THEN 'VIP'
-                WHEN lifespan >= 12 THEN 'Regular' ELSE 'New' END AS customer_segment,
+                WHEN lifespan >= 12 AND total_sales <= 5000 THEN 'Regular' ELSE 'New' END AS customer_segment,
            CAST(12 * (2025 - year(last_order)) + 1 - month(last_order) AS INTEGER) AS recency,
            total_orders, total_sales, total_products, total_quantity, lifespan,
            CAST(CASE WHEN total_orders = 0 THEN 0 ELSE total_sales // total_orders END AS BIGINT) AS avg_order_value,

@@ -12,20 +12,8 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tallyhall.functions.exprs import as_date, decode, parse_yyyymmdd
-from tallyhall.operators.cleanse import (
-    category_id,
-    conform,
-    country_name,
-    keep_latest,
-    next_start_minus_one,
-    product_number,
-    repaired_price,
-    repaired_sales,
-    strip_prefix_expr,
-)
+
+from tallyhall.operators import cleanse as C
 from tallyhall.schemas import SILVER
 from tallyhall.sources.tables import Bronze
 
@@ -36,69 +24,34 @@ PRODUCT_LINE = {"M": "Mountain", "R": "Road", "S": "Other Sales", "T": "Touring"
 ERP_GENDER = {"M": "Male", "MALE": "Male", "F": "Female", "FEMALE": "Female"}
 
 
-def _stamp(loaded_at: dt.datetime | None):
-    return F.lit(loaded_at or dt.datetime.now()).cast("timestamp_ntz").alias("dwh_create_date")
-
-
 def silver_crm_cust_info(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Newest row per non-NULL ``cst_id`` (latest create date; ties by the other
     raw columns ascending), names trimmed, marital status and gender decoded."""
-    latest = keep_latest(
-        df.filter(F.col("cst_id").isNotNull()),
-        keys=["cst_id"],
-        newest="cst_create_date",
-        tiebreak=["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gender"],
-    )
-    out = latest.select(
-        "cst_id",
-        "cst_key",
-        F.trim("cst_firstname").alias("cst_firstname"),
-        F.trim("cst_lastname").alias("cst_lastname"),
-        decode("cst_material_status", MARITAL_STATUS).alias("cst_marital_status"),
-        decode("cst_gender", CRM_GENDER).alias("cst_gndr"),
-        "cst_create_date",
-        _stamp(loaded_at),
-    )
-    return conform(out, SILVER["crm_cust_info"])
+    ties = ["cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gender"]
+    df = C.keep_latest(C.drop_null_keys(df, ["cst_id"]), ["cst_id"], newest="cst_create_date", tiebreak=ties)
+    df = C.trim_columns(df, ["cst_firstname", "cst_lastname"])
+    df = C.decode(C.decode(df, "cst_material_status", MARITAL_STATUS), "cst_gender", CRM_GENDER)
+    df = df.withColumnsRenamed({"cst_material_status": "cst_marital_status", "cst_gender": "cst_gndr"})
+    return C.conform(C.stamp_load_time(df, loaded_at), SILVER["crm_cust_info"])
 
 
 def silver_crm_prd_info(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Every product version with its key split into category id and product
     number, cost defaulted to 0 and truncated, line decoded, and the end date
     derived from the next version of the same raw key (the source's end date is
-    not trusted). The window runs on the raw, unsplit key."""
-    raw_key = F.col("prd_key")
-    out = df.select(
-        "prd_id",
-        category_id(raw_key).alias("cat_id"),
-        product_number(raw_key).alias("prd_key"),
-        "prd_nm",
-        F.coalesce(F.col("prd_cost"), F.lit(0.0)).cast("int").alias("prd_cost"),
-        decode("prd_line", PRODUCT_LINE).alias("prd_line"),
-        F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        next_start_minus_one("prd_start_dt", keys=["prd_key"], tiebreak=["prd_id"]).alias("prd_end_dt"),
-        _stamp(loaded_at),
-    )
-    return conform(out, SILVER["crm_prd_info"])
+    not trusted)."""
+    # Versions belong to the raw key, so their dates come before the split.
+    df = C.derive_validity(df, ["prd_key"], start="prd_start_dt", end="prd_end_dt", tiebreak=["prd_id"])
+    df = C.split_product_key(df, "prd_key")
+    df = C.decode(C.fill_missing(df, {"prd_cost": 0.0}), "prd_line", PRODUCT_LINE)
+    return C.conform(C.stamp_load_time(df, loaded_at), SILVER["crm_prd_info"])
 
 
 def silver_crm_sales_details(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Sales lines with parsed dates and repaired amounts and prices, in one
     projection with no shuffle; no line is dropped."""
-    s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-    out = df.select(
-        "sls_ord_num",
-        "sls_prd_key",
-        "sls_cust_id",
-        parse_yyyymmdd("sls_order_dt").alias("sls_order_dt"),
-        parse_yyyymmdd("sls_ship_dt").alias("sls_ship_dt"),
-        parse_yyyymmdd("sls_due_dt").alias("sls_due_dt"),
-        repaired_sales(s, q, p).alias("sls_sales"),
-        q.alias("sls_quantity"),
-        repaired_price(s, q, p).alias("sls_price"),
-        _stamp(loaded_at),
-    )
-    return conform(out, SILVER["crm_sales_details"])
+    df = C.repair_sales(C.parse_int_dates(df, ["sls_order_dt", "sls_ship_dt", "sls_due_dt"]))
+    return C.conform(C.stamp_load_time(df, loaded_at), SILVER["crm_sales_details"])
 
 
 def silver_erp_cust_az12(
@@ -106,29 +59,19 @@ def silver_erp_cust_az12(
 ) -> DataFrame:
     """ERP customers with the ``NAS`` prefix stripped, future birthdates nulled
     and gender standardised."""
-    out = df.select(
-        strip_prefix_expr(F.col("cid"), "NAS").alias("cid"),
-        F.when(F.col("bdate") <= as_date(as_of), F.col("bdate")).alias("bdate"),
-        decode("gen", ERP_GENDER).alias("gen"),
-        _stamp(loaded_at),
-    )
-    return conform(out, SILVER["erp_cust_az12"])
+    df = C.null_future_dates(C.strip_prefix(df, "cid", "NAS"), "bdate", as_of)
+    return C.conform(C.stamp_load_time(C.decode(df, "gen", ERP_GENDER), loaded_at), SILVER["erp_cust_az12"])
 
 
 def silver_erp_loc_a101(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """ERP locations with hyphens removed from the id and countries standardised."""
-    out = df.select(
-        F.replace(F.col("cid"), F.lit("-"), F.lit("")).alias("cid"),
-        country_name(F.col("cntry")).alias("cntry"),
-        _stamp(loaded_at),
-    )
-    return conform(out, SILVER["erp_loc_a101"])
+    df = C.standardize_country(C.remove_separator(df, "cid", "-"), "cntry")
+    return C.conform(C.stamp_load_time(df, loaded_at), SILVER["erp_loc_a101"])
 
 
 def silver_erp_px_cat_g1v2(df: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Product categories copied unchanged."""
-    out = df.select("id", "cat", "subcat", "maintenance", _stamp(loaded_at))
-    return conform(out, SILVER["erp_px_cat_g1v2"])
+    return C.conform(C.stamp_load_time(df, loaded_at), SILVER["erp_px_cat_g1v2"])
 
 
 @dataclass(frozen=True)

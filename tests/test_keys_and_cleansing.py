@@ -120,7 +120,7 @@ def test_product_versions_end_the_day_before_the_next(spark):
     assert (out[2].prd_cost, out[3].prd_cost, out[3].prd_line) == (10, -5, "n/a")
 
 
-def test_segment_rules_differ_only_for_missing_sales(spark):
+def test_segments_in_report_and_counts_agree(spark):
     from tallyhall.plans import reports as R
 
     # made-up fact lines for the test: customer 1 spans 13 months with no known amount
@@ -140,7 +140,7 @@ def test_segment_rules_differ_only_for_missing_sales(spark):
         "country string, marital_status string, gender string, birthdate date, create_date date",
     )
     report = {r.customer_key: r for r in R.report_customers(f, c, "2025-01-01").collect()}
-    assert report[1].customer_segment == "Regular" and report[1].customer_name == "Ada "
+    assert report[1].customer_segment == "New" and report[1].customer_name == "Ada "
     assert report[2].customer_segment == "VIP" and report[2].lifespan == 12
     assert report[1].age_group == "50 or Above"
     types = {r.customer_type: r.total_customers for r in R.customer_type_counts(f).collect()}

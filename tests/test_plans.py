@@ -131,6 +131,16 @@ def test_fact_is_aggregated_before_any_exchange(star):
             assert "HashAggregate" in kinds[:first_exchange], kinds
 
 
+def test_distinct_counts_do_not_copy_the_fact(star):
+    _, _, g = star
+    for df in (
+        A.fact_measures(g.fact_sales),
+        R.report_customers(g.fact_sales, g.dim_customers, "2025-01-01"),
+        R.report_products(g.fact_sales, g.dim_products, "2025-01-01"),
+    ):
+        assert "Expand" not in plan_of(df)
+
+
 def test_newest_customer_row_is_limited_before_the_shuffle(star):
     _, silver, _ = star
     plan = plan_of(silver.crm_cust_info)
