@@ -12,18 +12,23 @@ from pyspark.sql import functions as F
 from tallyhall.session import scratch_path
 
 
-_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Limits of the batches that go to Python workers: Spark's own, and ours.
+_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", "1000"),
+    "spark.sql.execution.arrow.maxBytesPerBatch": ("67108864b", "8m"),
+}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``.
 
-    Batches that go to Python workers are cut to a tenth of Spark's default of
-    10,000 rows, unless the session has another value: rows here hold whole
+    Batches that go to Python workers are cut to about an eighth of Spark's
+    defaults, unless the session has other values: rows here hold whole
     documents, and memory goes with the size of a batch.
     """
-    if spark.conf.get(_BATCH) == "10000":
-        spark.conf.set(_BATCH, "1000")
+    for setting, (default, smaller) in _BATCHES.items():
+        if spark.conf.get(setting) == default:
+            spark.conf.set(setting, smaller)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
