@@ -4,8 +4,8 @@ Every run of three consecutive sentences is hashed; runs that occur again, in
 another document or later in the same one, are repeats of their first
 occurrence (in the document with the smallest id), and every sentence that such
 a repeat covers is cut out. A sentence of more than 16 words counts as several,
-so that long ones need not repeat as a whole. Runs of under ten words are left
-alone.
+so that long ones need not repeat as a whole. Where three sentences have under
+ten words, the run goes on until it has ten.
 """
 
 from __future__ import annotations
@@ -49,15 +49,18 @@ class Sentences:
     def __init__(self) -> None:
         self._up = self._down = np.ones(1, np.uint64)
 
-    def split(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The byte at which each sentence begins, and its run's hash: 0 for runs that are too short to count."""
+    def split(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The byte at which each sentence begins, the number of the sentence before which its run ends, and the run's hash.
+
+        The hash is 0 where the text ends before the run is complete.
+        """
         data = np.frombuffer(text, np.uint8)
         space = _SPACE[data]
         first = ~space
         first[1:] &= space[:-1]
         words = np.flatnonzero(first)
         if not len(words):
-            return words, np.empty(0, np.uint64)
+            return words, words, np.empty(0, np.uint64)
         # A word begins a sentence after a word with an end sign, or after a line end.
         last = np.flatnonzero(~space & np.append(space[1:], True))
         lines = np.cumsum(data == 10)[words]
@@ -67,7 +70,7 @@ class Sentences:
         units = np.flatnonzero(place % SENTENCE_WORDS == 0)
         starts = words[units]
         if len(units) < RUN:
-            return starts, np.zeros(len(units), np.uint64)
+            return starts, np.arange(len(units)), np.zeros(len(units), np.uint64)
 
         kept = ~space
         values = _VALUES[first[kept].astype(np.intp), data[kept]]
@@ -76,26 +79,27 @@ class Sentences:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * self._up[: len(values)], dtype=np.uint64)])
         at = np.append(np.cumsum(kept)[starts] - 1, len(values))
         word = np.append(units, len(words))
-        hashes = np.zeros(len(units), np.uint64)
-        begin, end = at[:-RUN], at[RUN:]
-        hashes[: len(begin)] = np.where(word[RUN:] - word[:-RUN] >= LEAST_WORDS, (sums[end] - sums[begin]) * self._down[begin], np.uint64(0))
-        return starts, hashes
+        ends = np.maximum(np.arange(len(units)) + RUN, np.searchsorted(word, units + LEAST_WORDS))
+        whole = ends <= len(units)
+        ends = np.minimum(ends, len(units))
+        begin = at[:-1]
+        hashes = np.where(whole, (sums[at[ends]] - sums[begin]) * self._down[begin], np.uint64(0))
+        return starts, ends, hashes
 
     def without(self, text: bytes, repeated: np.ndarray) -> tuple[bytes, int, int]:
         """A text without the sentences of repeated runs, and how many sentences and words that cut.
 
         ``repeated`` has the runs whose first occurrence is in another document.
         """
-        starts, hashes = self.split(text)
+        starts, upto, hashes = self.split(text)
         _, firsts = np.unique(hashes, return_index=True)
         again = np.isin(hashes.astype(np.int64), repeated)
         again |= ~np.isin(np.arange(len(hashes)), firsts)
         again &= hashes != 0
         if not again.any():
             return text, 0, 0
-        cut = again.copy()
-        for i in range(1, RUN):
-            cut[i:] |= again[:-i]
+        n = len(starts) + 1
+        cut = np.cumsum(np.bincount(np.flatnonzero(again), minlength=n) - np.bincount(upto[again], minlength=n))[:-1] > 0
         ends = [*starts[1:].tolist(), len(text)]
         kept, gone = [text[: starts[0]]], []
         for a, b, c in zip(starts.tolist(), ends, cut.tolist(), strict=True):
@@ -118,7 +122,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for text in batch.column(1):
-                own = np.unique(split(text.as_py() or b"")[1])
+                own = np.unique(split(text.as_py() or b"")[2])
                 found.append(own[own > 0].astype(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "runs"])
 

@@ -114,6 +114,13 @@ def test_repeated_passages_are_cut_after_their_first_occurrence(spark):
     assert repeated_passages.without_repeats(df.limit(0)).count() == 0
 
 
+def test_a_passage_of_one_word_sentences_is_cut(spark):
+    menu = "\n".join(f"{w}." for w in words(random.Random(10), 50))
+    df = spark.createDataFrame([(1, menu, ""), (2, f"Something else first.\n{menu}\nAnd last.", "")], DOCS)
+    got = {r.doc_id: r for r in repeated_passages.without_repeats(df).collect()}
+    assert got[1].text == menu and got[2].text == "Something else first.\nAnd last." and got[2].removed_words == 50
+
+
 def test_a_long_sentence_repeats_in_parts(spark):
     rng = random.Random(5)
     long = " ".join(words(rng, 60))
