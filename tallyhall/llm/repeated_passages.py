@@ -3,9 +3,13 @@
 Every run of three consecutive sentences is hashed; runs that occur again, in
 another document or later in the same one, are repeats of their first
 occurrence (in the document with the smallest id), and every sentence that such
-a repeat covers is cut out. A sentence of more than 16 words counts as several,
-so that long ones need not repeat as a whole. Where three sentences have under
-ten words, the run goes on until it has ten.
+a repeat covers is cut out. Where three sentences have under ten words, the run
+goes on until it has ten.
+
+A sentence of more than 16 words counts as several, so that long ones need not
+repeat as a whole. Where it is split depends on the words around the place
+alone, so that equal passages are split alike wherever they begin. A run that
+ends inside a sentence, or holds such a split, has at least 16 words.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from pyspark.sql import functions as F
 from tallyhall.llm.common import materialise
 
 RUN, SENTENCE_WORDS, LEAST_WORDS = 3, 16, 10
+#: Of so many consecutive words in a long sentence, one at least begins a part.
+PART_WORDS = 8
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 _END = np.isin(np.arange(256), list(b".!?"))
@@ -65,21 +71,37 @@ class Sentences:
         last = np.flatnonzero(~space & np.append(space[1:], True))
         lines = np.cumsum(data == 10)[words]
         opens = np.append(True, _END[data[last[:-1]]] | (np.diff(lines) > 0))
-        place = np.arange(len(words))
-        place -= np.maximum.accumulate(np.where(opens, place, 0))
-        units = np.flatnonzero(place % SENTENCE_WORDS == 0)
-        starts = words[units]
-        if len(units) < RUN:
-            return starts, np.arange(len(units)), np.zeros(len(units), np.uint64)
+        heads = np.flatnonzero(opens)
+        sizes = np.diff(heads, append=len(words))
+        long = np.repeat(sizes > SENTENCE_WORDS, sizes)
+        if len(heads) < RUN and not long.any():
+            return words[heads], np.arange(len(heads)), np.zeros(len(heads), np.uint64)
 
         kept = ~space
         values = _VALUES[first[kept].astype(np.intp), data[kept]]
         if len(values) >= len(self._up):
             self._up, self._down = (_powers(x, 2 * len(values) + 1) for x in (_BASE, _INVERSE))
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * self._up[: len(values)], dtype=np.uint64)])
-        at = np.append(np.cumsum(kept)[starts] - 1, len(values))
+        at = np.append(np.cumsum(kept)[words] - 1, len(values))
+        if long.any():
+            # The least hash of two words in every window begins a part.
+            pairs = (sums[at[2:]] - sums[at[:-2]]) * self._down[at[:-2]]
+            windows = np.lib.stride_tricks.sliding_window_view(pairs, PART_WORDS)
+            parts = np.zeros(len(words), bool)
+            parts[np.arange(len(windows)) + windows.argmin(axis=1)] = True
+            parts &= long & ~opens
+            opens = opens | parts
+        else:
+            parts = np.zeros(len(words), bool)
+        units = np.flatnonzero(opens)
+        starts = words[units]
+        at = at[np.append(units, len(words))]
         word = np.append(units, len(words))
         ends = np.maximum(np.arange(len(units)) + RUN, np.searchsorted(word, units + LEAST_WORDS))
+        # Runs with a split after their beginning.
+        splits = np.cumsum(np.append(parts[units], [False, False]))
+        inside = splits[np.minimum(ends, len(units))] > splits[:-2]
+        ends = np.where(inside, np.maximum(ends, np.searchsorted(word, units + SENTENCE_WORDS)), ends)
         whole = ends <= len(units)
         ends = np.minimum(ends, len(units))
         begin = at[:-1]

@@ -128,6 +128,18 @@ def test_a_long_sentence_repeats_in_parts(spark):
     assert "and more words" in repeated_passages.without_repeats(df).where("doc_id = 2").first().text
 
 
+def test_a_passage_inside_long_sentences_is_cut_at_any_offset(spark):
+    rng = random.Random(11)
+    passage, before, after = ([f"{w}{i}" for i, w in enumerate(words(rng, n))] for n in (60, 20, 20))
+    rows = [(0, " ".join(["start", *passage]), "")]
+    rows += [(n, " ".join([*(f"{w}-{n}" for w in before[:n]), *passage, *(f"{w}-{n}" for w in after)]), "") for n in range(1, 20)]
+    got = {r.doc_id: r for r in repeated_passages.without_repeats(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got[0].text == rows[0][1]
+    for n in range(1, 20):
+        left = got[n].text.split()
+        assert 30 <= got[n].removed_words <= 60 and [w for w in left if w not in passage] == [w for w in rows[n][1].split() if w not in passage]
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000, 12345])
 def test_permutation_hits_every_index_once(size):
     index = np.arange(size)
