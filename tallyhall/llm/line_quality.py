@@ -21,8 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents of low and of good quality that the field is fitted on, at most, and the lines of each.
-SAMPLE_DOCS, SAMPLE_LINES = (500, 2_000), 32
+#: Labelled documents of low and of good quality that the field is fitted on, at most.
+SAMPLE_DOCS = (500, 2_000)
+#: Lines in a training sequence, at most; longer texts make several.
+SEQUENCE_LINES = 32
 #: Documents with fewer words, or a larger share of words in repeated three-word windows, are rejected.
 LEAST_WORDS, MOST_REPEATED = 50, 0.5
 CONTENT_SHARE = 0.5
@@ -140,9 +142,9 @@ def _train(sequences: list[tuple[np.ndarray, int]], steps: int = 150, rate: floa
 def fit(docs: DataFrame, labels: DataFrame) -> LineField:
     """Fits the field on ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, quality`` 0 or 1).
 
-    At most SAMPLE_DOCS documents are used, drawn by a hash of their ids, and the
-    first SAMPLE_LINES lines of each. Without documents of
-    both labels, the field takes every line for content.
+    At most SAMPLE_DOCS documents are used, drawn by a hash of their ids, with all
+    of their lines. Without documents of both labels, the field takes every line
+    for content.
     """
     known = labels.select(F.col("doc_id").alias("its"), "quality").where("quality is not null and its is not null").dropDuplicates(["its"])
     some = lambda label: known.where(F.col("quality") == label).orderBy(F.xxhash64("its"), "its").limit(SAMPLE_DOCS[label])
@@ -152,13 +154,14 @@ def fit(docs: DataFrame, labels: DataFrame) -> LineField:
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [lines(t.as_py() or b"")[0][:SAMPLE_LINES].astype(np.float32).tobytes() for t in batch.column(1)]
+            found = [lines(t.as_py() or b"")[0].astype(np.float32).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), batch.column(2)], ["doc_id", "rows", "label"])
 
     rows = sample.mapInArrow(features, "doc_id long, rows binary, label int").where("length(rows) > 0").orderBy("doc_id", "rows").collect()
     if len({r.label for r in rows}) < 2:
         return LineField(np.eye(1, _FEATURES, 2 * len(_KINDS))[0], np.zeros((2, 2)))
-    return _train([(np.frombuffer(r.rows, np.float32).reshape(-1, _FEATURES), r.label) for r in rows])
+    texts = ((np.frombuffer(r.rows, np.float32).reshape(-1, _FEATURES), r.label) for r in rows)
+    return _train([(x[i : i + SEQUENCE_LINES], label) for x, label in texts for i in range(0, len(x), SEQUENCE_LINES)])
 
 
 def judge(docs: DataFrame, field: LineField) -> DataFrame:

@@ -206,6 +206,17 @@ def test_viterbi_finds_the_likeliest_labels():
         assert field.labels(rows).astype(int).tolist() == best
 
 
+def test_the_end_of_long_documents_teaches_quality(spark):
+    rng = random.Random(12)
+    prose = lambda n: "\n".join(" ".join(words(rng, 8)) for _ in range(n))
+    junk = "\n".join(["## || ## || $$ %% ##"] * 60)
+    docs = [(i, prose(40) + ("\n" + junk if i % 4 == 0 else "")) for i in range(40)]
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i, _ in docs], "doc_id long, quality int")
+    field = line_quality.fit(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    assert not field.labels(line_quality.lines(junk.encode())[0]).any()
+    assert field.labels(line_quality.lines(prose(40).encode())[0]).all()
+
+
 def test_quality_follows_labels(spark):
     judged = jobs.quality_verdicts(spark, folder("sf0.01"))
     labels = spark.read.parquet(folder("sf0.01") + "/labels.parquet")
