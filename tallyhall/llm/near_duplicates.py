@@ -31,8 +31,8 @@ from tallyhall.llm.common import materialise
 
 WIDTH, BANDS, ROWS = 5, 32, 4
 #: Share of equal minima below which a pair is dropped unchecked: at a true
-#: similarity of 0.75, fewer than 0.58 agree in five of a million pairs.
-AGREEMENT = 0.58
+#: similarity of 0.75, fewer than 0.54 agree in two of ten million pairs.
+AGREEMENT = 0.54
 #: Shingles in a block of a band's members, about.
 _BLOCK = 16_384
 #: Links are checked exactly in Spark tasks that know the ids to read. Up to so

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -92,6 +93,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_the_filter_loses_far_fewer_pairs_than_the_bands():
+    n = near_duplicates.BANDS * near_duplicates.ROWS
+    dropped = sum(math.comb(n, k) * 0.75**k * 0.25 ** (n - k) for k in range(n) if k / n < near_duplicates.AGREEMENT)
+    assert dropped < 0.1 * (1 - 0.75**near_duplicates.ROWS) ** near_duplicates.BANDS
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 102), (101, 102), (7, 7)]
     found = near_duplicates.components(spark.createDataFrame(links, "a long, b long")).collect()
