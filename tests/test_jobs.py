@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +14,12 @@ from tests.conftest import data_dir
 
 @pytest.fixture()
 def extract(tmp_path):
-    """A copy of the smallest extract that may be written to."""
-    return shutil.copytree(data_dir("sf0.001"), tmp_path / "extract")
+    """A copy of the smallest extract that may be written to, even if the original may not."""
+    copy = tmp_path / "extract"
+    copy.mkdir()
+    for table in Path(data_dir("sf0.001")).iterdir():
+        shutil.copyfile(table, copy / table.name)
+    return copy
 
 
 def _as_folder(extract, name):
