@@ -34,7 +34,7 @@ _SCAN_SYMBOLS = 200
 _REMEMBERED = 200_000
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     spare = iter(range(256, 512))
@@ -50,7 +50,7 @@ class WordBPE(dict):
         self._older: dict[str, bytes] = {}
         parsed = json.loads(spec)
         vocab, end = parsed["model"]["vocab"], parsed["model"]["end_of_word_suffix"]
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         self._inner = [vocab[s] for s in symbols]
         self._final = [vocab[s + end] for s in symbols]
         self._width = len(vocab)

@@ -32,15 +32,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
+def materialise(df: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
     """Writes ``df`` under the shared checkpoint folder and reads it back.
 
     This cuts the lineage: later steps read the files, whichever executors are
-    lost, and a step used several times runs once.
+    lost, and a step used several times runs once. Spark decodes thousands of
+    rows of a file together: ``rows_per_file`` bounds them where rows are large.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -18,6 +18,7 @@ from tallyhall.llm import (
     mixing,
     near_duplicates,
     repeated_passages,
+    token_alignment,
     topk_search,
     toxicity,
     url_filter,
@@ -169,3 +170,18 @@ def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = Non
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary).cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, folder: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document.
+
+    ``doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256``;
+    see :func:`token_alignment.align`. ``vocabularies``: the folder of
+    byte_bpe_50k.json and piece_bpe_32k.model, by default TOKENIZER_DIR.
+    """
+    vocabularies = vocabularies or os.environ["TOKENIZER_DIR"]
+    paths = (os.path.join(vocabularies, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return token_alignment.align(table(spark, folder, "documents"), *paths).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
