@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhall.llm import (
+    benchmark_overlap,
     bpe,
     chat_format,
     line_quality,
@@ -185,3 +186,15 @@ def aligned_tokens(spark: SparkSession, folder: str, vocabularies: str | None =
     return token_alignment.align(table(spark, folder, "documents"), *paths).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of benchmark items.
+
+    ``doc_id, n_words, n_hit, n_items, items_sha256, contaminated``; see :func:`benchmark_overlap.overlap`.
+    """
+    found = benchmark_overlap.overlap(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
