@@ -15,6 +15,7 @@ from tallyhall.llm import (
     benchmark_overlap,
     bpe,
     chat_format,
+    collocations,
     line_quality,
     mixing,
     near_duplicates,
@@ -198,3 +199,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language; see :func:`collocations.collocations`."""
+    return collocations.collocations(table(spark, folder, "documents"))
