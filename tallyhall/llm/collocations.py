@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhall.llm.common import materialise
+from tallyhall.llm.common import materialise, pack, unpack
 from tallyhall.llm.suffixes import suffix_order
 
 #: Words in a shard, about; a longer document is a shard of its own.
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 20
 #: A phrase is known by the first shard that has it and its place there, in one
 #: number: 20 bits for the task, 12 for its shards, 31 for the place.
 _SHARD_BITS, _PLACE_BITS = 12, 31
@@ -65,7 +65,7 @@ def _index(docs: DataFrame) -> DataFrame:
             joined = joined[(joined >= 0) | (np.append(0, joined[:-1]) >= 0)]  # one break is enough
             rows = sorted((i, word, lang) for lang, words in known.items() for word, i in words.items() if i >= 0)
             row = {
-                "shard": task << _SHARD_BITS | n, "bwt": transform(joined, len(rows)).astype(np.uint32).tobytes(),
+                "shard": task << _SHARD_BITS | n, "bwt": pack(transform(joined, len(rows))),
                 "words": [w for _, w, _ in rows], "langs": [lang for _, _, lang in rows],
                 "counts": np.bincount(joined[joined >= 0], minlength=len(rows)),
             }
@@ -90,56 +90,56 @@ def _index(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("binary"), lang.alias("lang")).mapInArrow(shards, schema)
 
 
-def intervals(bwt: np.ndarray, frequent: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
-    """Phrases of one word more than the longest ``frequent`` ones: place, prefix, rest and count.
+def intervals(bwt: np.ndarray, longest: int, places: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Phrases of ``longest + 1`` words whose parts of ``longest`` words are frequent: place, prefix, rest and count.
 
-    ``frequent`` has, for each length from one word on, the places of the
-    frequent phrases in this shard and the numbers they are known by. A
-    phrase's place counts the intervals of its length; ``prefix`` and ``rest``
-    are the numbers of the phrase without its last and without its first word.
+    A phrase's place counts the intervals of its length. ``places`` are those of
+    the frequent phrases of ``longest`` words, and ``phrases`` the numbers they
+    are known by; ``prefix`` and ``rest`` are such numbers, of the phrase
+    without its last and without its first word.
     """
-    kinds = int(bwt.max(initial=0))  # breaks
-    after = np.argsort(bwt, kind="stable")[: np.count_nonzero(bwt < kinds)]  # for each suffix, the one after its first word
-    place, phrase = np.sort(bwt[bwt < kinds]).astype(np.int64), None
-    for depth, (places, numbers) in enumerate(frequent):
-        if depth:
-            place = np.cumsum(starts) - 1
-        known = np.full(int(place.max(initial=-1)) + 1, -1)
-        known[places] = numbers
-        # The phrase that each suffix begins with, or -1: breaks begin none.
-        phrase = np.full(len(bwt), -1)
-        phrase[: len(place)] = known[place]
-        prefix, rest = phrase[: len(after)], phrase[after]
-        starts = np.append(True, (prefix[1:] != prefix[:-1]) | (rest[1:] != rest[:-1]))[: len(after)]
+    kinds = int(bwt.max(initial=0))  # stands for breaks
+    counts = np.bincount(bwt, minlength=kinds + 1)[:kinds]
+    word = np.repeat(np.arange(kinds, dtype=np.int32), counts)  # that each suffix begins with; breaks come last
+    after = np.argsort(bwt, kind="stable")[: len(word)].astype(np.int32)  # the suffix after that word
+    interval = np.full(len(bwt), -1, np.int32)
+    interval[: len(word)] = word
+    for length in range(1, longest + 1):
+        follows = interval[after]
+        starts = np.append(True, (word[1:] != word[:-1]) | (follows[1:] != follows[:-1]))[: len(word)]
+        if length < longest:
+            interval[: len(word)] = np.cumsum(starts) - 1
+    del word, follows
+    known = np.full(int(interval.max(initial=-1)) + 2, -1)  # the last one is for suffixes that begin with a break
+    known[places] = phrases
     first = np.flatnonzero(starts)
-    found = (prefix[first] >= 0) & (rest[first] >= 0)
-    sizes = np.diff(np.append(first, len(after)))
-    return np.flatnonzero(found), prefix[first][found], rest[first][found], sizes[found]
+    prefix, rest = known[interval[first]], known[interval[after[first]]]
+    found = (prefix >= 0) & (rest >= 0)
+    return np.flatnonzero(found), prefix[found], rest[found], np.diff(np.append(first, len(after)))[found]
 
 
 def _extended(index: DataFrame, known: DataFrame, longest: int) -> DataFrame:
-    """Phrases of ``longest + 1`` words in each shard: ``shard, place, prefix, rest, n``."""
+    """Phrases of one word more than the ``known`` ones in each shard: ``shard, place, prefix, rest, n``."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                length, place, phrase = (batch.column(2)[row].values.field(i).to_numpy() for i in range(3))
-                frequent = [(place[length == n], phrase[length == n]) for n in range(1, longest + 1)]
-                found = intervals(np.frombuffer(batch.column(1)[row].as_py(), np.uint32), frequent)
+                places, phrases = (batch.column(2)[row].values.field(i).to_numpy() for i in range(2))
+                found = intervals(unpack(batch.column(1)[row].as_py()), longest, places, phrases)
                 shard = np.full(len(found[0]), batch.column(0)[row].as_py())
                 for i in range(0, len(shard), 100_000):
                     yield pa.RecordBatch.from_arrays([pa.array(c[i : i + 100_000]) for c in (shard, *found)], ["shard", "place", "prefix", "rest", "n"])
 
-    given = known.groupBy("shard").agg(F.collect_list(F.struct("length", "place", "phrase")).alias("known"))
+    given = known.groupBy("shard").agg(F.collect_list(F.struct("place", "phrase")).alias("known"))
     return index.select("shard", "bwt").join(given, "shard").mapInArrow(extend, "shard long, place long, prefix long, rest long, n long")
 
 
-def _frequent(rows: DataFrame, key: list[str], least: int, length: int) -> DataFrame:
+def _frequent(rows: DataFrame, key: list[str], least: int) -> DataFrame:
     """Those of the shards' phrases that occur ``least`` times in all, with their total ``f`` and number ``phrase``."""
     same = Window.partitionBy(*key)
     number = F.shiftleft("shard", _PLACE_BITS).bitwiseOR(F.col("place"))
     summed = rows.withColumn("f", F.sum("n").over(same)).withColumn("phrase", F.min(number).over(same)).where(F.col("f") >= least)
-    return materialise(summed.select("shard", "place", *key, "f", "phrase", F.lit(length).alias("length")), "frequent-phrases")
+    return materialise(summed.select("shard", "place", *key, "f", "phrase"), "frequent-phrases")
 
 
 def phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
@@ -155,7 +155,7 @@ def phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     listed = index.select("shard", F.posexplode(F.arrays_zip("langs", "words", "counts")).alias("place", "w"))
     listed = listed.select("shard", "place", F.col("w.langs").alias("lang"), F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
     sizes = listed.groupBy("lang").agg(F.sum("n").alias("n"))
-    known = _frequent(listed, ["lang", "word"], least, 1)
+    known = _frequent(listed, ["lang", "word"], least)
     once = lambda df: df.where(F.shiftleft("shard", _PLACE_BITS).bitwiseOR(F.col("place")) == F.col("phrase"))
     alone = F.array("f")
     none = F.lit(None).cast("long")
@@ -163,10 +163,9 @@ def phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
         "phrase", "lang", F.array(F.col("word").cast("string")).alias("words"), "f",
         none.alias("prefix"), none.alias("rest"), alone.alias("heads"), alone.alias("tails"), "n",
     )
-    found, given = shorter, known.select("shard", "length", "place", "phrase")
+    found = shorter
     for length in range(2, longest + 1):
-        known = _frequent(_extended(index, given, length - 1), ["prefix", "rest"], least, length)
-        given = given.unionByName(known.select(*given.columns))
+        known = _frequent(_extended(index, known, length - 1), ["prefix", "rest"], least)
         before = shorter.select(F.col("phrase").alias("prefix"), "lang", "words", "heads", "n")
         after = shorter.select(F.col("phrase").alias("rest"), F.element_at("words", -1).alias("last"), "tails")
         shorter = once(known).join(before, "prefix").join(after, "rest").select(

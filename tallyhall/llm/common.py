@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,16 @@ def per_text(batches: Iterator[pa.Array], convert: Callable[[Any], Any], kind: p
             yield pa.array([convert(x.as_py()) for x in batch.slice(i, 256)], kind)
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32 as bytes, all lowest bytes first: the high bytes of small numbers then compress to nothing."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    """The numbers that :func:`pack` made into bytes."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def word_count(text: Column) -> Column:
     """Words of a text: runs of anything but spaces, tabs and line ends. NULL counts 0."""
 
