@@ -6,9 +6,9 @@ vocabularies can spell out, such as ``play|ing`` against ``pla|ying``. Two
 tokens are linked if they share a byte; how often an id pair is linked in the
 whole corpus tells which tokens correspond.
 
-1. No token of either vocabulary goes on past the end of a word, so a text is
-   its words with the white space before each. Documents are taken in blocks,
-   and each block's distinct words are tokenized once.
+1. A text is cut into words, each with the white space before it, where no token
+   of either vocabulary can lie across the cut. Documents are taken in blocks, and
+   each block's distinct words are tokenized once.
 2. Groups come from pointer jumping: every token points to the token that
    reaches farthest right among those it overlaps, and all pointers are doubled
    until they stand still. A group's tokens then point to its last token.
@@ -33,12 +33,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.bpe import byte_symbols
-from tallyhall.llm.common import materialise
+from tallyhall.llm.common import materialise, pack, unpack
 
 #: Words in a block, about; a longer document is a block of its own.
-BLOCK_WORDS = 1 << 21
-#: Distinct words that are tokenized in one call, as one text.
-_JOINED = 64
+BLOCK_WORDS = 1 << 20
+#: Distinct words that are tokenized in one call, and as one text.
+_ALIGNED, _JOINED = 1 << 15, 64
 #: Blocks in one file of an intermediate table, so that a task that reads it holds few of them.
 _BLOCKS_A_FILE = 8
 
@@ -83,9 +83,10 @@ class TokenPair:
         lengths[list(ranks.values())] = [len(token) for token in ranks]
         self._lengths = lengths, np.array([len(s) for s in self._spelled])
         self.width = len(spelled)
-        crossing = any(re.search(rf"[^{_SPACES}][{_SPACES}]", s.replace("▁", " ")) for s in spelled)
-        #: Cuts a text into words, or leaves it whole if a piece could go on past a word's end.
-        self.words = re.compile(r"(?s:.+)" if crossing else f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+").findall
+        # Cuts a text where a word ends, unless white space follows that a piece can hold after another sign, such as ";\r".
+        held = "".join({found[1] for s in spelled for found in re.findall(f"(?=([^{_SPACES}][{_SPACES}]))", s.replace("▁", " "))})
+        on = f"(?:[{re.escape(held)}][{_SPACES}]*[^{_SPACES}]*)*" if held else ""
+        self.words = re.compile(f"[{_SPACES}]*[^{_SPACES}]+{on}|[{_SPACES}]+").findall
 
     def _encoded(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]], np.ndarray]:
         """Ids of both vocabularies for texts that begin with a space, and whether the pieces spell out the text."""
@@ -101,8 +102,8 @@ class TokenPair:
         of each word, all zero where the two don't spell the same bytes;
         ``groups``: each word's groups as text; ``pairs``: id pairs of all links, in order.
         """
-        inner = [i for i, w in enumerate(words) if not w.isspace()]
-        runs = [inner[i : i + _JOINED] for i in range(0, len(inner), _JOINED)] + [[i] for i, w in enumerate(words) if w.isspace()]
+        inner = [i for i, w in enumerate(words) if not w[-1].isspace()]
+        runs = [inner[i : i + _JOINED] for i in range(0, len(inner), _JOINED)] + [[i] for i, w in enumerate(words) if w[-1].isspace()]
         # A fixed word goes before each run, as both vocabularies treat the start of a text specially.
         first, second, same = self._encoded([_LEAD + "".join(map(words.__getitem__, run)) for run in runs])
         if not same.all():
@@ -171,18 +172,18 @@ def _blocks(docs: DataFrame, vocabularies: tuple[str, bytes]) -> DataFrame:
         both, blocks_before = TokenPair(*vocabularies), TaskContext.get().partitionId() << 32
         for number, (ids, texts) in enumerate(_in_blocks(batches, both)):
             words, codes = texts
-            found = both.align(words)
-            sizes = found["sizes"]
+            aligned = [both.align(words[i : i + _ALIGNED]) for i in range(0, max(len(words), 1), _ALIGNED)]
+            sizes = np.concatenate([a["sizes"] for a in aligned], axis=1)
             # A text with a word that the vocabularies spell differently has no tokens.
             codes = [c if sizes[2][c].all() else c[:0] for c in codes]
             joined = np.concatenate(codes)
             times = np.repeat(np.bincount(joined, minlength=len(words)), sizes[3])
-            pairs, links = np.unique(found["pairs"], return_inverse=True)
+            pairs, links = np.unique(np.concatenate([a["pairs"] for a in aligned]), return_inverse=True)
             counts = np.bincount(links, times, len(pairs)).astype(np.int64)
             row = {
-                "block": blocks_before + number, "doc_ids": ids, "doc_words": np.array([len(c) for c in codes], np.uint32).tobytes(),
-                "words": joined.astype(np.uint32).tobytes(), "sizes": sizes.astype(np.uint32).tobytes(),
-                "groups": b"\n".join(found["groups"]), "links": links.astype(np.uint32).tobytes(), "pairs": pairs, "counts": counts,
+                "block": blocks_before + number, "doc_ids": ids, "doc_words": pack(np.array([len(c) for c in codes])),
+                "words": pack(joined), "sizes": pack(sizes.ravel()),
+                "groups": b"\n".join(g for a in aligned for g in a["groups"]), "links": pack(links), "pairs": pairs, "counts": counts,
             }
             yield pa.RecordBatch.from_pylist([row], schema)
 
@@ -211,7 +212,7 @@ def _scored(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks:
         for row in range(batch.num_rows):
             at = {name: batch.column(name)[row] for name in batch.schema.names}
-            numbers = lambda name, at=at: np.frombuffer(at[name].as_py(), np.uint32).astype(np.int64)
+            numbers = lambda name, at=at: unpack(at[name].as_py()).astype(np.int64)
             sizes, words = numbers("sizes").reshape(4, -1), numbers("words")
             found = at["totals"].values
             scores = np.zeros((2, len(at["pairs"].values)), np.int64)

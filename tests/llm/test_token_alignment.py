@@ -16,7 +16,7 @@ from tallyhall.llm.bpe import byte_symbols
 VOCABULARIES = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 # Made up for the test: white space of all kinds, special tokens' names, signs beyond the vocabularies, a long word.
 TEXTS = [
-    "Playing unbelievable games, isn't it?", "playing  with   spaces \n\n and lines\n", "  leading", " ", "\n", "", None, "tabs\tand\r\nreturns",
+    "Playing unbelievable games, isn't it?", "playing  with   spaces \n\n and lines\n", "  leading", " ", "\n", "", None, "tabs\tand\r\nreturns", "f(x);\r\n}\r\n\r\n  end\r", "a;\r b\r",
     "<|endoftext|> </s> <0x41> 12345", "naïve Ærø 東京 \U0001f642", "no break and　wide", "unit\x1fsign \x1c x", "odd ▁ mark", "▁",
     "x" * 3000 + " " + "word " * 500, "Playing unbelievable games, isn't it?",
 ]
