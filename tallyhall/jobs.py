@@ -13,16 +13,20 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhall.plans import analytics as A
 from tallyhall.plans import clusters as K
+from tallyhall.plans import customers as C
 from tallyhall.plans import gold as G
+from tallyhall.plans import matching as M
 from tallyhall.plans import pipeline as P
 from tallyhall.plans import quality as Q
 from tallyhall.plans import reports as R
 from tallyhall.plans import silver as S
+from tallyhall.plans import trends as T
 from tallyhall.schemas import BRONZE
-from tallyhall.session import lasting_path, scratch_path, tune
+from tallyhall.session import lasting_path, scratch_path, stored, tune
 from tallyhall.sources.tables import read_bronze, read_table, table_path
 from tallyhall.sources.warehouse import Warehouse
 from tallyhall.streaming import sales as ST
@@ -353,6 +357,42 @@ def forecast_category_sales(spark: SparkSession, source_dir: str, cutoff=FORECAS
     return A.forecast_category_sales(g.fact_sales, g.dim_products, cutoff, horizon)
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, quantity, orders and customers by category, country and year, with every subtotal."""
+    g = star(spark, source_dir)
+    return T.sales_cube(g.fact_sales, g.dim_products, g.dim_customers)
+
+
+def unusual_sales_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales per category against season and year, unusual months marked."""
+    g = star(spark, source_dir)
+    return T.unusual_sales_months(g.fact_sales, g.dim_products)
+
+
+def active_customers_trailing_year(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Buying customers per category over the twelve months up to each month.
+
+    Stores the monthly summaries at ``path`` (by default a new folder under the
+    checkpoint folder), from which :func:`customers.active_customers` answers any
+    other range of months, and reads only these."""
+    g = star(spark, source_dir)
+    path = path or scratch_path(spark, "customer-summaries")
+    C.customer_summaries(g.fact_sales, g.dim_products).write.parquet(path)
+    return C.active_customers_trailing(spark.read.parquet(path))
+
+
+def next_purchase_patterns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product sequences that at least 5% of customers follow, with the chance of the last product."""
+    silver = silver_layer(spark, source_dir)
+    return C.next_purchase_patterns(silver.crm_sales_details, silver.crm_cust_info, silver.crm_prd_info)
+
+
+def time_to_next_purchase(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+    """How long customers take to buy again, per country, those not yet back included."""
+    g = star(spark, source_dir)
+    return C.time_to_next_purchase(g.fact_sales, g.dim_customers, as_of)
+
+
 # --- Reports -------------------------------------------------------------------
 
 
@@ -527,6 +567,13 @@ def quarantine_sales(spark: SparkSession, source_dir: str, path: str | None = No
     return Q.quarantine_sales(lay.bronze.crm_sales_details, silver.crm_cust_info, silver.crm_prd_info, path)[1]
 
 
+def match_mistyped_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP customer numbers that match none, with the CRM number they were probably meant to be."""
+    silver = silver_layer(spark, source_dir)
+    ids = [getattr(silver, name).select(F.lit(name).alias("source"), "cid") for name in ("erp_cust_az12", "erp_loc_a101")]
+    return M.match_mistyped(stored(ids[0].unionByName(ids[1]), "erp-numbers"), silver.crm_cust_info)
+
+
 # --- Layer loads -------------------------------------------------------------------
 
 
@@ -584,3 +631,13 @@ def stream_monthly_sales(spark: SparkSession, source_dir: str, target: str | Non
     lines = ST.sales_stream(spark, _file_or_folder(table_path(source_dir, "crm_sales_details")))
     ST.start_monthly_sales(lines, f"{target}/totals", f"{target}/_checkpoint").awaitTermination()
     return ST.latest_monthly_totals(spark, f"{target}/totals")
+
+
+def stream_sales_once(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Streams the sales-line files under ``source_dir`` until no file is left,
+    then returns every line once, without those delivered again within a week."""
+    tune(spark)
+    target = target or lasting_path(spark, "sales-once-stream", source_dir)
+    lines = ST.sales_stream(spark, _file_or_folder(table_path(source_dir, "crm_sales_details")))
+    ST.start_sales_once(lines, f"{target}/table", f"{target}/_checkpoint").awaitTermination()
+    return spark.read.schema(ST.SALES_SCHEMA).parquet(f"{target}/table")

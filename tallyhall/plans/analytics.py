@@ -30,7 +30,7 @@ def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_first()
 
 
-def _dated(f: DataFrame) -> DataFrame:
+def dated(f: DataFrame) -> DataFrame:
     return f.filter(F.col("order_date").isNotNull())
 
 
@@ -192,7 +192,7 @@ def sales_over_time(f: DataFrame, grain: str) -> DataFrame:
     """Sales, distinct customers and quantity per period of dated lines, sorted
     by the period (month labels sort as text)."""
     keys = _GRAINS[grain]
-    out = _dated(f).groupBy(*[make().alias(name) for name, make in keys.items()]).agg(
+    out = dated(f).groupBy(*[make().alias(name) for name, make in keys.items()]).agg(
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.count_distinct("customer_key").alias("total_customers"),
         F.sum("quantity").cast("long").alias("total_quantity"),
@@ -221,7 +221,7 @@ def sales_by_month_label(f: DataFrame) -> DataFrame:
 
 
 def _monthly(f: DataFrame, *aggs: Column, month: str) -> DataFrame:
-    return _dated(f).groupBy(F.trunc("order_date", "month").alias(month)).agg(*aggs)
+    return dated(f).groupBy(F.trunc("order_date", "month").alias(month)).agg(*aggs)
 
 
 def running_monthly_sales(f: DataFrame) -> DataFrame:
@@ -257,7 +257,7 @@ def running_sales_and_price(f: DataFrame) -> DataFrame:
 def product_yearly_performance(f: DataFrame, p: DataFrame) -> DataFrame:
     """Each product name's yearly sales against its own integer mean year and
     its previous year with sales."""
-    per_key = _dated(f).groupBy(F.year("order_date").alias("order_year"), "product_key").agg(
+    per_key = dated(f).groupBy(F.year("order_date").alias("order_year"), "product_key").agg(
         F.sum("sales_amount").alias("sales")
     )
     yearly = (
@@ -375,7 +375,7 @@ def approx_distinct_customers_by_month(f: DataFrame, rsd: float = 0.01) -> DataF
     HyperLogLog++ sketches merged across tasks (memory per month is fixed by
     ``rsd``, not by the number of customers)."""
     return (
-        _dated(f)
+        dated(f)
         .groupBy(F.trunc("order_date", "month").alias("order_month"))
         .agg(F.approx_count_distinct("customer_key", rsd).alias("approx_customers"))
         .orderBy("order_month")
@@ -388,7 +388,7 @@ def approx_order_value_quantiles(f: DataFrame, accuracy: int = 10000) -> DataFra
     most ``1 / accuracy`` of the orders). Lines without an order number are
     left out before grouping, so they never form one oversized group."""
     orders = (
-        _dated(f)
+        dated(f)
         .filter(F.col("order_num").isNotNull())
         .groupBy("order_num")
         .agg(F.sum("sales_amount").alias("value"), F.min("order_date").alias("first_date"))
@@ -499,7 +499,7 @@ def forecast_category_sales(f: DataFrame, p: DataFrame, cutoff: dt.date, horizon
     Categories share season and growth because a small one's own are mostly
     noise."""
     start = F.lit(cutoff)
-    per_key = _dated(f).groupBy("product_key", F.trunc("order_date", "month").alias("month")).agg(F.sum("sales_amount").alias("sales"))
+    per_key = dated(f).groupBy("product_key", F.trunc("order_date", "month").alias("month")).agg(F.sum("sales_amount").alias("sales"))
     monthly = with_products(per_key, p, ["category"]).groupBy("category", "month").agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"))
     # Whole years between the month and the cutoff: 0 for the last year, negative from the cutoff on.
     ahead = F.months_between(start, "month").cast("int")

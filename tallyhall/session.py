@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from actual
 # sizes, coalesces small shuffle partitions and splits skewed join keys (one
@@ -63,6 +63,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/tallyhall/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Writes an intermediate table under the checkpoint folder and reads it back,
+    so that later steps neither repeat its work nor depend on the executors that did it."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lasting_path(spark: SparkSession, purpose: str, source: str) -> str:
     """The folder where a job on ``source`` keeps its output and progress from
     run to run: always the same under ``spark.checkpoint.dir``, or for the

@@ -7,10 +7,13 @@ import pytest
 
 from tallyhall.plans import analytics as A
 from tallyhall.plans import analytics_sql as AQ
+from tallyhall.plans import customers as C
 from tallyhall.plans import gold as G
 from tallyhall.plans import gold_sql as GQ
 from tallyhall.plans import reports as R
 from tallyhall.plans import reports_sql as RQ
+from tallyhall.plans import trends as T
+from tallyhall.plans import trends_sql as TQ
 from tallyhall.plans.silver import build_silver
 from tallyhall.plans.silver_sql import silver_table_sql
 from tallyhall.schemas import SILVER
@@ -46,6 +49,9 @@ def _report_customers(g):
 
 # (plan over the gold star, DuckDB statement, whether the order is total)
 CASES = {
+    "sales_cube": (lambda g: T.sales_cube(g.fact_sales, g.dim_products, g.dim_customers), TQ.SALES_CUBE_SQL, False),
+    "unusual_sales_months": (lambda g: T.unusual_sales_months(g.fact_sales, g.dim_products), TQ.UNUSUAL_SALES_MONTHS_SQL, False),
+    "time_to_next_purchase": (lambda g: C.time_to_next_purchase(g.fact_sales, g.dim_customers, AS_OF), TQ.TIME_TO_NEXT_PURCHASE_SQL, False),
     "dim_customers": (lambda g: g.dim_customers, GQ.DIM_CUSTOMERS_SQL, False),
     "dim_products": (lambda g: g.dim_products, GQ.DIM_PRODUCTS_SQL, False),
     "fact_sales": (lambda g: g.fact_sales, GQ.FACT_SALES_SQL, False),
