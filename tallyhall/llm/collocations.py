@@ -30,6 +30,7 @@ SHARD_WORDS = 1 << 20
 #: A phrase is known by the first shard that has it and its place there, in one
 #: number: 20 bits for the task, 12 for its shards, 31 for the place.
 _SHARD_BITS, _PLACE_BITS = 12, 31
+_PARTS = 64
 
 _BREAK = b"A"  # stands for punctuation and line ends, as texts are in lower case by then
 _SIGNS = bytes(65 if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -207,6 +208,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, hidden: int
         .withColumn("cut", F.array_min(F.transform(F.sequence(F.lit(1), F.size("words") - 1), cut)))
         .select("lang", F.array_join("words", " ").alias("phrase"), F.col("f").alias("a"), "cut.l", "cut.r", "n", "cut.score")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    ranked = scored.withColumn("rank", place).where(F.col("rank") <= top)
+    # First within parts of each language, so that a large one is not ranked by a single task.
+    ranked = scored
+    for within in ([F.pmod(F.xxhash64("phrase"), F.lit(_PARTS))], []):
+        place = F.row_number().over(Window.partitionBy("lang", *within).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+        ranked = ranked.withColumn("rank", place).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
