@@ -7,6 +7,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,13 +59,13 @@ def per_text(batches: Iterator[pa.Array], convert: Callable[[Any], Any], kind: p
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32 as bytes, all lowest bytes first: the high bytes of small numbers then compress to nothing."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers below 2**32 as compressed bytes, all lowest bytes first: the high bytes of small numbers then take no room."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The numbers that :func:`pack` made into bytes."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
 def word_count(text: Column) -> Column:

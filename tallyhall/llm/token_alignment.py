@@ -36,7 +36,7 @@ from tallyhall.llm.bpe import byte_symbols
 from tallyhall.llm.common import materialise, pack, unpack
 
 #: Words in a block, about; a longer document is a block of its own.
-BLOCK_WORDS = 1 << 20
+BLOCK_WORDS = 1 << 19
 #: Distinct words that are tokenized in one call, and as one text.
 _ALIGNED, _JOINED = 1 << 15, 64
 #: Blocks in one file of an intermediate table, so that a task that reads it holds few of them.
@@ -95,12 +95,12 @@ class TokenPair:
         same = [b"".join(map(self._spelled.__getitem__, ids)) == t.encode() for ids, t in zip(second, texts, strict=True)]
         return first, second, np.array(same, bool)
 
-    def align(self, words: list[str]) -> dict[str, np.ndarray | list[bytes]]:
-        """Tokens, groups and links of distinct words.
+    def align(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Links of distinct words: their number for each word, then the id pair and the marks of each link.
 
-        ``sizes``: tokens of the first and second vocabulary, groups and links
-        of each word, all zero where the two don't spell the same bytes;
-        ``groups``: each word's groups as text; ``pairs``: id pairs of all links, in order.
+        Marks tell whether a link is the last one of its first token (1), of its
+        second token (2) and of its group (4). A word that the two vocabularies
+        spell differently has no links.
         """
         inner = [i for i, w in enumerate(words) if not w[-1].isspace()]
         runs = [inner[i : i + _JOINED] for i in range(0, len(inner), _JOINED)] + [[i] for i, w in enumerate(words) if w[-1].isspace()]
@@ -118,72 +118,71 @@ class TokenPair:
                     first.append(ids)
                     second.append(others)
         if not runs:
-            return {"sizes": np.zeros((4, len(words)), np.int64), "groups": [b""] * len(words), "pairs": np.empty(0, np.int64)}
+            return np.zeros(len(words), np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
 
         order = np.array([i for run in runs for i in (-1, *run)], np.int64)  # -1: the fixed word
         bounds = np.cumsum([len(words[i].encode()) if i >= 0 else len(_LEAD) for i in order])
         ids, others = (np.fromiter((t for run in side for t in run), np.int64) for side in (first, second))
         ends, other_ends = (np.cumsum(lengths[side]) for lengths, side in zip(self._lengths, (ids, others), strict=True))
-        of = lambda offsets: order[np.searchsorted(bounds, offsets)]
-
-        last = farthest_tokens(ends, other_ends)
-        closing = last[len(ends) :] == np.arange(len(ends), len(last))  # a group's last token is one of the second vocabulary
-        group = np.cumsum(closing) - closing
-        own = group[last[: len(ends)] - len(ends)]
-        # Each group's tokens of the first vocabulary, then those of the second.
-        place = np.arange(len(ends)) + np.searchsorted(group, own)
-        other_place = np.arange(len(others)) + np.searchsorted(own, group, side="right")
-        token, sign = np.empty(len(last), np.int64), np.zeros(len(last), np.int64)
-        token[place], token[other_place] = ids, others
-        sign[place[np.append(own[1:] != own[:-1], True)]] = 1
-        sign[other_place[closing]] = 2
-        word = np.empty(len(last), np.int64)
-        word[place], word[other_place] = of(ends), of(other_ends)
-        groups: list[bytes] = [b""] * len(words)
-        spelled = [b"%d%c" % (t, b",|;"[s]) for t, s in zip(token.tolist(), sign.tolist(), strict=True)]
-        starts = np.flatnonzero(np.append(True, word[1:] != word[:-1])).tolist()
-        for start, end in zip(starts, [*starts[1:], len(spelled)], strict=True):
-            if word[start] >= 0:
-                groups[word[start]] = b"".join(spelled[start:end])
-
         cuts = np.union1d(ends, other_ends)  # between two cuts lies exactly one link
-        linked = of(cuts)
-        pairs = ids[np.searchsorted(ends, cuts)] * self.width + others[np.searchsorted(other_ends, cuts)]
+        token, other = np.searchsorted(ends, cuts), np.searchsorted(other_ends, cuts)
+        group = farthest_tokens(ends, other_ends)[token]
+        closing = np.append(group[1:] != group[:-1], True)
+        marks = (ends[token] == cuts) + 2 * (other_ends[other] == cuts) + 4 * closing
+        linked = order[np.searchsorted(bounds, cuts)]
         by_word = np.argsort(linked, kind="stable")[np.count_nonzero(linked < 0) :]
-        tally = lambda found: np.bincount(found[found >= 0], minlength=len(words))
-        sizes = np.stack([tally(of(ends)), tally(of(other_ends)), tally(of(other_ends[closing])), tally(linked)])
-        return {"sizes": sizes, "groups": groups, "pairs": pairs[by_word]}
+        pairs = ids[token] * self.width + others[other]
+        return np.bincount(linked[linked >= 0], minlength=len(words)), pairs[by_word], marks[by_word]
+
+
+def _spelled(sizes: np.ndarray, first: np.ndarray, second: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Tokens of both vocabularies, groups and links of each word, and its groups as text, from its links.
+
+    ``sizes`` counts the words' links, of which ``first`` and ``second`` are the ids.
+    """
+    word, closing = np.repeat(np.arange(len(sizes)), sizes), marks >= 4
+    group = np.cumsum(closing) - closing
+    one, two = np.flatnonzero(marks & 1), np.flatnonzero(marks & 2)
+    # Each group's tokens of the first vocabulary, then those of the second.
+    place = np.arange(len(one)) + np.searchsorted(group[two], group[one])
+    other_place = np.arange(len(two)) + np.searchsorted(group[one], group[two], side="right")
+    token, sign = np.empty(len(one) + len(two), np.int64), np.zeros(len(one) + len(two), np.int64)
+    token[place], token[other_place] = first[one], second[two]
+    sign[place[closing[one]]], sign[other_place[closing[two]]] = 1, 2
+    texts = [b"%d%c" % (t, b",|;"[s]) for t, s in zip(token.tolist(), sign.tolist(), strict=True)]
+    counts = np.stack([np.bincount(word[at], minlength=len(sizes)) for at in (one, two, np.flatnonzero(closing))] + [sizes])
+    stops = np.cumsum(counts[0] + counts[1]).tolist()
+    return counts, [b"".join(texts[a:b]) for a, b in zip([0, *stops], stops, strict=False)]
 
 
 _BLOCK = (
-    "block long, doc_ids array<long>, doc_words binary, words binary, sizes binary, groups binary, "
-    "links binary, pairs array<long>, counts array<long>"
+    "block long, doc_ids array<long>, doc_words binary, words binary, sizes binary, links binary, marks binary, "
+    "pairs array<long>, counts array<long>"
 )
 
 
 def _blocks(docs: DataFrame, vocabularies: tuple[str, bytes]) -> DataFrame:
-    """Documents in blocks: their words as numbers, and tokens, groups and linked pairs of the block's distinct words."""
+    """Documents in blocks: their words as numbers, and the links of the block's distinct words."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        many, packed = pa.list_(pa.int64()), ("doc_words", "words", "sizes", "groups", "links")
+        many, packed = pa.list_(pa.int64()), ("doc_words", "words", "sizes", "links", "marks")
         schema = pa.schema([("block", pa.int64()), ("doc_ids", many), *((name, pa.binary()) for name in packed), ("pairs", many), ("counts", many)])
         both, blocks_before = TokenPair(*vocabularies), TaskContext.get().partitionId() << 32
         for number, (ids, texts) in enumerate(_in_blocks(batches, both)):
             words, codes = texts
             aligned = [both.align(words[i : i + _ALIGNED]) for i in range(0, max(len(words), 1), _ALIGNED)]
-            sizes = np.concatenate([a["sizes"] for a in aligned], axis=1)
+            sizes, pairs, marks = (np.concatenate(parts) for parts in zip(*aligned, strict=True))
             # A text with a word that the vocabularies spell differently has no tokens.
-            codes = [c if sizes[2][c].all() else c[:0] for c in codes]
+            codes = [c if sizes[c].all() else c[:0] for c in codes]
             joined = np.concatenate(codes)
-            times = np.repeat(np.bincount(joined, minlength=len(words)), sizes[3])
-            pairs, links = np.unique(np.concatenate([a["pairs"] for a in aligned]), return_inverse=True)
-            counts = np.bincount(links, times, len(pairs)).astype(np.int64)
+            times = np.repeat(np.bincount(joined, minlength=len(words)), sizes)
+            pairs, links = np.unique(pairs, return_inverse=True)
             row = {
                 "block": blocks_before + number, "doc_ids": ids, "doc_words": pack(np.array([len(c) for c in codes])),
-                "words": pack(joined), "sizes": pack(sizes.ravel()),
-                "groups": b"\n".join(g for a in aligned for g in a["groups"]), "links": pack(links), "pairs": pairs, "counts": counts,
+                "words": pack(joined), "sizes": pack(sizes), "links": pack(links), "marks": marks.astype(np.uint8).tobytes(),
+                "pairs": pairs, "counts": np.bincount(links, times, len(pairs)).astype(np.int64),
             }
             yield pa.RecordBatch.from_pylist([row], schema)
 
@@ -207,22 +206,21 @@ def _in_blocks(batches: Iterable[pa.RecordBatch], both: TokenPair) -> Iterator[t
         yield ids, (list(known), codes)
 
 
-def _scored(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document from blocks whose pairs have their counts in the whole corpus."""
+def _scored(blocks: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """One row per document from blocks whose pairs have their scores in the whole corpus."""
     for batch in blocks:
         for row in range(batch.num_rows):
             at = {name: batch.column(name)[row] for name in batch.schema.names}
             numbers = lambda name, at=at: unpack(at[name].as_py()).astype(np.int64)
-            sizes, words = numbers("sizes").reshape(4, -1), numbers("words")
-            found = at["totals"].values
-            scores = np.zeros((2, len(at["pairs"].values)), np.int64)
-            if found is not None and len(found):
-                where = np.searchsorted(at["pairs"].values.to_numpy(), found.field(0).to_numpy())
-                scores[0, where], scores[1, where] = found.field(1).to_numpy(), found.field(2).to_numpy()
-            summed = np.pad(np.cumsum(scores[:, numbers("links")], axis=1), ((0, 0), (1, 0)))
-            ends = np.cumsum(sizes[3])
-            by_word = np.concatenate([sizes, summed[:, ends] - summed[:, ends - sizes[3]]])
-            groups = at["groups"].as_py().split(b"\n")
+            sizes, words, links = numbers("sizes"), numbers("words"), numbers("links")
+            pairs, found = at["pairs"].values.to_numpy(), at["scores"].values
+            scores = np.zeros((2, len(pairs)), np.int64)
+            if found is not None:
+                place, score = (found.field(i).to_numpy() for i in range(2))
+                scores[:, place] = score >> 1, score & 1
+            counts, groups = _spelled(sizes, pairs[links] // width, pairs[links] % width, np.frombuffer(at["marks"].as_py(), np.uint8))
+            summed, ends = np.pad(np.cumsum(scores[:, links], axis=1), ((0, 0), (1, 0))), np.cumsum(sizes)
+            by_word = np.concatenate([counts, summed[:, ends] - summed[:, ends - sizes]])
             stops = np.cumsum(numbers("doc_words"))
             starts = stops - numbers("doc_words")
             for i in range(0, len(stops), 256):
@@ -253,14 +251,15 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """
     model = Path(byte_level).read_text(encoding="utf-8"), Path(pieces).read_bytes()
     blocks = materialise(_blocks(docs, model), "token-alignment", _BLOCKS_A_FILE)
-    listed = blocks.select("block", F.explode(F.arrays_zip("pairs", "counts")).alias("p")).select("block", "p.*")
-    # The remainder of a pair is its second id.
     width = sentencepiece.SentencePieceProcessor(model_proto=model[1]).vocab_size()
-    second = Window.partitionBy(F.col("pairs") % width)
-    totals = listed.groupBy("pairs").agg(F.sum("counts").alias("total"))
-    totals = totals.withColumn("best", (F.col("total") == F.max("total").over(second)).cast("long"))
-    returned = listed.select("block", "pairs").join(totals, "pairs").groupBy("block").agg(F.collect_list(F.struct("pairs", "total", "best")).alias("totals"))
+    # The remainder of a pair is its second id. All pairs of one id lie together, so both windows need one shuffle.
+    listed = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "p"))
+    listed = listed.select("block", "place", "p.pairs", "p.counts", (F.col("p.pairs") % width).alias("second")).repartition("second")
+    listed = listed.withColumn("total", F.sum("counts").over(Window.partitionBy("second", "pairs")))
+    best = F.col("total") == F.max("total").over(Window.partitionBy("second"))
+    score = (2 * F.col("total") + best.cast("long")).alias("score")
+    returned = listed.select("block", "place", score).groupBy("block").agg(F.collect_list(F.struct("place", "score")).alias("scores"))
     return (
         blocks.drop("counts").join(returned, "block", "left")
-        .mapInArrow(_scored, "doc_id long, n_a long, n_b long, n_groups long, n_links long, count_sum long, n_best long, groups string")
+        .mapInArrow(lambda b: _scored(b, width), "doc_id long, n_a long, n_b long, n_groups long, n_links long, count_sum long, n_best long, groups string")
     )
