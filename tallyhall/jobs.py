@@ -119,55 +119,65 @@ def star(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> _Tables:
     return layers(spark, source_dir, as_of).gold
 
 
+def _refreshed(df: DataFrame, layer: str, name: str, warehouse_root: str | None) -> DataFrame:
+    """Replaces the table ``layer.name`` of the warehouse at ``warehouse_root`` by
+    ``df`` and returns it as stored; without a warehouse, ``df`` as it is."""
+    if warehouse_root is None:
+        return df
+    warehouse = Warehouse(df.sparkSession, warehouse_root)
+    warehouse.publish(layer, {name: df})
+    return warehouse.read(layer, name)
+
+
 # --- Silver ------------------------------------------------------------------
 
 
-def silver_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_crm_cust_info(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Clean CRM customers: newest row per id, trimmed names, decoded status and gender."""
-    return silver_layer(spark, source_dir).crm_cust_info
+    return _refreshed(silver_layer(spark, source_dir).crm_cust_info, "silver", "crm_cust_info", warehouse_root)
 
 
-def silver_crm_prd_info(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_crm_prd_info(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Clean product versions: split key, default cost, decoded line, derived end dates."""
-    return silver_layer(spark, source_dir).crm_prd_info
+    return _refreshed(silver_layer(spark, source_dir).crm_prd_info, "silver", "crm_prd_info", warehouse_root)
 
 
-def silver_crm_sales_details(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_crm_sales_details(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Clean sales lines: parsed dates, repaired amounts and prices; no line dropped."""
-    return silver_layer(spark, source_dir).crm_sales_details
+    return _refreshed(silver_layer(spark, source_dir).crm_sales_details, "silver", "crm_sales_details", warehouse_root)
 
 
-def silver_erp_cust_az12(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def silver_erp_cust_az12(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
     """Clean ERP customers: prefix stripped, future birthdates nulled, gender standardised."""
-    return silver_layer(spark, source_dir, as_of).erp_cust_az12
+    return _refreshed(silver_layer(spark, source_dir, as_of).erp_cust_az12, "silver", "erp_cust_az12", warehouse_root)
 
 
-def silver_erp_loc_a101(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_erp_loc_a101(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Clean ERP locations: hyphens removed from ids, countries standardised."""
-    return silver_layer(spark, source_dir).erp_loc_a101
+    return _refreshed(silver_layer(spark, source_dir).erp_loc_a101, "silver", "erp_loc_a101", warehouse_root)
 
 
-def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """ERP product categories copied unchanged with the load time."""
-    return silver_layer(spark, source_dir).erp_px_cat_g1v2
+    return _refreshed(silver_layer(spark, source_dir).erp_px_cat_g1v2, "silver", "erp_px_cat_g1v2", warehouse_root)
 
 
 # --- Gold ----------------------------------------------------------------------
 
 
-def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Customer dimension with dense surrogate keys."""
-    return star(spark, source_dir).dim_customers
+    return _refreshed(star(spark, source_dir).dim_customers, "gold", "dim_customers", warehouse_root)
 
 
-def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Product dimension (current versions) with dense surrogate keys."""
-    return star(spark, source_dir).dim_products
+    return _refreshed(star(spark, source_dir).dim_products, "gold", "dim_products", warehouse_root)
 
 
-def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Sales fact at line grain with surrogate keys."""
-    return star(spark, source_dir).fact_sales
+    return _refreshed(star(spark, source_dir).fact_sales, "gold", "fact_sales", warehouse_root)
 
 
 def sales_in_category(spark: SparkSession, source_dir: str, category: str = "Parts") -> DataFrame:
@@ -411,9 +421,9 @@ def customer_segment_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.customer_segment_counts(fact_sales(spark, source_dir))
 
 
-def report_customers(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
+def report_customers(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
     """Publishes the customer report, one KPI row per buying customer from dated lines, and returns it."""
-    return star(spark, source_dir, as_of).report_customers
+    return _refreshed(star(spark, source_dir, as_of).report_customers, "gold", "report_customers", warehouse_root)
 
 
 def report_products(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -594,12 +604,14 @@ def load_gold(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse
 
 
 def table_profile(spark: SparkSession, source_dir: str, as_of=REPORT_DATE, warehouse_root: str | None = None) -> DataFrame:
-    """Loads all three layers from the raw tables and lists every table with
-    its layer and row count."""
+    """Every table of the warehouse at ``warehouse_root`` with its layer and row
+    count. Without a warehouse, or if it is still empty, all three layers are
+    loaded from the raw tables first."""
     wh = _warehouse(spark, warehouse_root)
-    P.load_bronze_tables(spark, _bronze(spark, source_dir), wh)
-    P.load_silver(spark, wh, as_of)
-    P.load_gold(spark, wh, as_of)
+    if not wh.tables():
+        P.load_bronze_tables(spark, _bronze(spark, source_dir), wh)
+        P.load_silver(spark, wh, as_of)
+        P.load_gold(spark, wh, as_of)
     return P.table_profile(wh)
 
 

@@ -67,3 +67,20 @@ def test_pairs_and_cohorts_agree_with_plain_counting(spark):
     fact = spark.createDataFrame(orders, "customer_key long, order_date string, sales_amount int").withColumn("order_date", F.col("order_date").cast("date"))
     got = [tuple(r)[1:] for r in A.customer_cohort_retention(fact).orderBy("cohort_month", "months_since").collect()]
     assert got == [(0, 2, 2, 1.0, 6), (1, 2, 1, 0.5, 0), (0, 1, 1, 1.0, 7)]
+
+
+def test_single_tables_replace_the_named_ones(spark, tmp_path):
+    folder, root = data_dir("sf0.001"), str(tmp_path / "warehouse")
+    jobs_of = {
+        "silver.crm_cust_info": jobs.silver_crm_cust_info, "silver.crm_prd_info": jobs.silver_crm_prd_info,
+        "silver.crm_sales_details": jobs.silver_crm_sales_details, "silver.erp_cust_az12": jobs.silver_erp_cust_az12,
+        "silver.erp_loc_a101": jobs.silver_erp_loc_a101, "silver.erp_px_cat_g1v2": jobs.silver_erp_px_cat_g1v2,
+        "gold.dim_customers": jobs.dim_customers, "gold.dim_products": jobs.dim_products,
+        "gold.fact_sales": jobs.fact_sales, "gold.report_customers": jobs.report_customers,
+    }
+    rows = {name: job(spark, folder, warehouse_root=root).count() for name, job in jobs_of.items()}
+    jobs.dim_products(spark, folder, warehouse_root=root)  # a second refresh replaces the first one's rows
+    assert all(rows.values()) and {name: spark.table(name).count() for name in jobs_of} == rows
+    # The profile counts what is there, without loading anything.
+    profile = jobs.table_profile(spark, "no such folder", warehouse_root=root).collect()
+    assert {f"{r.layer}.{r.table_name}": r.row_count for r in profile} == rows
