@@ -13,9 +13,11 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -81,7 +83,10 @@ def density(folded: str, automaton: ahocorasick.Automaton) -> float:
             hits[end - length] = max(weight, hits.get(end - length, 0.0))  # the strongest entry of a word
         else:
             excepted.append((end - length, end))
-    total = sum(w for at, w in hits.items() if not any(a <= at < b for a, b in excepted))
+    excepted.sort()
+    starts, reach = [a for a, _ in excepted], [0, *accumulate((b for _, b in excepted), max)]
+    # A hit is excepted if a phrase that starts at or before it goes on past it.
+    total = sum(w for at, w in hits.items() if reach[bisect_right(starts, at)] <= at)
     return math.log1p(100 * total / (len(folded.split()) + 20)) if total else 0.0
 
 

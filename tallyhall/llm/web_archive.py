@@ -11,6 +11,7 @@ Archives are written and read by Spark, in any file system that it reaches.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import re
 from collections.abc import Iterator
@@ -55,12 +56,12 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return b"%b\r\n%b\r\n%b" % (_VERSION, head.encode(), block)
 
 
-def records(record_id: str, uri: str | None, payload: bytes, digest: str, original: str | None) -> Iterator[bytes]:
+def records(record_id: str, uri: str | None, payload: bytes, digest: str, original: str | None, date: str) -> Iterator[bytes]:
     """The WARC records of one page: a response in one or more segments, or a revisit."""
-    about = {"WARC-Target-URI": uri and quote(uri, safe="%/:=&?~#+!$,;'@()*[]"), "WARC-Payload-Digest": f"sha1:{digest}"}
+    about = {"Content-Type": "application/http;msgtype=response", "WARC-Target-URI": uri and quote(uri, safe="%/:=&?~#+!$,;'@()*[]"), "WARC-Payload-Digest": f"sha1:{digest}"}
     if original is not None:
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        fields = {"WARC-Type": "revisit", "WARC-Record-ID": f"<{record_id}>", **about, "WARC-Refers-To": f"<{original}>", "WARC-Profile": profile}
+        fields = {"WARC-Type": "revisit", "WARC-Record-ID": f"<{record_id}>", "WARC-Date": date, **about, "WARC-Refers-To": f"<{original}>", "WARC-Profile": profile}
         yield _record(fields, b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload))
         return
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
@@ -70,6 +71,7 @@ def records(record_id: str, uri: str | None, payload: bytes, digest: str, origin
         fields = {
             "WARC-Type": "response" if first else "continuation",
             "WARC-Record-ID": f"<{record_id}>" if first else f"<{record_id}:{number}>",
+            "WARC-Date": date,
             **(about if first else {}),
             "WARC-Segment-Number": number if len(starts) > 1 else None,
             "WARC-Segment-Origin-ID": None if first else f"<{record_id}>",
@@ -78,14 +80,16 @@ def records(record_id: str, uri: str | None, payload: bytes, digest: str, origin
         yield _record(fields, block[start : start + SEGMENT])
 
 
-def write(pages: DataFrame, folder: str) -> None:
+def write(pages: DataFrame, folder: str, archived_at: dt.datetime | None = None) -> None:
     """Archives ``pages`` (``record_id, uri, payload``, the payload binary; NULL is empty).
 
     Of equal payloads of at least LEAST_SHARED bytes, the record with the
     largest ``preference`` (a long) is stored and the others refer to it. Record
     ids are URIs, never NULL, and unique: of records that share one, readers
-    can't tell the segments apart, and report them as incomplete.
+    can't tell the segments apart, and report them as incomplete. All records
+    are dated ``archived_at``, by default now.
     """
+    date = (archived_at or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("payload", F.lit(b""))
     pages = pages.select("record_id", "uri", "preference", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     originals = (
@@ -99,7 +103,7 @@ def write(pages: DataFrame, folder: str) -> None:
         for batch in batches:
             for i in range(0, len(batch), 256):
                 rows = batch.slice(i, 256).to_pylist()
-                out = [r for row in rows for r in records(row["record_id"], row["uri"], row["payload"], row["digest"], row["original"])]
+                out = [r for row in rows for r in records(row["record_id"], row["uri"], row["payload"], row["digest"], row["original"], date)]
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
     # The text writer stores a string's bytes as they are, and the separator ends each record.

@@ -283,7 +283,7 @@ def test_archives_read_back(spark, tmp_path):
 
 
 def test_a_missing_segment_is_noticed(spark, tmp_path):
-    parts = list(web_archive.records("urn:x:1", None, b"z" * 100_000, "0", None))
+    parts = list(web_archive.records("urn:x:1", None, b"z" * 100_000, "0", None, "2024-01-01T00:00:00Z"))
     (tmp_path / "a.warc.gz").write_bytes(b"".join(p + b"\r\n\r\n" for i, p in enumerate(parts) if i != 1))
     (row,) = web_archive.read(spark, str(tmp_path)).collect()
     assert not row.complete and row.payload is None
@@ -315,3 +315,24 @@ def test_jobs_run_on_odd_tables(spark):
         jobs.mixed_sources, jobs.token_digests, jobs.archived_pages, jobs.url_verdicts,
     ):
         assert job(spark, folder("odd")).count() > 0, job.__name__
+
+
+def test_exceptions_cancel_hits_in_texts_of_any_length():
+    # Made-up words; the long text is full of both hits and exceptions.
+    plain = lambda text: toxicity.fold(text).strip()
+    phrases = "clown fish", "a clown", "fish fish"
+    lexicon = toxicity.Lexicon({plain("clown"): 5.0, plain("clo"): 2.0, plain("fish"): 1.0}, tuple(map(plain, phrases)))
+    rng = random.Random(3)
+    for n in (1, 5, 40, 300_000):
+        words = rng.choices(["clown", "fish", "a", "close", "swims"], k=n)
+        pairs = {i for i in range(n - 1) if " ".join(words[i : i + 2]) in phrases}
+        found = [{"clown": 5.0, "close": 2.0, "fish": 1.0}.get(w, 0.0) for w in words]
+        total = sum(w for i, w in enumerate(found) if not {i, i - 1} & pairs)
+        assert toxicity.density(toxicity.fold(" ".join(words)), lexicon.automaton()) == pytest.approx(np.log1p(100 * total / (n + 20)))
+
+
+def test_archive_records_have_all_mandatory_fields():
+    revisit = web_archive.records("urn:x:2", "http://x/", b"", "0", "urn:x:1", "2024-01-01T00:00:00Z")
+    for record in [*web_archive.records("urn:x:1", None, b"z" * 100_000, "0", None, "2024-01-01T00:00:00Z"), *revisit]:
+        head = record.split(b"\r\n\r\n")[0]
+        assert all(b"\r\n" + name + b": " in head for name in (b"WARC-Record-ID", b"Content-Length", b"WARC-Date", b"WARC-Type"))
