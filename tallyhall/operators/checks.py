@@ -4,9 +4,7 @@ can be counted, stored or inspected.
 
 Checks that compare a large table against a key set first reduce the large
 side to its distinct keys (partial aggregation runs before the shuffle), find
-the failing keys there, and only then pick the failing rows with a semi join
-whose key set is broadcast when it is proven small. The line-level table is
-never shuffled just to test membership.
+the failing keys there, and only then pick the failing rows with a semi join.
 """
 
 from __future__ import annotations

@@ -2,10 +2,9 @@
 
 Dimensions get dense surrogate keys from :func:`dense_key`, which numbers rows
 in a global order without a single-task window. The fact swaps business keys
-for surrogate keys with two lookups; each lookup is broadcast only when its
-size is checked to be small, otherwise it is a shuffle join whose hot keys
-(one product carries a tenth of all lines, unmatched lines share a NULL key)
-adaptive execution splits.
+for surrogate keys with two lookups. Adaptive execution broadcasts a lookup that
+turns out small; otherwise it splits the hot keys of the shuffle join (one
+product carries a tenth of all lines, unmatched lines share a NULL key).
 """
 
 from __future__ import annotations
