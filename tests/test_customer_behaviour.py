@@ -76,7 +76,7 @@ def test_active_customers_of_any_months_come_from_the_summaries(spark):
 def test_purchase_patterns_equal_plain_counting(spark):
     # Made-up purchases of four products on a few days.
     rng = random.Random(4)
-    lines = [(c, rng.choice("abcd"), dt.date(2024, 1, rng.randrange(1, 6))) for c in range(20) for _ in range(rng.randrange(1, 7))]
+    lines = [(c, rng.choice("abcd"), dt.date(2024, 1, rng.randrange(1, 9))) for c in range(20) for _ in range(rng.randrange(2, 14))]
     extra = [(0, "gone", dt.date(2024, 1, 1)), (99, "a", dt.date(2024, 1, 1)), (0, "a", None), lines[0]]
     sales = spark.createDataFrame(lines + extra, "sls_cust_id long, sls_prd_key string, sls_order_dt date")
     customers = spark.createDataFrame([(c,) for c in range(30)], "cst_id long")
