@@ -20,6 +20,7 @@ from tallyhall.plans import clusters as K
 from tallyhall.plans import customers as C
 from tallyhall.plans import gold as G
 from tallyhall.plans import matching as M
+from tallyhall.plans import outlook as O
 from tallyhall.plans import pipeline as P
 from tallyhall.plans import quality as Q
 from tallyhall.plans import reports as R
@@ -403,6 +404,18 @@ def time_to_next_purchase(spark: SparkSession, source_dir: str, as_of=REPORT_DAT
     return C.time_to_next_purchase(g.fact_sales, g.dim_customers, as_of)
 
 
+def recommend_products(spark: SparkSession, source_dir: str, cutoff=FORECAST_FROM) -> DataFrame:
+    """Ten products per customer not bought before ``cutoff``, and whether they were bought later."""
+    silver = silver_layer(spark, source_dir)
+    return O.recommend_products(silver.crm_sales_details, silver.crm_cust_info, silver.crm_prd_info, cutoff)
+
+
+def predict_customer_spend(spark: SparkSession, source_dir: str, cutoff=FORECAST_FROM) -> DataFrame:
+    """Each customer's expected sales in the twelve months from ``cutoff`` on, beside those made."""
+    silver = silver_layer(spark, source_dir)
+    return O.predict_customer_spend(silver.crm_sales_details, silver.crm_cust_info, cutoff)
+
+
 # --- Reports -------------------------------------------------------------------
 
 
@@ -577,6 +590,15 @@ def quarantine_sales(spark: SparkSession, source_dir: str, path: str | None = No
     return Q.quarantine_sales(lay.bronze.crm_sales_details, silver.crm_cust_info, silver.crm_prd_info, path)[1]
 
 
+def reconcile_sales_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per order year in the raw feed, in silver and in the fact."""
+    lay = layers(spark, source_dir)
+    gold = lay.gold
+    return Q.reconcile_sales_layers(
+        lay.bronze.crm_sales_details, lay.silver.crm_sales_details, gold.fact_sales, gold.dim_products, gold.dim_customers
+    )
+
+
 def match_mistyped_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP customer numbers that match none, with the CRM number they were probably meant to be."""
     silver = silver_layer(spark, source_dir)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhall.functions.exprs import decode
+from tallyhall.functions.exprs import decode, parse_yyyymmdd
 from tallyhall.operators import checks as C
 from tallyhall.operators.cleanse import (
     country_name,
@@ -345,3 +345,30 @@ def quarantine_sales(raw: DataFrame, customers: DataFrame, products: DataFrame,
     judged.withColumn("held", F.size("reasons") > 0).write.partitionBy("held").parquet(path)
     written = raw.sparkSession.read.schema(judged.withColumn("held", F.lit(True)).schema).parquet(path)
     return written.where("not held").select(*raw.columns), written.where("held").drop("held")
+
+
+def reconcile_sales_layers(raw: DataFrame, silver: DataFrame, fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue per order year in the raw feed, in silver and in the fact, and what
+    repairs and joins change of it. A line is multiplied if several dimension rows
+    have its product or its customer; lines without a valid date share a NULL year."""
+    repeated = lambda dim, key: dim.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_of")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    total = lambda amount: F.coalesce(F.sum(F.col(amount).cast("long")), F.lit(0))
+    lines = F.count(F.lit(1))
+    source = raw.groupBy(F.year(parse_yyyymmdd("sls_order_dt")).alias("order_year")).agg(lines.alias("source_lines"), total("sls_sales").alias("raw_sales"))
+    # Lines are counted per customer before they meet the customers, so that a busy one is a few rows.
+    by_customer = (
+        silver.join(repeated(products, "product_number"), F.col("sls_prd_key") == F.col("_of"), "left")
+        .groupBy(F.year("sls_order_dt").alias("order_year"), "sls_cust_id")
+        .agg(lines.alias("lines"), F.count("_n").alias("multiplied"), total("sls_sales").alias("sales"))
+    )
+    clean = by_customer.join(repeated(customers, "customer_id"), F.col("sls_cust_id") == F.col("_of"), "left").groupBy("order_year").agg(
+        F.sum(F.when(F.col("_n").isNull(), F.col("multiplied")).otherwise(F.col("lines"))).alias("multiplied_lines"), total("sales").alias("silver_sales")
+    )
+    gold = fact.groupBy(F.year("order_date").alias("order_year")).agg(lines.alias("gold_lines"), total("sales_amount").alias("gold_sales"))
+    parts = source.unionByName(clean, allowMissingColumns=True).unionByName(gold, allowMissingColumns=True)
+    names = ["source_lines", "gold_lines", "multiplied_lines", "raw_sales", "silver_sales", "gold_sales"]
+    years = parts.groupBy("order_year").agg(*(total(name).alias(name) for name in names))
+    return years.select(
+        "order_year", *names, (F.col("silver_sales") - F.col("raw_sales")).alias("repair_effect"),
+        (F.col("gold_sales") - F.col("silver_sales")).alias("join_effect"),
+    )

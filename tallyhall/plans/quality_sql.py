@@ -2,7 +2,7 @@
 profiles, over the raw tables registered as views under their own names;
 reporting date 2025-01-01."""
 
-from tallyhall.plans.gold_sql import over_star
+from tallyhall.plans.gold_sql import STAR_CTES, over_star
 from tallyhall.plans.silver_sql import SILVER_CTES
 from tallyhall.schemas import GOLD
 
@@ -206,3 +206,27 @@ QUALITY_SUITE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS check_name, n AS rows_found, n = 0 AS passed FROM (SELECT count(*) AS n FROM ({sql}) q) c"
     for name, sql in SUITE_CHECKS_SQL.items()
 )
+
+RECONCILE_SALES_LAYERS_SQL = f"""
+    WITH {STAR_CTES},
+    matches AS (
+        SELECT year(s.sls_order_dt) AS order_year, s.sls_sales,
+               greatest(1, (SELECT count(*) FROM dim_products p WHERE p.product_number = s.sls_prd_key))
+               * greatest(1, (SELECT count(*) FROM dim_customers c WHERE c.customer_id = s.sls_cust_id)) AS times
+        FROM silver_crm_sales_details s
+    ),
+    source AS (
+        SELECT year(CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999
+                    THEN try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') END) AS order_year, coalesce(sum(sls_sales), 0) AS raw_sales
+        FROM crm_sales_details GROUP BY 1
+    ),
+    layers AS (
+        SELECT order_year, count(*) AS source_lines, sum(times) AS gold_lines, count(*) FILTER (times > 1) AS multiplied_lines,
+               coalesce(sum(sls_sales), 0) AS silver_sales, coalesce(sum(sls_sales * times), 0) AS gold_sales
+        FROM matches GROUP BY 1
+    )
+    SELECT CAST(l.order_year AS INTEGER) AS order_year, source_lines, CAST(gold_lines AS BIGINT) AS gold_lines, multiplied_lines,
+           CAST(raw_sales AS BIGINT) AS raw_sales, CAST(silver_sales AS BIGINT) AS silver_sales, CAST(gold_sales AS BIGINT) AS gold_sales,
+           CAST(silver_sales - raw_sales AS BIGINT) AS repair_effect, CAST(gold_sales - silver_sales AS BIGINT) AS join_effect
+    FROM layers l JOIN source s ON l.order_year IS NOT DISTINCT FROM s.order_year
+"""

@@ -10,6 +10,8 @@ from tallyhall.plans import analytics_sql as AQ
 from tallyhall.plans import customers as C
 from tallyhall.plans import gold as G
 from tallyhall.plans import gold_sql as GQ
+from tallyhall.plans import quality as Q
+from tallyhall.plans import quality_sql as QQ
 from tallyhall.plans import reports as R
 from tallyhall.plans import reports_sql as RQ
 from tallyhall.plans import trends as T
@@ -26,8 +28,12 @@ FOLDERS = ["sf0.001", "odd"]
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
-def layers(request, spark):
-    folder = data_dir(request.param)
+def folder(request):
+    return data_dir(request.param)
+
+
+@pytest.fixture(scope="module")
+def layers(folder, spark):
     silver = build_silver(read_bronze(spark, folder), AS_OF)
     gold = G.build_gold(silver)
     return silver, gold, duck_over(folder)
@@ -109,6 +115,13 @@ CASES = {
 }
 
 
+def test_sales_reconcile_across_layers(layers, folder, spark):
+    silver, g, con = layers
+    raw = read_bronze(spark, folder).crm_sales_details
+    got = Q.reconcile_sales_layers(raw, silver.crm_sales_details, g.fact_sales, g.dim_products, g.dim_customers)
+    assert_matches_sql(got, con, QQ.RECONCILE_SALES_LAYERS_SQL)
+
+
 @pytest.mark.parametrize("name", list(CASES))
 def test_plan_matches_sql(layers, name):
     _, gold, con = layers
