@@ -4,7 +4,8 @@ A linear-chain conditional random field labels every line as content or
 boilerplate: features of a line speak for either, and neighbouring lines tend to
 be alike. The Viterbi algorithm finds the likeliest labels, and a document is
 kept if at least half of its words are in lines of content. The field is fitted
-on labelled documents, whose lines all take the document's label.
+on labelled documents, whose lines take the document's label. So that it learns
+where labels change, runs of lines of low quality are also set into good texts.
 
 Repetition, symbols and length are counted as well, and reject the plainest
 cases.
@@ -105,16 +106,31 @@ class LineField:
         return np.array(out[::-1])
 
 
-def _train(sequences: list[tuple[np.ndarray, int]], steps: int = 150, rate: float = 0.1, penalty: float = 1.0) -> LineField:
-    """Maximises the likelihood of the labels, by gradient steps of adaptive size."""
+def _with_insertions(texts: list[tuple[np.ndarray, int]], seed: int = 7) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Training sequences with a label for each line: all texts in parts, and the parts of
+    low quality once more, cut into runs of any length, each somewhere inside a part of good quality."""
+    parts = [(x[i : i + SEQUENCE_LINES], label) for x, label in texts for i in range(0, len(x), SEQUENCE_LINES)]
+    found = [(x, np.full(len(x), label)) for x, label in parts]
+    good, rng = [x for x, label in parts if label], np.random.default_rng(seed)
+    for x, label in parts:
+        while not label and good and len(x):
+            host, n = good[rng.integers(len(good))], rng.integers(1, SEQUENCE_LINES)
+            at = rng.integers(len(host) + 1)
+            labels = np.ones(len(host) + len(x[:n]), int)
+            labels[at : at + len(x[:n])] = 0
+            found.append((np.concatenate([host[:at], x[:n], host[at:]]), labels))
+            x = x[n:]
+    return found
+
+
+def _train(sequences: list[tuple[np.ndarray, np.ndarray]], steps: int = 150, rate: float = 0.1, penalty: float = 1.0) -> LineField:
+    """Maximises the likelihood of the lines' labels, by gradient steps of adaptive size."""
     longest = max(len(x) for x, _ in sequences)
     x, inside = np.zeros((len(sequences), longest, _FEATURES)), np.zeros((len(sequences), longest), bool)
-    for i, (rows, _) in enumerate(sequences):
-        x[i, : len(rows)], inside[i, : len(rows)] = rows, True
-    y = np.array([label for _, label in sequences])
-    given = np.zeros((2, 2))
-    for label in (0, 1):
-        given[label, label] = (inside.sum(axis=1) - 1)[y == label].sum()
+    y, given = np.zeros(inside.shape), np.zeros((2, 2))
+    for i, (rows, labels) in enumerate(sequences):
+        x[i, : len(rows)], inside[i, : len(rows)], y[i, : len(rows)] = rows, True, labels
+        np.add.at(given, (labels[:-1], labels[1:]), 1)
     values = np.zeros(_FEATURES + 4)
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
@@ -132,7 +148,7 @@ def _train(sequences: list[tuple[np.ndarray, int]], steps: int = 150, rate: floa
         share = np.where(inside, np.exp(both[:, :, 1] - total), 0)
         pair = forward[:, :-1, :, None] + moves + (speaks[:, 1:] + backward[:, 1:])[:, :, None] - total[:, 1:, None, None]
         expected = np.exp(pair)[inside[:, 1:]].sum(axis=0)
-        slope = np.concatenate([((inside * y[:, None] - share)[:, :, None] * x).sum(axis=(0, 1)), (given - expected).ravel()])
+        slope = np.concatenate([((y - share)[:, :, None] * x).sum(axis=(0, 1)), (given - expected).ravel()])
         slope = (slope - penalty * values) / len(sequences)
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         values = values + rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
@@ -160,8 +176,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> LineField:
     rows = sample.mapInArrow(features, "doc_id long, rows binary, label int").where("length(rows) > 0").orderBy("doc_id", "rows").collect()
     if len({r.label for r in rows}) < 2:
         return LineField(np.eye(1, _FEATURES, 2 * len(_KINDS))[0], np.zeros((2, 2)))
-    texts = ((np.frombuffer(r.rows, np.float32).reshape(-1, _FEATURES), r.label) for r in rows)
-    return _train([(x[i : i + SEQUENCE_LINES], label) for x, label in texts for i in range(0, len(x), SEQUENCE_LINES)])
+    return _train(_with_insertions([(np.frombuffer(r.rows, np.float32).reshape(-1, _FEATURES), r.label) for r in rows]))
 
 
 def judge(docs: DataFrame, field: LineField) -> DataFrame:
@@ -169,7 +184,8 @@ def judge(docs: DataFrame, field: LineField) -> DataFrame:
 
     ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` (long),
     ``base_failed``, ``content_share`` of the words, and ``kept``. A NULL, empty
-    or blank text has no words and is rejected.
+    or blank text has no words and is rejected. Texts are read whole, however long;
+    repeated rows are judged alike, and an empty table gives an empty result.
     """
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     schema = "doc_id long, " + ", ".join(f"{n} long" for n in names) + ", content_share double"

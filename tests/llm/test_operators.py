@@ -224,6 +224,28 @@ def test_the_end_of_long_documents_teaches_quality(spark):
     assert field.labels(line_quality.lines(prose(40).encode())[0]).all()
 
 
+def test_junk_inside_an_article_is_labelled_alone(spark):
+    # Made-up documents, each wholly prose or wholly junk.
+    rng = random.Random(13)
+    prose = lambda n: [" ".join(words(rng, 9)) + "." for _ in range(n)]
+    junk = lambda n: [" ".join(rng.choices(["##", "||", "$$", "%%", "MENU", "12"], k=6)) for _ in range(n)]
+    docs = [(i, "\n".join(junk(12) if i % 4 == 0 else prose(12))) for i in range(80)]
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i, _ in docs], "doc_id long, quality int")
+    field = line_quality.fit(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    for before, inside, after in [(10, 3, 10), (4, 8, 20), (15, 2, 5)]:
+        text = "\n".join(prose(before) + junk(inside) + prose(after)).encode()
+        assert field.labels(line_quality.lines(text)[0]).tolist() == [True] * before + [False] * inside + [True] * after
+
+
+def test_quality_of_odd_rows(spark):
+    rows = [(1, None, "x"), (2, "", "x"), (3, " \n\t", "x"), (4, "a b " * 100_000, "x"), (5, "one two", None), (5, "one two", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    field = line_quality.fit(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    got = sorted((r.doc_id, r.n_words, r.kept) for r in line_quality.judge(docs, field).collect())
+    assert got == [(1, 0, False), (2, 0, False), (3, 0, False), (4, 200_000, False), (5, 2, False), (5, 2, False)]
+    assert line_quality.judge(docs.limit(0), field).count() == 0
+
+
 def test_quality_follows_labels(spark):
     judged = jobs.quality_verdicts(spark, folder("sf0.01"))
     labels = spark.read.parquet(folder("sf0.01") + "/labels.parquet")
