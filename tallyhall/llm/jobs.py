@@ -93,10 +93,15 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that the source mix takes of every document: ``doc_id, size, source_size, target, taken``."""
+    """Words that the source mix takes of every document: ``doc_id, size, source_size, target, taken``.
+
+    The mix is written as shards of packed blocks to a new folder under the
+    checkpoint folder, and counted from there.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    targets, placed = mixing.mix(docs)
-    taken = placed.groupBy(F.col("doc_id").alias("its")).agg(F.sum("words").alias("taken"))
+    targets, slots = mixing.pack(docs)
+    shards = mixing.write_shards(slots, scratch_path(spark, "mixed-shards"))
+    taken = mixing.placements(shards).groupBy(F.col("doc_id").alias("its")).agg(F.sum("words").alias("taken"))
     known = targets.select(F.col("source").alias("of"), "source_size", "target")
     return (
         docs.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("of")))

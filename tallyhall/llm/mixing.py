@@ -8,7 +8,12 @@ of a fixed length. The mix is a list of slots, each filled with one block:
    the target, so that shards vary and the whole mix doesn't;
 2. a source's slots run through its blocks in the order of a pseudorandom
    permutation of the block numbers, a new one for every pass;
-3. slots and blocks meet in a join on source and block number.
+3. slots and blocks meet in a join on source and block number;
+4. the slots of a shard, whatever their sources, take their places in it by
+   another permutation.
+
+A shard is written as the list of its blocks, each with the pieces of documents
+that it holds, in order: training reads a shard from front to back.
 
 Everything depends on ids, sizes and the seed alone, so that a rerun, or a task
 repeated after a lost executor, gives the same mix. Documents are dealt into
@@ -28,8 +33,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.llm.common import materialise, word_count
+from tallyhall.session import scratch_path
 
 _DOCS_PER_BUCKET = 5_000
+#: Slots that a task makes, about, and slots that are stored together in order.
+_SLOTS_PER_TASK, _RUN = 65_536, 1_024
 
 
 def water_fill(sizes: Sequence[float], weights: Sequence[float], total: float, most: float) -> list[float]:
@@ -91,7 +99,7 @@ def source_targets(docs: DataFrame, weights: Sequence[float], share: float, most
 
 
 def _slots(targets: DataFrame, block: int, shard_slots: int, seed: int) -> DataFrame:
-    """One row per slot: ``shard, src, pass, block, most`` (words it may take)."""
+    """One row per slot: ``shard, slot`` (its place there), ``src, pass, block, most`` (words it may take)."""
     total = targets.select(F.sum(F.ceil(F.col("target") / block))).first()[0] or 0
     shards = max(1, -(-int(total) // shard_slots))
 
@@ -121,19 +129,22 @@ def _slots(targets: DataFrame, block: int, shard_slots: int, seed: int) -> DataF
     drawn = (
         targets.mapInPandas(counts, "shard long, src int, blocks long, first long, n long, last long, last_words long")
         .where("n > 0")
-        .repartition("shard", "src")
-        .withColumn("slot", F.explode(F.expr("sequence(first, first + n - 1)")))
-        .withColumn("pass", F.expr("cast(slot div blocks as int)"))
+        .withColumn("upto", F.sum("n").over(Window.partitionBy("shard").orderBy("src")))
+        .withColumn("held", F.sum("n").over(Window.partitionBy("shard")))
+        # These few rows become many: a stated number of tasks isn't merged.
+        .repartition(int(total) // _SLOTS_PER_TASK + 1, "shard", "src")
+        .withColumn("of_source", F.explode(F.expr("sequence(first, first + n - 1)")))
+        .withColumn("pass", F.expr("cast(of_source div blocks as int)"))
     )
-    key = F.xxhash64("src", "pass", F.lit(seed)).bitwiseAND(F.lit((1 << 62) - 1))
+    key = lambda *parts: F.xxhash64(*parts, F.lit(seed)).bitwiseAND(F.lit((1 << 62) - 1))
     return drawn.select(
-        "shard", "src", "pass",
-        image(F.col("slot") % F.col("blocks"), "blocks", key).alias("block"),
-        F.when(F.col("slot") == F.col("last"), F.col("last_words")).otherwise(block).alias("most"),
+        "shard", image(F.expr("upto - n + of_source - first"), "held", key("shard")).alias("slot"), "src", "pass",
+        image(F.col("of_source") % F.col("blocks"), "blocks", key("src", "pass")).alias("block"),
+        F.when(F.col("of_source") == F.col("last"), F.col("last_words")).otherwise(block).alias("most"),
     )
 
 
-def mix(
+def pack(
     docs: DataFrame,
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
@@ -144,13 +155,14 @@ def mix(
 ) -> tuple[DataFrame, DataFrame]:
     """Mixes documents (``doc_id, source, size`` in words) to target weights.
 
-    Returns the targets (see :func:`source_targets`) and the placements, one row
-    per piece of a document in a slot: ``shard, pass, doc_id, start, words``,
-    where ``start`` counts words from the document's beginning. The mix holds
+    Returns the targets (see :func:`source_targets`) and the filled slots:
+    ``shard, slot, src, pass, pieces``, where ``slot`` counts from 0 in each shard and
+    ``pieces`` lists ``doc_id, start, words`` in the order of the block; ``start``
+    counts words from the document's beginning. The mix holds
     ``share`` times all words; no source is taken more than ``most`` times
     (2 at most). Each source's placed words differ from its target by less than
     one block. A NULL or negative size counts 0; documents of size 0 and an
-    empty table have no placements; rows sharing a doc_id are placed one by one
+    empty table fill no slots; rows sharing a doc_id are placed one by one
     under that id.
     """
     size = F.greatest(F.coalesce(F.col("size"), F.lit(0)), F.lit(0)).cast("long")
@@ -171,26 +183,56 @@ def mix(
         .join(starts, ["src", "bucket"])
         .withColumn("at", F.col("base") + F.col("upto") - F.col("size"))
     )
-    pieces = laid.withColumn("block", F.explode(F.expr(f"sequence(at div {block}, (at + size - 1) div {block})"))).select(
-        "src", "block", "doc_id",
-        F.expr(f"greatest(at, block * {block})").alias("from"),
-        F.expr(f"least(at + size, (block + 1) * {block})").alias("to"),
-        "at",
+    piece = F.struct(
+        F.expr(f"greatest(at - block * {block}, 0)").alias("from"), "doc_id", F.expr(f"greatest(block * {block} - at, 0)").alias("start"),
+        F.expr(f"least(at + size, (block + 1) * {block}) - greatest(at, block * {block})").alias("words"),
+    )
+    # A block has no more pieces than words.
+    blocks = (
+        laid.withColumn("block", F.explode(F.expr(f"sequence(at div {block}, (at + size - 1) div {block})")))
+        .groupBy("src", "block").agg(F.collect_list(piece).alias("pieces"))
+    )
+    taken = F.transform(
+        F.filter(F.array_sort("pieces", lambda a, b: (a["from"] - b["from"]).cast("int")), lambda p: p["from"] < F.col("most")),
+        lambda p: F.struct(p["doc_id"].alias("doc_id"), p["start"].alias("start"), F.least(p["words"], F.col("most") - p["from"]).alias("words")),
     )
     # The slots come from a table of a few rows, which doesn't tell the optimizer how many they are: without
     # the hint it would broadcast them.
-    placed = (
-        _slots(targets, block, shard_slots, seed).hint("merge").join(pieces, ["src", "block"])
-        .withColumn("words", F.expr(f"least(to, block * {block} + most) - from"))
-        .where("words > 0")
-        .select("shard", "pass", "doc_id", (F.col("from") - F.col("at")).alias("start"), "words")
-    )
-    return targets, placed
+    filled = _slots(targets, block, shard_slots, seed).hint("merge").join(blocks, ["src", "block"])
+    return targets, filled.select("shard", "slot", "src", "pass", taken.alias("pieces"))
+
+
+def write_shards(slots: DataFrame, path: str) -> DataFrame:
+    """Writes filled slots as Parquet to a new folder and returns them as stored.
+
+    Every file holds whole runs of a shard's slots in order, so that no task
+    orders a shard alone."""
+    run = F.expr(f"slot div {_RUN}")
+    slots.repartition("shard", run).sortWithinPartitions("shard", "slot").write.parquet(path)
+    return slots.sparkSession.read.schema(slots.schema).parquet(path)
+
+
+def placements(slots: DataFrame) -> DataFrame:
+    """One row per piece of a document in a slot: ``shard, slot, pass, place`` in the block, ``doc_id, start, words``."""
+    return slots.select("shard", "slot", "pass", F.posexplode("pieces").alias("place", "piece")).select("shard", "slot", "pass", "place", "piece.*")
+
+
+def mix(docs: DataFrame, **settings) -> tuple[DataFrame, DataFrame]:
+    """The targets and the :func:`placements` of the mix; see :func:`pack`."""
+    targets, slots = pack(docs, **settings)
+    return targets, placements(slots)
 
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def excerpts(text: str, pieces: list[tuple[int, int]]) -> list[str]:
+    """Each piece (first word, number of words) of a text."""
+    words = [m.span() for m in _WORD.finditer(text)]
+    found = (words[start : start + n] for start, n in pieces)
+    return [text[part[0][0] : part[-1][1]] if part else "" for part in found]
+
+
 def excerpt(text: str, pieces: list[tuple[int, int]]) -> str:
     """The pieces (first word, number of words, in order) of a text, with the white space inside them."""
     words = [m.span() for m in _WORD.finditer(text)]
@@ -205,15 +247,34 @@ def excerpt(text: str, pieces: list[tuple[int, int]]) -> str:
     return "\n".join(text[words[a][0] : words[b - 1][1]] for a, b in joined)
 
 
+def block_texts(slots: DataFrame, docs: DataFrame) -> DataFrame:
+    """The text of every filled slot: ``shard, slot, text``, its pieces a line end apart.
+
+    ``docs`` are the documents (``doc_id, text``) that were packed. One of several
+    rows with the same id gives the text for all."""
+
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array, pieces: pa.Array) -> pa.Array:
+        rows = ([(p["start"], p["words"]) for p in ps.as_py()] for ps in pieces)
+        return pa.array([excerpts(t.as_py() or "", ps) for t, ps in zip(texts, rows, strict=True)], pa.list_(pa.string()))
+
+    wanted = placements(slots).groupBy("doc_id").agg(F.collect_list(F.struct("start", "words", "shard", "slot", "place")).alias("of"))
+    texts = docs.select(F.col("doc_id").alias("its"), "text").dropDuplicates(["its"]).join(wanted, F.col("its").eqNullSafe(F.col("doc_id")))
+    each = texts.select(F.explode(F.arrays_zip("of", cut("text", "of").alias("text"))).alias("x")).select("x.of.*", "x.text")
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "text"))), lambda p: p["text"]), "\n")
+    return each.groupBy("shard", "slot").agg(joined.alias("text"))
+
+
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The documents (``doc_id, text, source`` and any others) as the mix takes them.
 
     A document appears once for every pass in which slots take words of it, with
     the text that they take; documents that no slot takes, and those without
-    words, are left out. ``settings`` are those of :func:`mix`.
+    words, are left out. ``settings`` are those of :func:`pack`.
     """
-    _, placed = mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), **settings)
-    taken = placed.groupBy(F.col("doc_id").alias("__of"), F.col("pass").alias("__pass")).agg(
+    _, slots = pack(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), **settings)
+    shards = write_shards(slots, scratch_path(docs.sparkSession, "mixed-shards"))
+    taken = placements(shards).groupBy(F.col("doc_id").alias("__of"), F.col("pass").alias("__pass")).agg(
         F.sort_array(F.collect_list(F.struct("start", "words"))).alias("__pieces")
     )
 

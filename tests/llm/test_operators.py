@@ -176,6 +176,39 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix(df.limit(0))[1].count() == 0
 
 
+def test_shards_hold_the_blocks_of_each_source_in_full(spark, tmp_path):
+    rng = random.Random(16)
+    rows = [(i, rng.choice("aab"), " ".join(f"{i}.{n}" for n in range(rng.choice([0, 1, 5, 40, 300])))) for i in range(120)]
+    docs = spark.createDataFrame([*rows, (900, None, None)], "doc_id long, source string, text string")
+    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    targets, slots = mixing.pack(sizes, block=16, shard_slots=100)
+    shards = mixing.write_shards(slots, str(tmp_path / "shards"))
+    found = {(r.shard, r.slot): r for r in shards.collect()}
+    texts = {(r.shard, r.slot): r.text.split() for r in mixing.block_texts(shards, docs).collect()}
+
+    # Plain packing: each source's documents end to end, cut every 16 words.
+    blocks = defaultdict(set)
+    for t in targets.where("source is not null").collect():
+        laid = [w for i, source, text in rows if source == t.source for w in text.split()]
+        blocks[t.src] = {tuple(laid[i : i + 16]) for i in range(0, len(laid), 16)}
+    per_shard, seen = defaultdict(list), defaultdict(list)
+    for (shard, slot), r in found.items():
+        per_shard[shard].append(slot)
+        assert texts[shard, slot] == [f"{p.doc_id}.{p.start + n}" for p in r.pieces for n in range(p.words)]
+        seen[r.src, r["pass"]].append(tuple(texts[shard, slot]))
+    assert len(per_shard) > 1 and all(sorted(slots) == list(range(len(slots))) for slots in per_shard.values())
+    assert len({len(slots) for slots in per_shard.values()}) > 1  # drawn, not dealt evenly
+    cut = 0
+    for (src, n), got in seen.items():
+        whole = [b for b in got if b in blocks[src]]
+        cut += len(got) - len(whole)
+        assert len(set(got)) == len(got) and all(any(b == w[: len(b)] for w in blocks[src]) for b in got)
+        assert (src, n + 1) not in seen or set(got) == blocks[src]
+    assert cut <= len(blocks)
+    mixed = found[0, 0].src, found[0, 1].src, *(found[0, i].src for i in range(2, 20))
+    assert len(set(mixed)) > 1
+
+
 def test_excerpts_keep_the_white_space_inside():
     assert mixing.excerpt(" a  b\nc d ", [(0, 4)]) == " a  b\nc d "
     assert mixing.excerpt(" a  b\nc d ", [(0, 1), (1, 1), (3, 1)]) == "a  b\nd"
