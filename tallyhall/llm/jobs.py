@@ -26,7 +26,7 @@ from tallyhall.llm import (
     url_filter,
     web_archive,
 )
-from tallyhall.llm.common import table, word_count
+from tallyhall.llm.common import materialise, table, word_count
 from tallyhall.session import scratch_path
 
 #: Score from which a document counts as toxic.
@@ -156,12 +156,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every page's URL: ``page_id, host, path, rule, verdict``.
 
-    Labels of low quality or toxicity teach which URLs are unwanted.
+    Documents labelled as toxic or of low quality teach what unwanted text is
+    like; rules are mined from the URLs of pages that hold such text.
     """
     pages = table(spark, folder, "pages")
     unwanted = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labels = table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), unwanted.alias("unwanted"))
-    return url_filter.judge(pages, pages.select("page_id", "url").join(labels, "page_id"), URL_RULES)
+    labels = table(spark, folder, "labels").select("doc_id", unwanted.alias("unwanted"))
+    labelled = url_filter.label_pages(pages, table(spark, folder, "documents"), labels)
+    return url_filter.judge(pages, materialise(labelled, "labelled-pages"), URL_RULES)
 
 
 def token_digests(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Judges URLs by given host and path rules, and by rules mined from labels.
 
-FP-growth finds combinations of URL tokens that go with unwanted pages. Those
+Labels of documents say which words unwanted text has: a classifier trained on
+them labels pages by their own text. FP-growth then finds combinations of URL tokens that go with unwanted pages. Those
 with enough support, confidence and lift become rules. A rule is filed under its
 rarest token; a URL is looked up by its tokens, and a rule fits if the URL has
 all of the rule's tokens. Everything is DataFrame operations.
@@ -11,10 +12,15 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Labelled documents that the classifier learns from, and pages that it labels for mining, about and at most.
+SAMPLE_DOCS, SAMPLE_PAGES = 20_000, 200_000
 _UNWANTED = "\x00unwanted"  # no token has a zero character
 
 
@@ -38,6 +44,37 @@ def tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, parts, names), lambda x: ~x.endswith(":")))
 
 
+def visible_text(html: Column) -> Column:
+    """A page's text without tags, scripts and styles. NULL is empty."""
+    return F.coalesce(F.regexp_replace(html, r"(?is)<script\b.*?</script>|<style\b.*?</style>|<[^>]*>", " "), F.lit(""))
+
+
+def _sample(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """All rows, or about ``most`` of them, drawn by a hash of ``key``."""
+    share = most / max(most, rows.select(key).count())
+    return rows.where((F.xxhash64(key) / 2.0**64 + 0.5) <= share)
+
+
+def label_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Labels pages (``page_id, url, html``) by their text: ``url, unwanted``.
+
+    Learns from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, unwanted`` boolean),
+    by the words that a text has, each counted once, so that length says little. Both the
+    learned documents and the labelled pages are bounded samples. Without labels of
+    both kinds there are no rows."""
+    known = _sample(labels.where("unwanted is not null and doc_id is not null").select(F.col("doc_id").alias("its"), "unwanted"), "its", SAMPLE_DOCS)
+    words = lambda text: F.array_distinct(F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != ""))
+    learned = docs.join(known, F.col("doc_id") == F.col("its")).select(
+        words(F.coalesce("text", F.lit(""))).alias("words"), F.col("unwanted").cast("double").alias("label")
+    )
+    if learned.select("label").distinct().count() < 2:
+        return pages.select("url", F.lit(None).cast("boolean").alias("unwanted")).limit(0)
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14)
+    model = Pipeline(stages=[hashed, LogisticRegression(maxIter=30, regParam=0.01)]).fit(learned)
+    sample = _sample(pages, "page_id", SAMPLE_PAGES).select("url", words(visible_text(F.col("html"))).alias("words"))
+    return model.transform(sample).select("url", (F.col("prediction") == 1).alias("unwanted"))
+
+
 def mine(
     labelled: DataFrame, support: float = 0.002, pages: int = 20, confidence: float = 0.6, lift: float = 2.0
 ) -> DataFrame:
@@ -61,9 +98,9 @@ def unwanted(pages: DataFrame, rules: DataFrame) -> DataFrame:
     each = split.select("page_id", "tokens", F.explode("tokens").alias("token"))
     numbered = rules.select(F.sort_array("antecedent").alias("antecedent")).distinct()
     entries = numbered.select("antecedent", F.explode("antecedent").alias("token"))
-    # The rarest token is the one that fewest rules share: then no list of rules is long.
-    shared = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    index = entries.join(shared, "token").groupBy("antecedent").agg(F.min(F.struct("n", "token"))["token"].alias("token"))
+    # The rarest token is the one that fewest URLs have: then few URLs meet a rule that doesn't fit them.
+    frequent = each.join(entries.select("token").distinct(), "token", "left_semi").groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    index = entries.join(frequent, "token").groupBy("antecedent").agg(F.min(F.struct("n", "token"))["token"].alias("token"))
     fits = each.join(index, "token").where(F.size(F.array_except("antecedent", "tokens")) == 0)
     return fits.select("page_id").distinct()
 

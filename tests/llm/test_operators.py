@@ -364,6 +364,21 @@ def test_mined_url_rules(spark):
     assert found == {i for i, _, bad in rows if bad}
 
 
+def test_pages_with_unwanted_text_teach_url_rules(spark):
+    # Made-up pages: those under /deals hold the kind of text that labelled documents mark as unwanted.
+    rng = random.Random(17)
+    spam = lambda: " ".join(rng.choices(["casino", "bonus", "winner", "jackpot", "free"], k=12) + words(rng, 8))
+    docs = [(i, spam() if i % 3 == 0 else " ".join(words(rng, 20))) for i in range(150)]
+    labels = spark.createDataFrame([*((i, i % 3 == 0) for i, _ in docs), (None, True), (3, None)], "doc_id long, unwanted boolean")
+    part = lambda i: "deals" if i % 4 == 0 else "news"
+    pages = [(i, f"https://s{i % 7}.org/{part(i)}/{i}", f"<p class='free'>{spam() if i % 4 == 0 else ' '.join(words(rng, 20))}</p>") for i in range(400)]
+    pages = spark.createDataFrame([*pages, (900, "https://new.org/deals/x", None), (901, None, None)], "page_id long, url string, html string")
+    labelled = url_filter.label_pages(pages, spark.createDataFrame(docs, "doc_id long, text string"), labels)
+    verdicts = {r.page_id: r.verdict for r in url_filter.judge(pages, labelled, [("allow", "s0.org/deals/")]).collect()}
+    assert verdicts == {i: "block" if i % 4 == 0 and i % 7 else "allow" for i in range(400)} | {900: "block", 901: "allow"}
+    assert url_filter.label_pages(pages, spark.createDataFrame(docs, "doc_id long, text string"), labels.limit(0)).count() == 0
+
+
 def test_jobs_run_on_odd_tables(spark):
     for job in (
         jobs.nearest_vectors, jobs.quality_verdicts, jobs.toxicity_scores, jobs.near_duplicate_groups, jobs.unrepeated_documents,
