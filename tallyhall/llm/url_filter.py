@@ -13,7 +13,7 @@ import string
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -70,7 +70,7 @@ def label_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFra
     if learned.select("label").distinct().count() < 2:
         return pages.select("url", F.lit(None).cast("boolean").alias("unwanted")).limit(0)
     hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14)
-    model = Pipeline(stages=[hashed, LogisticRegression(maxIter=30, regParam=0.01)]).fit(learned)
+    model = Pipeline(stages=[hashed, NaiveBayes()]).fit(learned)
     sample = _sample(pages, "page_id", SAMPLE_PAGES).select("url", words(visible_text(F.col("html"))).alias("words"))
     return model.transform(sample).select("url", (F.col("prediction") == 1).alias("unwanted"))
 
