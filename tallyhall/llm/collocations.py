@@ -143,6 +143,13 @@ def _frequent(rows: DataFrame, key: list[str], least: int) -> DataFrame:
     return materialise(summed.select("shard", "place", *key, "f", "phrase"), "frequent-phrases")
 
 
+def _counted(rows: DataFrame, least: int) -> DataFrame:
+    """Like :func:`_frequent` for phrases that are not extended any more: each
+    once and without its places, so that shards' counts are summed before they are dealt out."""
+    summed = rows.groupBy("prefix", "rest").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    return summed.withColumn("phrase", F.monotonically_increasing_id())
+
+
 def phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """All phrases of up to ``longest`` words that occur ``least`` times in their language.
 
@@ -166,10 +173,15 @@ def phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
     )
     found = shorter
     for length in range(2, longest + 1):
-        known = _frequent(_extended(index, known, length - 1), ["prefix", "rest"], least)
+        extended = _extended(index, known, length - 1)
+        if length < longest:
+            known = _frequent(extended, ["prefix", "rest"], least)
+            counted = once(known)
+        else:
+            counted = _counted(extended, least)
         before = shorter.select(F.col("phrase").alias("prefix"), "lang", "words", "heads", "n")
         after = shorter.select(F.col("phrase").alias("rest"), F.element_at("words", -1).alias("last"), "tails")
-        shorter = once(known).join(before, "prefix").join(after, "rest").select(
+        shorter = counted.join(before, "prefix").join(after, "rest").select(
             "phrase", "lang", F.array_append("words", F.col("last")).alias("words"), "f", "prefix", "rest",
             F.array_append("heads", F.col("f")).alias("heads"), F.array_append("tails", F.col("f")).alias("tails"), "n",
         )

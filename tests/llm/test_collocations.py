@@ -58,3 +58,11 @@ def test_no_words_give_no_rows(spark):
     docs = spark.createDataFrame([(None, "en"), (" . ", None)], "text string, lang string")
     assert collocations.collocations(docs).count() == 0
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_only_phrases_to_extend_keep_their_places(spark, monkeypatch):
+    placed, frequent = [], collocations._frequent
+    monkeypatch.setattr(collocations, "_frequent", lambda rows, key, least: placed.append(key) or frequent(rows, key, least))
+    docs = spark.createDataFrame(TEXTS, "text string, lang string")
+    lengths = {len(r.words) for r in collocations.phrases(docs, 3, 10).collect()}
+    assert lengths == {1, 2, 3} and len(placed) == 2
