@@ -135,3 +135,11 @@ def test_streamed_lines_pass_once_and_restarts_remember_them(spark, tmp_path):
     assert deliver(line, line) == [str(line)]
     assert deliver(other, line, other) == sorted(map(str, [line, other]))
     assert spark.read.parquet(f"{target}/table").where(F.col("sls_ship_dt").isNotNull()).count() == 0
+
+
+def test_streamed_lines_are_remembered_on_disk(spark, tmp_path):
+    source, state = str(tmp_path / "feed"), tmp_path / "state"
+    spark.createDataFrame([("a", "P", 1, 20230101, None, 0, 20, 2, 10.0)], ST.SALES_SCHEMA).write.parquet(source)
+    ST.start_sales_once(ST.sales_stream(spark, source), str(tmp_path / "table"), str(state)).awaitTermination()
+    kinds = {f.suffix for f in (state / "state").rglob("[0-9]*.*")}
+    assert kinds & {".changelog", ".zip"} and ".delta" not in kinds
