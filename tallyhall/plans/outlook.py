@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhall.operators.keys import dense_key
 from tallyhall.plans.gold import current_versions
 from tallyhall.session import stored
 
@@ -55,30 +56,40 @@ def recommend_products(
     )
     bought = stored(bought, "bought-products")
     history = bought.where("before")
-    buyers = history.groupBy("category", "product").agg(F.count(F.lit(1)).alias("buyers"))
-    ranked = buyers.select("category", F.struct((-F.col("buyers")).alias("less"), "product").alias("item"))
-    # Lists hold products of the catalogue, each once, so that none outgrows it.
-    leaders = ranked.groupBy("category").agg(F.sort_array(F.collect_list("item")).alias("leaders"))
-    leaders = leaders.unionByName(ranked.agg(F.sort_array(F.collect_list("item")).alias("leaders")).withColumn("category", F.lit(None).cast("string")))
-
-    known = history.join(ranked.select("category", "item", F.col("item.product").alias("product")), ["category", "product"])
-    groups = known.groupBy("customer_id", "category").agg(F.collect_list("item").alias("own"))
-    groups = stored(groups.withColumn("n", F.size("own").cast("long")), "bought-categories")
+    buyers = history.groupBy("category", "product").agg((-F.count(F.lit(1))).alias("less"))
+    place = F.row_number().over(Window.partitionBy("category").orderBy("less", "product"))
+    leaders = stored(dense_key(buyers.withColumn("place", place), ["less", "product"], "overall"), "product-leaders")
+
+    # A customer's products are places among the leaders; those not bought are the gaps between them.
+    known = history.select("customer_id", "product").join(leaders, "product")
+    groups = known.groupBy("customer_id", "category").agg(
+        F.collect_list("place").alias("own"), F.collect_list(F.col("overall").cast("int")).alias("overall"), F.count(F.lit(1)).alias("n")
+    )
+    groups = stored(groups, "bought-categories")
     sold = {r.category: r.n for r in groups.groupBy("category").agg(F.sum("n").alias("n")).collect()}
     unit = sum(sold.values()) / _common_taste(groups, sold)
-    raised = [(category, 1.0, unit / n) for category, n in sold.items()] + [(None, 1.0, 0.0)]
-    raised = sales.sparkSession.createDataFrame(raised, "of string, base double, each double")
-    whole = groups.groupBy("customer_id").agg(F.flatten(F.collect_list("own")).alias("own"), F.sum("n").alias("n"))
-
-    wanted = groups.unionByName(whole.withColumn("category", F.lit(None).cast("string")))
-    lists = leaders.join(raised, F.col("category").eqNullSafe(F.col("of"))).select("of", "leaders", "base", "each")
-    unbought = F.array_except(F.slice("leaders", F.lit(1), (F.col("n") + count).cast("int")), F.col("own"))
-    candidates = wanted.join(lists, F.col("category").eqNullSafe(F.col("of"))).select(
-        "customer_id", (F.col("base") + F.col("n") * F.col("each")).alias("taste"), F.explode(F.slice(unbought, 1, count)).alias("item")
+    raised = sales.sparkSession.createDataFrame([(category, unit / n) for category, n in sold.items()], "category string, each double")
+
+    gaps = lambda own: F.slice(F.array_except(F.sequence(F.lit(1), F.size(own) + count), own), 1, count)
+    group = lambda of, n, own, besides: F.struct(of.alias("of"), n.alias("n"), gaps(own).alias("places"), besides.alias("besides"))
+    none = F.lit(None).cast("string")
+    whole = groups.groupBy("customer_id").agg(
+        F.collect_list(group(F.col("category"), F.col("n"), F.col("own"), F.array().cast("array<string>"))).alias("groups"),
+        F.flatten(F.collect_list("overall")).alias("overall"),
+    )
+    # Of a category bought from, the leaders of the whole range are among its own.
+    lists = F.array_append("groups", group(none, F.lit(0).cast("long"), F.col("overall"), F.col("groups.of")))
+    wanted = whole.select("customer_id", F.explode(lists).alias("g")).select("customer_id", "g.of", "g.n", "g.besides", F.explode("g.places").alias("at"))
+    listed = leaders.join(F.broadcast(raised), "category")  # one row per category
+    listed = listed.select(F.col("category").alias("list"), "place", "category", "product", "less", "each").unionByName(
+        listed.select(none.alias("list"), F.col("overall").cast("int").alias("place"), "category", "product", "less", "each")
+    )
+    candidates = wanted.join(F.broadcast(listed), F.col("of").eqNullSafe(F.col("list")) & (F.col("at") == F.col("place")))  # the catalogue
+    scored = candidates.where(~F.array_contains("besides", F.col("category"))).select(
+        "customer_id", "product", (-F.col("less") * (1.0 + F.col("n") * F.col("each"))).alias("score")
     )
-    scored = candidates.groupBy("customer_id", F.col("item.product").alias("product")).agg(F.max(-F.col("item.less") * F.col("taste")).alias("score"))
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product"))
-    best = scored.withColumn("rank", place).where(F.col("rank") <= count)
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product"))
+    best = scored.withColumn("rank", rank).where(F.col("rank") <= count)
     later = bought.where("later and not before").select("customer_id", "product", "later")
     return best.join(later, ["customer_id", "product"], "left").select(
         "customer_id", "rank", F.col("product").alias("product_number"), F.coalesce("later", F.lit(False)).alias("bought_later")

@@ -80,3 +80,10 @@ def test_no_history_gives_no_rows(spark):
     tables = _tables(spark, [(1, "p", dt.date(2024, 6, 1), 3)], [1], [("p", "k", None)])
     assert O.recommend_products(*tables, CUTOFF).collect() == []
     assert O.predict_customer_spend(*tables[:2], CUTOFF).collect() == []
+
+
+def test_recommendations_carry_no_list_of_all_products_per_customer(spark):
+    lines = [(c, f"A{(c + i) % 15:02}", dt.date(2023, 1, 1), 1) for c in range(20) for i in range(3)]
+    found = O.recommend_products(*_tables(spark, lines, range(20), [(f"A{i:02}", "A", None) for i in range(15)]), CUTOFF)
+    assert found.count() == 200
+    assert "sort_array" not in found._jdf.queryExecution().optimizedPlan().toString()
