@@ -123,8 +123,8 @@ def missing_keys(child_keys: DataFrame, parent_keys: DataFrame, null_safe: bool
 def check_foreign_key(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL ``key`` has no parent row; a NULL child key is
     not reported."""
-    missing = missing_keys(child.select(key), parent.select(parent_key))
-    return child.join(missing, F.col(key) == F.col("_k"), "left_semi")
+    known = parent.select(F.col(parent_key).alias("_pk"))
+    return child.where(F.col(key).isNotNull()).join(known, F.col(key) == F.col("_pk"), "left_anti")
 
 
 def check_star_integrity(
