@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhall.plans.analytics import dated, with_products
+from tallyhall.session import stored
+
+#: Products in the histories that one task searches for what follows a sequence; larger sets are searched by all tasks.
+_SEARCHED_AT_ONCE = 200_000
 
 #: Size of a customer summary: 2**14 registers, 8 KB; its standard error is 0.8%.
 _SUMMARY_BITS = 14
@@ -50,13 +54,14 @@ def next_purchase_patterns(sales: DataFrame, customers: DataFrame, products: Dat
     )
     days = known.groupBy("sls_cust_id", "sls_order_dt").agg(F.collect_set("sls_prd_key").alias("products"))
     history = days.groupBy("sls_cust_id").agg(F.sort_array(F.collect_list(F.struct("sls_order_dt", "products")))["products"].alias("sequence"))
+    history = stored(history, "purchase-histories")
     total = history.agg(F.count(F.lit(1)).alias("total"))
     # The share is checked again in whole numbers, as the miner rounds it up.
-    miner = PrefixSpan(minSupport=percent / 100 * (1 - 1e-9), maxPatternLength=2**31 - 1, sequenceCol="sequence")
+    miner = PrefixSpan(minSupport=percent / 100 * (1 - 1e-9), maxPatternLength=2**31 - 1, maxLocalProjDBSize=_SEARCHED_AT_ONCE, sequenceCol="sequence")
     items = F.flatten("sequence")
     found = miner.findFrequentSequentialPatterns(history).select(items.alias("items"), F.size("sequence").alias("steps"), F.col("freq").alias("customers"))
     found = found.where((F.size("items") == F.col("steps")) & (F.size(F.array_distinct("items")) == F.col("steps")))
-    found = found.join(F.broadcast(total)).where(100 * F.col("customers") >= percent * F.col("total"))  # one row
+    found = stored(found.join(F.broadcast(total)).where(100 * F.col("customers") >= percent * F.col("total")), "purchase-sequences")  # one row
     longer = found.where("steps > 1").select(
         F.slice("items", F.lit(1), F.col("steps") - 1).alias("bought"), F.element_at("items", -1).alias("next_product"), "customers"
     )

@@ -137,6 +137,16 @@ def test_streamed_lines_pass_once_and_restarts_remember_them(spark, tmp_path):
     assert spark.read.parquet(f"{target}/table").where(F.col("sls_ship_dt").isNotNull()).count() == 0
 
 
+def test_purchase_patterns_are_searched_once(spark):
+    lines = [(c, p, dt.date(2023, 1, 1 + i)) for c in range(5) for i, p in enumerate("abc")]
+    sales = spark.createDataFrame(lines, "sls_cust_id long, sls_prd_key string, sls_order_dt date")
+    customers = spark.createDataFrame([(c,) for c in range(5)], "cst_id long")
+    products = spark.createDataFrame([(p,) for p in "abc"], "prd_key string")
+    found = C.next_purchase_patterns(sales, customers, products)
+    assert found.count() == 4
+    assert "ExternalRDD" not in (plan := found._jdf.queryExecution().optimizedPlan().toString()) and "SerializeFromObject" not in plan
+
+
 def test_streamed_lines_are_remembered_on_disk(spark, tmp_path):
     source, state = str(tmp_path / "feed"), tmp_path / "state"
     spark.createDataFrame([("a", "P", 1, 20230101, None, 0, 20, 2, 10.0)], ST.SALES_SCHEMA).write.parquet(source)
