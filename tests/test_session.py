@@ -23,3 +23,8 @@ def test_lines_are_not_sorted_to_meet_keys_that_are_few_in_each_partition(spark)
         assert "ShuffledHashJoin" in (plan := _plan(found)) and "Sort" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_two_folders_are_written_without_sorting(spark):
+    tune(spark)
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 2
