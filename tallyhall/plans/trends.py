@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,38 +12,48 @@ from tallyhall.plans.analytics import dated, with_products
 _DIMENSIONS = {"category": "all_categories", "country": "all_countries", "order_year": "all_years"}
 
 
-def _levels(cell: Column) -> Column:
-    """A combination of the three dimensions as it is, and with any of them summed over."""
-    levels = []
-    for summed in range(1 << len(_DIMENSIONS)):
-        over = [bool(summed >> i & 1) for i in range(len(_DIMENSIONS))]
-        values = [(F.lit(None) if o else cell[d]).alias(d) for d, o in zip(_DIMENSIONS, over, strict=True)]
-        flags = [F.lit(o).alias(flag) for flag, o in zip(_DIMENSIONS.values(), over, strict=True)]
-        levels.append(F.struct(*[v.cast("int" if d == "order_year" else "string").alias(d) for v, d in zip(values, _DIMENSIONS, strict=True)], *flags))
-    return F.array(*levels)
+def _level(summed: int) -> Callable[[Column], Column]:
+    """Turns a combination of the three dimensions into its subtotal over those whose bit is set in ``summed``."""
+    over = [bool(summed >> i & 1) for i in range(len(_DIMENSIONS))]
+    flags = [F.lit(o).alias(flag) for flag, o in zip(_DIMENSIONS.values(), over, strict=True)]
+
+    def subtotal(cell: Column) -> Column:
+        values = [(F.lit(None) if o else cell[d]).cast("int" if d == "order_year" else "string").alias(d) for d, o in zip(_DIMENSIONS, over, strict=True)]
+        return F.struct(*values, *flags)
 
+    return subtotal
 
-def sales_cube(f: DataFrame, p: DataFrame, c: DataFrame) -> DataFrame:
-    """Sales, quantity, orders and customers per category, country and year, with
+
+def sales_cube(f: DataFrame, p: DataFrame, c: DataFrame, lines_per_task: int = 500_000) -> DataFrame:
+    """Sales, quantity, orders and customers per category, country and year with
     every subtotal; flags mark the dimensions that a subtotal sums over.
 
     Orders and customers don't add up, as one can be in several cells. Each
-    order's cells, which are few, are collected first; it then counts once in
-    every cell and subtotal that has one of them."""
+    order's cells, which are few, are collected first, and orders with the same
+    cells are counted; such a count then adds once to every cell and subtotal
+    that has one of them. ``lines_per_task`` bounds what a task collects, however
+    large the fact is."""
+    cell, none = F.struct(*_DIMENSIONS), F.lit(None).cast("long")
+    levels = [_level(summed) for summed in range(1 << len(_DIMENSIONS))]
+    countries = c.select("customer_key", "country")
     lines = with_products(f.select("order_num", "product_key", "customer_key", "order_date", "sales_amount", "quantity"), p, ["category"])
-    lines = lines.join(c.select("customer_key", "country"), "customer_key", "left").withColumn("order_year", F.year("order_date"))
-    cell = F.struct(*_DIMENSIONS)
-    sums = lines.groupBy(*_DIMENSIONS).agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units"))
-    none = F.lit(None).cast("long")
-    parts = sums.select(F.explode(_levels(cell)).alias("cell"), "sales", "units", none.alias("orders"), none.alias("customers"))
-
-    def counted(entity: str, orders: Column, customers: Column) -> DataFrame:
-        cells = lines.where(F.col(entity).isNotNull()).groupBy(entity).agg(F.collect_set(cell).alias("cells"))
-        each = F.explode(F.array_distinct(F.flatten(F.transform("cells", _levels)))).alias("cell")
-        n = cells.select(each).groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
+    lines = lines.withColumn("order_year", F.year("order_date"))
+    # A customer has one country, so lines are summed before they get theirs.
+    bought = lines.groupBy("customer_key", "category", "order_year").agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units"))
+    bought = bought.join(countries, "customer_key", "left")
+    sums = bought.groupBy(*_DIMENSIONS).agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"))
+    parts = sums.select(F.explode(F.array(*[level(cell) for level in levels])).alias("cell"), "sales", "units", none.alias("orders"), none.alias("customers"))
+
+    def counted(cells: DataFrame, entity: str, orders: Column, customers: Column) -> DataFrame:
+        alike = cells.groupBy(entity).agg(F.sort_array(F.collect_set(cell)).alias("cells")).groupBy("cells").agg(F.count(F.lit(1)).alias("n"))
+        each = F.explode(F.concat(*[F.array_distinct(F.transform("cells", level)) for level in levels])).alias("cell")
+        n = alike.select(each, "n").groupBy("cell").agg(F.sum("n").alias("n"))
         return n.select("cell", none.alias("sales"), none.alias("units"), orders.alias("orders"), customers.alias("customers"))
 
-    parts = parts.unionByName(counted("order_num", F.col("n"), none)).unionByName(counted("customer_key", none, F.col("n")))
+    ordered = lines.where("order_num is not null").join(countries, "customer_key", "left").select("order_num", *_DIMENSIONS)
+    ordered = ordered.repartition(f.count() // lines_per_task + 1, "order_num")
+    parts = parts.unionByName(counted(ordered, "order_num", F.col("n"), none))
+    parts = parts.unionByName(counted(bought.where("customer_key is not null"), "customer_key", none, F.col("n")))
     return parts.groupBy("cell").agg(
         F.sum("sales").cast("long").alias("total_sales"),
         F.sum("units").cast("long").alias("total_quantity"),

@@ -153,3 +153,18 @@ def test_streamed_lines_are_remembered_on_disk(spark, tmp_path):
     ST.start_sales_once(ST.sales_stream(spark, source), str(tmp_path / "table"), str(state)).awaitTermination()
     kinds = {f.suffix for f in (state / "state").rglob("[0-9]*.*")}
     assert kinds & {".changelog", ".zip"} and ".delta" not in kinds
+
+
+def test_the_sales_cube_is_the_same_however_few_lines_a_task_takes(spark):
+    # Made-up lines: an order over two categories and years, a repeated line, and lines without order, customer or date.
+    lines = [("1", 1, 1, "2023-12-31", 5, 1), ("1", 2, 1, "2024-01-01", 7, 1), ("1", 2, 1, "2024-01-01", 7, 1), ("2", 1, 2, None, None, 1), (None, 1, 2, "2024-05-01", 3, 2), ("3", 9, None, "2024-05-01", 4, 1)]
+    fact = spark.createDataFrame(lines, "order_num string, product_key long, customer_key long, order_date string, sales_amount int, quantity int")
+    fact = fact.withColumn("order_date", F.col("order_date").cast("date"))
+    products = spark.createDataFrame([(1, "Bikes"), (2, "Parts")], "product_key long, category string")
+    customers = spark.createDataFrame([(1, "France"), (2, "Spain")], "customer_key long, country string")
+    one, many = (T.sales_cube(fact, products, customers, lines_per_task=n) for n in (1, 1000))
+    assert "RepartitionByExpression [order_num" in many._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(repr, one.collect())) == sorted(map(repr, many.collect()))
+    total = {tuple(r)[6:] for r in one.where("all_categories and all_countries and all_years").collect()}
+    bikes = {tuple(r)[6:] for r in one.where("category = 'Bikes' and all_countries and all_years").collect()}
+    assert total == {(26, 7, 3, 2)} and bikes == {(8, 4, 2, 2)}
