@@ -45,6 +45,12 @@ def test_customer_jobs_do_without_sales(spark, extract):
     assert jobs.distinct_countries(spark, str(extract)).count() > 1
 
 
+def test_the_sales_fact_does_not_store_the_cleaned_lines_first(spark, extract):
+    jobs.fact_sales(spark, str(extract))
+    stored = {key[-2:] for key in jobs._PUBLISHED if key[1] == str(extract)}
+    assert ("gold", "fact_sales") in stored and ("silver", "crm_sales_details") not in stored
+
+
 @pytest.mark.parametrize("folder", [False, True])
 def test_streams_read_files_and_folders_and_resume(spark, extract, folder):
     if folder:
