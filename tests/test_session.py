@@ -28,3 +28,9 @@ def test_lines_are_not_sorted_to_meet_keys_that_are_few_in_each_partition(spark)
 def test_two_folders_are_written_without_sorting(spark):
     tune(spark)
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 2
+
+
+def test_a_task_takes_few_enough_sales_lines_to_group_them_in_memory(spark):
+    tune(spark)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "32m"
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
